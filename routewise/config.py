@@ -95,3 +95,27 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on executors, as ``--py-files`` would.
+
+    Python tasks (the CSV decoder, REST posts) import ``routewise``; when the
+    executors were not started with it on their path, a zip of the installed
+    package is added to the session once.
+    """
+    import shutil
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    key = f"{id(spark.sparkContext)}:{pkg_dir}"
+    if key in _SHIPPED:
+        return
+    staging = tempfile.mkdtemp(prefix="routewise-pyfiles-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "routewise"), "zip", root_dir=os.path.dirname(pkg_dir), base_dir="routewise"
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)

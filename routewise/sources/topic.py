@@ -21,13 +21,15 @@ from routewise.schemas import MESSAGE_KEY, TOPIC_SCHEMA
 class TopicSource:
     """Where the input messages come from.
 
-    ``path`` names a folder (or file) of landed records; ``bootstrap_servers``
-    and ``topic`` name a Kafka topic instead. ``max_offsets_per_trigger``
+    ``path`` names a folder of landed records (``file_filter`` optionally
+    selects its files by glob); ``bootstrap_servers`` and ``topic`` name a
+    Kafka topic instead. ``max_offsets_per_trigger``
     bounds a micro-batch on Kafka; ``max_files_per_trigger`` does so on a
     landed folder.
     """
 
     path: str | None = None
+    file_filter: str | None = None
     bootstrap_servers: str | None = None
     topic: str = "customers-raw"
     starting_offsets: str = "earliest"
@@ -62,7 +64,10 @@ def read_topic(spark: SparkSession, source: TopicSource) -> DataFrame:
         opts = source.kafka_reader_options()
         opts.setdefault("endingOffsets", "latest")
         return spark.read.format("kafka").options(**opts).load()
-    return spark.read.schema(TOPIC_SCHEMA).parquet(source.path)
+    reader = spark.read.schema(TOPIC_SCHEMA)
+    if source.file_filter:
+        reader = reader.option("pathGlobFilter", source.file_filter)
+    return reader.parquet(source.path)
 
 
 def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
@@ -70,6 +75,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     if source.is_kafka:
         return spark.readStream.format("kafka").options(**source.kafka_reader_options()).load()
     reader = spark.readStream.schema(TOPIC_SCHEMA)
+    if source.file_filter:
+        reader = reader.option("pathGlobFilter", source.file_filter)
     if source.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(source.max_files_per_trigger))
     return reader.parquet(source.path)
