@@ -114,3 +114,55 @@ def lost_offsets(records: DataFrame, commits: DataFrame) -> DataFrame:
             (F.col("earliest_offset") - F.col("next_offset")).alias("skipped"),
         )
     )
+
+
+# Reference statements in standard SQL over the tables registered under their
+# own names; the tests compare the operators above with them.
+
+REDELIVERED_RECORDS_SQL = """
+SELECT "partition", "offset", count(*) AS copies
+FROM topic_records
+GROUP BY "partition", "offset"
+HAVING count(*) >= 2
+"""
+
+REPEATED_PAYLOADS_SQL = """
+SELECT value, count(*) AS messages, min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp", value FROM topic_records) AS m
+WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY value
+HAVING count(*) >= 2
+"""
+
+LOST_OFFSETS_SQL = """
+WITH latest AS (
+    SELECT query_name, "partition", arg_max(next_offset, batch_id) AS next_offset
+    FROM committed_offsets GROUP BY query_name, "partition"),
+earliest AS (
+    SELECT "partition", min("offset") AS earliest_offset FROM topic_records GROUP BY "partition")
+SELECT l.query_name, l."partition", l.next_offset, e.earliest_offset,
+       e.earliest_offset - l.next_offset AS skipped
+FROM latest AS l JOIN earliest AS e ON l."partition" = e."partition"
+WHERE l.next_offset < e.earliest_offset
+"""
+
+PENDING_OFFSETS_SQL = """
+WITH bounds AS (
+    SELECT "partition", min("offset") AS earliest_offset, max("offset") + 1 AS end_offset
+    FROM topic_records GROUP BY "partition"),
+queries AS (SELECT DISTINCT query_name FROM committed_offsets),
+latest AS (
+    SELECT query_name, "partition", arg_max(next_offset, batch_id) AS next_offset
+    FROM committed_offsets GROUP BY query_name, "partition"),
+starts AS (
+    SELECT q.query_name, b."partition",
+           greatest(coalesce(l.next_offset, b.earliest_offset), b.earliest_offset) AS start_offset,
+           b.end_offset
+    FROM queries AS q CROSS JOIN bounds AS b
+    LEFT JOIN latest AS l ON l.query_name = q.query_name AND l."partition" = b."partition"),
+offs AS (SELECT DISTINCT "partition", "offset" FROM topic_records)
+SELECT s.query_name, s."partition", s.start_offset, s.end_offset,
+       (SELECT count(*) FROM offs AS o
+        WHERE o."partition" = s."partition" AND o."offset" >= s.start_offset) AS pending
+FROM starts AS s
+"""

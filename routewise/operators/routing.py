@@ -59,14 +59,23 @@ def total_route() -> Column:
     return F.when(F.col("matched"), F.lit(VALID)).otherwise(F.lit(ALERT))
 
 
-def strict_routed(messages: DataFrame, lookup: CityLookup) -> DataFrame:
-    """Envelope rows tagged with ``matched`` and their strict ``route``."""
-    return lookup.tag(parse_envelope(messages)).withColumn("route", strict_route())
+_MESSAGE_COLUMNS = ("topic", "partition", "offset", "timestamp")
 
 
-def total_routed(messages: DataFrame, lookup: CityLookup) -> DataFrame:
+def strict_routed(messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = _MESSAGE_COLUMNS) -> DataFrame:
+    """Envelope rows tagged with ``matched`` and their strict ``route``; ``keep``
+    names the message columns carried along."""
+    return lookup.tag(parse_envelope(messages, keep)).withColumn("route", strict_route())
+
+
+def total_routed(messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = _MESSAGE_COLUMNS) -> DataFrame:
     """Record rows tagged with ``matched`` and their total ``route``."""
-    return lookup.tag(parse_records(messages)).withColumn("route", total_route())
+    return lookup.tag(parse_records(messages, keep)).withColumn("route", total_route())
+
+
+def strict_valid_records(messages: DataFrame, lookup: CityLookup, keys: tuple[str, ...]) -> DataFrame:
+    """Strict-valid messages in the clean shape, keyed by the message columns ``keys``."""
+    return clean_columns(strict_routed(messages, lookup, keep=keys).where(F.col("route") == VALID), keys)
 
 
 def clean_columns(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
@@ -117,16 +126,16 @@ def policy_differences(labels: DataFrame) -> DataFrame:
     return labels.where(~agree)
 
 
-def route_counts(messages: DataFrame, lookup: CityLookup) -> DataFrame:
+def route_counts(messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = _MESSAGE_COLUMNS) -> DataFrame:
     """Records per (policy, route); all five rows appear, zeros included.
 
     Each policy is one global aggregate with map-side partial counts, then
     unpivoted into rows.
     """
-    strict = strict_routed(messages, lookup).agg(
+    strict = strict_routed(messages, lookup, keep).agg(
         *[F.count_if(F.col("route") == r).alias(r) for r in STRICT_ROUTES]
     )
-    total = total_routed(messages, lookup).agg(*[F.count_if(F.col("route") == r).alias(r) for r in TOTAL_ROUTES])
+    total = total_routed(messages, lookup, keep).agg(*[F.count_if(F.col("route") == r).alias(r) for r in TOTAL_ROUTES])
     s = strict.select(
         F.lit("strict").alias("policy"),
         F.explode(F.array(*[F.struct(F.lit(r).alias("route"), F.col(r).cast("long").alias("records")) for r in STRICT_ROUTES])).alias("x"),

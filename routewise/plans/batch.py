@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from routewise.operators import offsets as off
 from routewise.operators import routing as rt
 from routewise.operators.lookup import CityLookup
-from routewise.operators.parse import parse_envelope, parse_records
+from routewise.operators import parse as ps
 from routewise.plans.tables import Tables
 from routewise.sources import landing as ld
 from routewise.sources.dictionary import load_dictionary
-from routewise.sources.topic import message_strings
 
 # -- dictionary ---------------------------------------------------------------
 
@@ -51,29 +50,24 @@ def dictionary_missing_policy(spark: SparkSession, folder: str) -> DataFrame:
 # -- topic --------------------------------------------------------------------
 
 
-def parse_envelope_plan(spark: SparkSession, folder: str) -> DataFrame:
+def parse_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct message with its raw bytes, parsed struct and flat fields."""
-    return parse_envelope(Tables(spark, folder).messages()).select(*rt.ENVELOPE_COLUMNS)
+    return ps.parse_envelope(Tables(spark, folder).messages()).select(*rt.ENVELOPE_COLUMNS)
 
 
-def parse_records_plan(spark: SparkSession, folder: str) -> DataFrame:
+def parse_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the JSON-dataset reading of each message."""
-    return parse_records(Tables(spark, folder).messages()).select(
+    return ps.parse_records(Tables(spark, folder).messages()).select(
         "partition", "offset", "element", "id", "first_name", "last_name", "age", "email", "location"
     )
 
 
 def clean_records(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed records in the clean shape (``location`` renamed ``country``)."""
-    recs = parse_records(Tables(spark, folder).messages())
+    recs = ps.parse_records(Tables(spark, folder).messages())
     return rt.clean_columns(recs, keys=("partition", "offset", "element"))
 
 
-def read_strings(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct message's payload as UTF-8 text."""
-    return message_strings(Tables(spark, folder).messages())
-
-
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
     return off.redelivered_records(Tables(spark, folder).topic_records())
 
@@ -98,7 +92,7 @@ def lost_offsets(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_location(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct location with its two keys and which of them is in D."""
     t = Tables(spark, folder)
-    locs = parse_envelope(t.messages()).where(F.col("location").isNotNull()).select("location").distinct()
+    locs = ps.parse_envelope(t.messages()).where(F.col("location").isNotNull()).select("location").distinct()
     keyed = t.lookup().with_keys(locs, "location", prefix="_")
     return keyed.select(
         "location",
@@ -112,7 +106,7 @@ def normalize_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def _keyed_envelope(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return t.lookup().with_keys(parse_envelope(t.messages()), "location", prefix="_")
+    return t.lookup().with_keys(ps.parse_envelope(t.messages()), "location", prefix="_")
 
 
 def lookup_exact(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +128,7 @@ def lookup_prefix(spark: SparkSession, folder: str) -> DataFrame:
 def lookup_tag(spark: SparkSession, folder: str) -> DataFrame:
     """Every message with its never-null ``matched`` flag."""
     t = Tables(spark, folder)
-    return t.lookup().tag(parse_envelope(t.messages())).select("partition", "offset", "location", "matched")
+    return t.lookup().tag(ps.parse_envelope(t.messages())).select("partition", "offset", "location", "matched")
 
 
 def lookup_unmatched(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,7 +139,7 @@ def lookup_unmatched(spark: SparkSession, folder: str) -> DataFrame:
 def tag_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every total-policy record with its ``is_usa`` flag."""
     t = Tables(spark, folder)
-    return t.lookup().tag(parse_records(t.messages()), out="is_usa").select(
+    return t.lookup().tag(ps.parse_records(t.messages()), out="is_usa").select(
         "partition", "offset", "element", "location", "is_usa"
     )
 
@@ -170,7 +164,7 @@ def strict_valid(spark: SparkSession, folder: str) -> DataFrame:
 
 def strict_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the strict policy sends to alerts, as the full envelope."""
-    return parse_envelope(Tables(spark, folder).messages()).where(rt.strict_alert_condition()).select(
+    return ps.parse_envelope(Tables(spark, folder).messages()).where(rt.strict_alert_condition()).select(
         *rt.ENVELOPE_COLUMNS
     )
 

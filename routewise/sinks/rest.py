@@ -23,6 +23,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from routewise.config import ship_package
+
 log = logging.getLogger("routewise.rest")
 
 BASE_URL_CONF = "routewise.rest.baseUrl"
@@ -143,6 +145,7 @@ def _partition_poster(target: RestTarget, table: str, context: dict):
 
 def post_json_records(json_records: DataFrame, target: RestTarget, table: str, context: dict | None = None) -> None:
     """Post a one-column DataFrame of JSON object texts to ``table`` from the executors."""
+    ship_package(json_records.sparkSession)
     json_records.foreachPartition(_partition_poster(target, table, dict(context or {})))
 
 

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routewise.config import ship_package
 from routewise.functions.jsoncodec import to_json_keep_nulls
 from routewise.schemas import CUSTOMER_FIELDS
 
@@ -89,6 +90,7 @@ def scan_files(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ``carry`` names string columns of ``files`` copied onto each output row.
     """
     carry = list(carry)
+    ship_package(files.sparkSession)
     return files.select(*carry, "path", "content").mapInArrow(_scan_batches(carry), _scan_schema(carry))
 
 
@@ -211,3 +213,19 @@ def read_landing_listing(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
         .load(list(uris))
         .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
     )
+
+
+#: Reference statement for :func:`choose_sources`, in standard SQL over the
+#: tables registered under their own names.
+CHOSEN_SOURCES_SQL = """
+WITH existing AS (
+    SELECT * FROM source_candidates WHERE uri IN (SELECT path FROM landing_files)),
+chosen AS (
+    SELECT dataset, arg_min(uri, priority) AS uri, min(priority) AS priority
+    FROM existing GROUP BY dataset),
+listed AS (
+    SELECT dataset, min(priority) AS first_priority FROM source_candidates GROUP BY dataset)
+SELECT listed.dataset, chosen.uri, chosen.priority,
+       CASE WHEN chosen.uri IS NULL THEN NULL ELSE chosen.priority <> listed.first_priority END AS fallback
+FROM listed LEFT JOIN chosen ON listed.dataset = chosen.dataset
+"""
