@@ -20,12 +20,14 @@ from routewise.functions.text import lookup_key, prefix_key
 class CityLookup:
     """Lookup against a distinct one-column (``city``) key set.
 
-    The key count is checked once; D is broadcast only when it holds at most
+    D is reference data: it is computed once, written to the checkpoint
+    folder and counted; it is broadcast only when it holds at most
     ``max_broadcast_keys`` keys, and is otherwise joined with a shuffle.
     """
 
     def __init__(self, keys: DataFrame, max_broadcast_keys: int | None = None):
-        self.keys = keys.select("city")
+        self._source = keys.select("city")
+        self._keys: DataFrame | None = None
         spark = keys.sparkSession
         self.max_broadcast_keys = (
             max_broadcast_keys
@@ -34,6 +36,13 @@ class CityLookup:
         )
         self._size: int | None = None
 
+    @property
+    def keys(self) -> DataFrame:
+        """D, materialized on first use."""
+        if self._keys is None:
+            self._keys = materialize(self._source)
+        return self._keys
+
     def size(self) -> int:
         if self._size is None:
             self._size = self.keys.count()
@@ -44,11 +53,10 @@ class CityLookup:
         return self.size() <= self.max_broadcast_keys
 
     def snapshot(self) -> CityLookup:
-        """Materialize D once (a reliable checkpoint), so that a stream keeps the
+        """D as loaded now (a reliable checkpoint), so that a stream keeps the
         dictionary it started with instead of rescanning it every micro-batch."""
-        frozen = CityLookup(materialize(self.keys), self.max_broadcast_keys)
-        frozen._size = frozen.keys.count()
-        return frozen
+        self.size()
+        return self
 
     def _side(self, key: str, flag: str) -> DataFrame:
         side = self.keys.select(F.col("city").alias(key), F.lit(True).alias(flag))

@@ -27,8 +27,9 @@ def _present(df: DataFrame, cols: Sequence[str]) -> list[str]:
 def parse_envelope(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
     """One row per message: ``keep`` columns, ``value``, ``p``, the six fields, ``country``."""
     keep = _present(messages, keep)
-    p = parsed_or_null(parse_customer(decode_utf8(F.col("value"))))
-    return messages.select(*keep, "value", p.alias("p")).select(
+    parsed = messages.select(*keep, "value", parse_customer(decode_utf8(F.col("value"))).alias("_parsed"))
+    p = parsed_or_null(F.col("_parsed"))
+    return parsed.select(*keep, "value", p.alias("p")).select(
         *keep,
         "value",
         "p",
@@ -38,9 +39,15 @@ def parse_envelope(messages: DataFrame, keep: Sequence[str] = ("topic", "partiti
 
 
 def parse_records(
-    messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset", "timestamp")
+    messages: DataFrame,
+    keep: Sequence[str] = ("topic", "partition", "offset", "timestamp"),
+    outer: bool = False,
 ) -> DataFrame:
-    """One row per record of the JSON-dataset reading, with its 0-based ``element``."""
+    """One row per record of the JSON-dataset reading, with its 0-based ``element``.
+
+    With ``outer=True`` a message without records keeps one row whose
+    ``element`` is null.
+    """
     keep = _present(messages, keep)
     text = decode_utf8(F.col("value"))
     items = split_json_array(text)
@@ -49,9 +56,11 @@ def parse_records(
         .when(items.isNotNull(), items)
         .otherwise(F.array(text))
     )
-    exploded = messages.select(*keep, F.posexplode(sources).alias("element", "_item"))
-    rec = parsed_or_null(parse_customer(F.col("_item")))
-    return exploded.select(
+    explode = F.posexplode_outer if outer else F.posexplode
+    exploded = messages.select(*keep, explode(sources).alias("element", "_item"))
+    parsed = exploded.select(*keep, "element", parse_customer(F.col("_item")).alias("_parsed"))
+    rec = parsed_or_null(F.col("_parsed"))
+    return parsed.select(
         *keep,
         F.col("element").cast("int").alias("element"),
         *[rec.getField(f).alias(f) for f in CUSTOMER_FIELDS],

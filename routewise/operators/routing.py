@@ -90,30 +90,38 @@ ENVELOPE_COLUMNS = (
 )
 
 
+def labelled_records(messages: DataFrame, lookup: CityLookup) -> DataFrame:
+    """Both policies in one pass: per message its ``strict_route``, then one row
+    per total-policy record with its ``route`` (a message without records keeps
+    one row with null ``element`` and ``route``).
+
+    Messages are parsed and looked up once per policy in a single pipeline of
+    broadcast joins, so the rows stay partitioned on the message key.
+    """
+    key = ["topic", "partition", "offset"]
+    strict = strict_routed(messages, lookup).select(*key, "value", F.col("route").alias("strict_route"))
+    recs = parse_records(strict, keep=(*key, "strict_route"), outer=True)
+    return lookup.tag(recs).select(
+        *key,
+        "strict_route",
+        "element",
+        F.when(F.col("element").isNotNull(), total_route()).alias("route"),
+    )
+
+
 def route_labels(messages: DataFrame, lookup: CityLookup) -> DataFrame:
     """Per message: strict route and how many valid and alert records the total policy makes.
 
-    Both policies read the same deduplicated messages. The total policy's
-    records are counted per message key; the messages are already
-    hash-partitioned on that key, so the count needs no further shuffle.
+    The per-message count groups on the message key, on which the
+    deduplicated messages are already hash-partitioned: no further shuffle.
     """
     key = ["topic", "partition", "offset"]
-    strict = strict_routed(messages, lookup).select(*key, F.col("route").alias("strict_route"))
-    totals = (
-        total_routed(messages, lookup)
-        .groupBy(*key)
-        .agg(
-            F.count_if(F.col("route") == VALID).alias("total_valid"),
-            F.count_if(F.col("route") == ALERT).alias("total_alert"),
-        )
-    )
     return (
-        strict.join(totals, on=key, how="left")
-        .select(
-            *key,
-            "strict_route",
-            F.coalesce(F.col("total_valid"), F.lit(0)).cast("long").alias("total_valid"),
-            F.coalesce(F.col("total_alert"), F.lit(0)).cast("long").alias("total_alert"),
+        labelled_records(messages, lookup)
+        .groupBy(*key, "strict_route")
+        .agg(
+            F.count_if(F.col("route") == VALID).cast("long").alias("total_valid"),
+            F.count_if(F.col("route") == ALERT).cast("long").alias("total_alert"),
         )
     )
 
@@ -126,25 +134,37 @@ def policy_differences(labels: DataFrame) -> DataFrame:
     return labels.where(~agree)
 
 
-def route_counts(messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = _MESSAGE_COLUMNS) -> DataFrame:
+def _unpivot_counts(policy: str, counts: DataFrame, routes: tuple[str, ...]) -> DataFrame:
+    cells = [F.struct(F.lit(r).alias("route"), F.col(f"{policy}_{r}").cast("long").alias("records")) for r in routes]
+    return counts.select(F.lit(policy).alias("policy"), F.explode(F.array(*cells)).alias("x")).select(
+        "policy", "x.route", "x.records"
+    )
+
+
+def route_counts(messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] | None = None) -> DataFrame:
     """Records per (policy, route); all five rows appear, zeros included.
 
-    Each policy is one global aggregate with map-side partial counts, then
-    unpivoted into rows.
+    One pass over the labelled records and one global aggregate with
+    map-side partial counts; a message's strict route is counted on its first
+    row only. ``keep`` is accepted for message tables keyed otherwise.
     """
-    strict = strict_routed(messages, lookup, keep).agg(
-        *[F.count_if(F.col("route") == r).alias(r) for r in STRICT_ROUTES]
-    )
-    total = total_routed(messages, lookup, keep).agg(*[F.count_if(F.col("route") == r).alias(r) for r in TOTAL_ROUTES])
-    s = strict.select(
-        F.lit("strict").alias("policy"),
-        F.explode(F.array(*[F.struct(F.lit(r).alias("route"), F.col(r).cast("long").alias("records")) for r in STRICT_ROUTES])).alias("x"),
+    rows = labelled_records_keyed(messages, lookup, keep)
+    first_row = F.coalesce(F.col("element"), F.lit(0)) == 0
+    counts = rows.agg(
+        *[F.count_if(first_row & (F.col("strict_route") == r)).alias(f"strict_{r}") for r in STRICT_ROUTES],
+        *[F.count_if(F.col("route") == r).alias(f"total_{r}") for r in TOTAL_ROUTES],
     )
-    t = total.select(
-        F.lit("total").alias("policy"),
-        F.explode(F.array(*[F.struct(F.lit(r).alias("route"), F.col(r).cast("long").alias("records")) for r in TOTAL_ROUTES])).alias("x"),
+    return _unpivot_counts("strict", counts, STRICT_ROUTES).unionByName(_unpivot_counts("total", counts, TOTAL_ROUTES))
+
+
+def labelled_records_keyed(messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] | None) -> DataFrame:
+    if keep is None:
+        return labelled_records(messages, lookup)
+    strict = strict_routed(messages, lookup, keep=keep).select(*keep, "value", F.col("route").alias("strict_route"))
+    recs = parse_records(strict, keep=(*keep, "strict_route"), outer=True)
+    return lookup.tag(recs).select(
+        *keep, "strict_route", "element", F.when(F.col("element").isNotNull(), total_route()).alias("route")
     )
-    return s.unionByName(t).select("policy", "x.route", "x.records")
 
 
 def route_reasons(messages: DataFrame, lookup: CityLookup) -> DataFrame:

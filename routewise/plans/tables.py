@@ -32,9 +32,9 @@ class Tables:
     def topic_records(self) -> DataFrame:
         return self.read(TOPIC_RECORDS)
 
-    def messages(self) -> DataFrame:
-        """One row per distinct (topic, partition, offset)."""
-        return distinct_messages(self.topic_records())
+    def messages(self, columns: tuple[str, ...] = ("topic", "partition", "offset", "timestamp", "value")) -> DataFrame:
+        """One row per distinct (topic, partition, offset), with ``columns``."""
+        return distinct_messages(self.topic_records().select(*columns))
 
     def commits(self) -> DataFrame:
         return self.read(COMMITTED_OFFSETS)

@@ -41,18 +41,19 @@ def scan_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         schema,
         {"sep": "|", "quote": '"', "escape": '"', "mode": "PERMISSIVE"},
     )
-    raw = [parsed.getField(f"f{i}") for i in range(_WIDTH)]
+    raw = [F.col("_raw").getField(f"f{i}") for i in range(_WIDTH)]
     # Index (1-based) of the end marker; _WIDTH + 1 when the line has more
     # fields than are read.
     end_at = F.coalesce(*[F.when(raw[i] == _END, F.lit(i + 1)) for i in range(_WIDTH)], F.lit(_WIDTH + 1))
     keep = [c for c in lines.columns if c != line_col]
     fields = [
-        F.when(F.lit(i + 1) < F.col("_end_at"), F.coalesce(F.col("_raw").getField(f"f{i}"), F.lit(""))).alias(name)
+        F.when(F.lit(i + 1) < F.col("_end_at"), F.coalesce(raw[i], F.lit(""))).alias(name)
         for i, name in enumerate(DICTIONARY_FIELDS)
     ]
     return (
         lines.where(F.length(F.col(line_col)) > 0)
-        .select(*keep, parsed.alias("_raw"), end_at.alias("_end_at"))
+        .select(*keep, parsed.alias("_raw"))
+        .select(*keep, "_raw", end_at.alias("_end_at"))
         .select(*keep, *fields)
     )
 

@@ -85,14 +85,18 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
 def distinct_messages(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per message: landed copies of a ``(topic, partition, offset)`` count once.
 
-    The result is hash-partitioned on the message key, which later per-message
-    aggregations reuse without another shuffle. On a stream this is a
-    stateful deduplication; a Kafka source never repeats an offset within a
-    query, so pass ``deduplicate=False`` there to keep the stream stateless.
+    Copies are identical rows, so a batch deduplication is a hash ``distinct``
+    after one shuffle on the message key; the result stays hash-partitioned
+    on that key, which later per-message aggregations reuse without another
+    shuffle. On a stream it is a stateful deduplication on the key; a Kafka
+    source never repeats an offset within a query, so pass
+    ``deduplicate=False`` there to keep the stream stateless.
     """
     if not deduplicate:
         return records
-    return records.dropDuplicates(list(MESSAGE_KEY))
+    if records.isStreaming:
+        return records.dropDuplicates(list(MESSAGE_KEY))
+    return records.repartition(*MESSAGE_KEY).distinct()
 
 
 def message_values(messages: DataFrame) -> DataFrame:
