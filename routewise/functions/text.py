@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing Unicode white space, as Python's ``str.strip()`` sees it:
-# Java's Unicode ``\s`` (space, tab, CR, LF, VT, FF, NEL, no-break space and the
-# other Unicode spaces) plus the information separators U+001C to U+001F.
-_EDGE_SPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Unicode white space as Python's ``str.strip()`` sees it: tab, LF, VT, FF, CR,
+# the information separators U+001C to U+001F, space, NEL, no-break space and
+# the other Unicode space characters (29 code points, taken from the rule).
+UNICODE_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
 # JSON's own insignificant white space.
 _JSON_BLANK = r"^[ \t\r\n]*$"
@@ -23,8 +23,8 @@ def _col(c: Column | str) -> Column:
 
 
 def strip_unicode(c: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space; ``trim`` only removes spaces."""
-    return F.regexp_replace(_col(c), _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (plain ``trim`` only removes spaces)."""
+    return F.trim(_col(c), F.lit(UNICODE_SPACE))
 
 
 def lookup_key(c: Column | str) -> Column:

@@ -18,8 +18,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from routewise.functions.text import strip_unicode
-from routewise.operators.lookup import CityLookup
+from routewise.functions.jsoncodec import parse_customer, parsed_or_null, split_json_array
+from routewise.functions.text import decode_utf8, is_blank_json, strip_unicode
+from routewise.operators.lookup import CityLookup, matched_flag
 from routewise.operators.parse import parse_envelope, parse_records
 
 VALID, ALERT, UNROUTED = "valid", "alert", "unrouted"
@@ -90,22 +91,44 @@ ENVELOPE_COLUMNS = (
 )
 
 
-def labelled_records(messages: DataFrame, lookup: CityLookup) -> DataFrame:
+def labelled_records(
+    messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = ("topic", "partition", "offset")
+) -> DataFrame:
     """Both policies in one pass: per message its ``strict_route``, then one row
     per total-policy record with its ``route`` (a message without records keeps
     one row with null ``element`` and ``route``).
 
-    Messages are parsed and looked up once per policy in a single pipeline of
+    A payload that is not a JSON array yields at most one record, and that
+    record is the envelope itself, so it reuses the envelope's parse and
+    lookup; only array items are parsed and looked up again. All lookups are
     broadcast joins, so the rows stay partitioned on the message key.
     """
-    key = ["topic", "partition", "offset"]
-    strict = strict_routed(messages, lookup).select(*key, "value", F.col("route").alias("strict_route"))
-    recs = parse_records(strict, keep=(*key, "strict_route"), outer=True)
-    return lookup.tag(recs).select(
-        *key,
+    keep = list(keep)
+    env = lookup.with_keys(parse_envelope(messages, keep), "location", prefix="_e_")
+    env = env.withColumn("matched", matched_flag(F.col("location"), F.col("_e_exact"), F.col("_e_prefix")))
+    env = env.withColumn("strict_route", strict_route())
+    text = decode_utf8(F.col("value"))
+    items = split_json_array(text)
+    source_type = "array<struct<from_item:boolean,item:string>>"
+    sources = (
+        F.when(text.isNull() | is_blank_json(text), F.array().cast(source_type))
+        .when(items.isNotNull(), F.transform(items, lambda x: F.struct(F.lit(True).alias("from_item"), x.alias("item"))))
+        .otherwise(F.array(F.struct(F.lit(False).alias("from_item"), F.lit(None).cast("string").alias("item"))))
+    )
+    rows = env.select(
+        *keep, "strict_route", F.col("matched").alias("_env_matched"), F.posexplode_outer(sources).alias("element", "_src")
+    )
+    from_item = F.coalesce(F.col("_src.from_item"), F.lit(False))
+    rows = rows.withColumn("_item_parsed", F.when(from_item, parse_customer(F.col("_src.item"))))
+    rows = rows.withColumn("_item_location", parsed_or_null(F.col("_item_parsed")).getField("location"))
+    keyed = lookup.with_keys(rows, "_item_location", prefix="_i_")
+    item_matched = matched_flag(F.col("_item_location"), F.col("_i_exact"), F.col("_i_prefix"))
+    rec_matched = F.when(from_item, item_matched).otherwise(F.col("_env_matched"))
+    return keyed.select(
+        *keep,
         "strict_route",
-        "element",
-        F.when(F.col("element").isNotNull(), total_route()).alias("route"),
+        F.col("element").cast("int").alias("element"),
+        F.when(F.col("element").isNotNull(), F.when(rec_matched, F.lit(VALID)).otherwise(F.lit(ALERT))).alias("route"),
     )
 
 
@@ -134,37 +157,31 @@ def policy_differences(labels: DataFrame) -> DataFrame:
     return labels.where(~agree)
 
 
-def _unpivot_counts(policy: str, counts: DataFrame, routes: tuple[str, ...]) -> DataFrame:
-    cells = [F.struct(F.lit(r).alias("route"), F.col(f"{policy}_{r}").cast("long").alias("records")) for r in routes]
-    return counts.select(F.lit(policy).alias("policy"), F.explode(F.array(*cells)).alias("x")).select(
-        "policy", "x.route", "x.records"
-    )
+def _unpivot_counts(counts: DataFrame) -> DataFrame:
+    cells = [
+        F.struct(F.lit(policy).alias("policy"), F.lit(r).alias("route"), F.col(f"{policy}_{r}").cast("long").alias("records"))
+        for policy, routes in (("strict", STRICT_ROUTES), ("total", TOTAL_ROUTES))
+        for r in routes
+    ]
+    return counts.select(F.explode(F.array(*cells)).alias("x")).select("x.policy", "x.route", "x.records")
 
 
-def route_counts(messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] | None = None) -> DataFrame:
+def route_counts(
+    messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = ("topic", "partition", "offset")
+) -> DataFrame:
     """Records per (policy, route); all five rows appear, zeros included.
 
     One pass over the labelled records and one global aggregate with
     map-side partial counts; a message's strict route is counted on its first
-    row only. ``keep`` is accepted for message tables keyed otherwise.
+    row only. ``keep`` names the message key columns.
     """
-    rows = labelled_records_keyed(messages, lookup, keep)
+    rows = labelled_records(messages, lookup, keep)
     first_row = F.coalesce(F.col("element"), F.lit(0)) == 0
     counts = rows.agg(
         *[F.count_if(first_row & (F.col("strict_route") == r)).alias(f"strict_{r}") for r in STRICT_ROUTES],
         *[F.count_if(F.col("route") == r).alias(f"total_{r}") for r in TOTAL_ROUTES],
     )
-    return _unpivot_counts("strict", counts, STRICT_ROUTES).unionByName(_unpivot_counts("total", counts, TOTAL_ROUTES))
-
-
-def labelled_records_keyed(messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] | None) -> DataFrame:
-    if keep is None:
-        return labelled_records(messages, lookup)
-    strict = strict_routed(messages, lookup, keep=keep).select(*keep, "value", F.col("route").alias("strict_route"))
-    recs = parse_records(strict, keep=(*keep, "strict_route"), outer=True)
-    return lookup.tag(recs).select(
-        *keep, "strict_route", "element", F.when(F.col("element").isNotNull(), total_route()).alias("route")
-    )
+    return _unpivot_counts(counts)
 
 
 def route_reasons(messages: DataFrame, lookup: CityLookup) -> DataFrame:
