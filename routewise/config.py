@@ -30,6 +30,10 @@ def build_session(app_name: str = "routewise", master: str | None = None, **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Large streaming state (deduplication keys) is kept off-heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     defaults.update(conf)
     for k, v in defaults.items():
@@ -94,7 +98,11 @@ def materialize(df: DataFrame) -> DataFrame:
     reused, so they are computed once and survive the loss of an executor.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 _SHIPPED: set[str] = set()

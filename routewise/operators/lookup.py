@@ -10,6 +10,7 @@ because D is distinct.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +21,12 @@ from routewise.functions.text import lookup_key, prefix_key
 class CityLookup:
     """Lookup against a distinct one-column (``city``) key set.
 
-    D is reference data: it is computed once, written to the checkpoint
-    folder and counted; it is broadcast only when it holds at most
-    ``max_broadcast_keys`` keys, and is otherwise joined with a shuffle.
+    D is reference data: it is computed once (cached, recomputed from its
+    small source if an executor is lost) and counted in the same job; it is
+    broadcast only when it holds at most ``max_broadcast_keys`` keys, and is
+    otherwise joined with a shuffle. :meth:`snapshot` instead writes D to the
+    checkpoint folder, for streams that must keep the dictionary they
+    started with.
     """
 
     def __init__(self, keys: DataFrame, max_broadcast_keys: int | None = None):
@@ -38,14 +42,15 @@ class CityLookup:
 
     @property
     def keys(self) -> DataFrame:
-        """D, materialized on first use."""
+        """D, computed once on first use."""
         if self._keys is None:
-            self._keys = materialize(self._source)
+            self._keys = self._source.persist(StorageLevel.MEMORY_AND_DISK)
+            self._size = self._keys.count()
         return self._keys
 
     def size(self) -> int:
         if self._size is None:
-            self._size = self.keys.count()
+            self.keys
         return self._size
 
     @property
@@ -55,8 +60,10 @@ class CityLookup:
     def snapshot(self) -> CityLookup:
         """D as loaded now (a reliable checkpoint), so that a stream keeps the
         dictionary it started with instead of rescanning it every micro-batch."""
-        self.size()
-        return self
+        frozen = CityLookup(self._source, self.max_broadcast_keys)
+        frozen._keys = materialize(self._keys if self._keys is not None else self._source)
+        frozen._size = frozen._keys.count()
+        return frozen
 
     def _side(self, key: str, flag: str) -> DataFrame:
         side = self.keys.select(F.col("city").alias(key), F.lit(True).alias(flag))
