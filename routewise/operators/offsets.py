@@ -166,3 +166,41 @@ SELECT s.query_name, s."partition", s.start_offset, s.end_offset,
         WHERE o."partition" = s."partition" AND o."offset" >= s.start_offset) AS pending
 FROM starts AS s
 """
+
+
+def late_messages(messages: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
+    """Messages whose timestamp precedes that of an earlier offset in their partition.
+
+    ``latest_earlier`` is the highest timestamp among the partition's lower
+    offsets and ``late_seconds`` how far the message lags behind it. The
+    running maximum is computed in two levels so that no task holds a whole
+    topic partition (partitions are uneven): offsets are cut into buckets of
+    ``bucket_size``; a small per-bucket maximum gives each bucket the maximum
+    of all earlier buckets, and a window within each bucket (at most
+    ``bucket_size`` rows) adds the earlier rows of the same bucket.
+    """
+    from pyspark.sql import Window
+
+    part = ["topic", "partition"]
+    m = messages.select(*part, "offset", "timestamp").withColumn(
+        "_bucket", F.floor(F.col("offset") / F.lit(bucket_size))
+    )
+    per_bucket = m.groupBy(*part, "_bucket").agg(F.max("timestamp").alias("_bucket_max"))
+    earlier_buckets = Window.partitionBy(*part).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prior = per_bucket.select(*part, "_bucket", F.max("_bucket_max").over(earlier_buckets).alias("_prior_max"))
+    prior = materialize(prior)
+    earlier_rows = Window.partitionBy(*part, "_bucket").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    within = m.withColumn("_run_max", F.max("timestamp").over(earlier_rows))
+    joined = within.join(_maybe_broadcast(prior, prior.count()), on=[*part, "_bucket"], how="left")
+    latest = F.greatest(F.col("_run_max"), F.col("_prior_max"))
+    return (
+        joined.withColumn("latest_earlier", latest)
+        .where(F.col("timestamp") < F.col("latest_earlier"))
+        .select(
+            "partition",
+            "offset",
+            "timestamp",
+            "latest_earlier",
+            ((F.unix_micros("latest_earlier") - F.unix_micros("timestamp")) / F.lit(1_000_000)).alias("late_seconds"),
+        )
+    )

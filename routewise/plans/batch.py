@@ -81,6 +81,11 @@ def pending_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return off.pending_offsets(t.topic_records(), t.commits())
 
 
+def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that arrived after a later-timestamped message of their partition."""
+    return off.late_messages(Tables(spark, folder).messages())
+
+
 def lost_offsets(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return off.lost_offsets(t.topic_records(), t.commits())
@@ -271,11 +276,6 @@ def publish_messages(spark: SparkSession, folder: str) -> DataFrame:
     return ld.encode_messages(Tables(spark, folder).landing_files())
 
 
-def publish_customer_exports(spark: SparkSession, folder: str) -> DataFrame:
-    t = Tables(spark, folder)
-    return ld.publish_records(t.source_candidates(), t.landing_files())
-
-
 def publish_count(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     return ld.publish_counts(t.source_candidates(), t.landing_files())

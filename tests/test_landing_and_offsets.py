@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from routewise.operators import offsets
-from routewise.plans import batch
+from routewise.plans import batch, publish
 from routewise.sources import landing
 from tests.brute import dictionary_keys, matched
 
@@ -97,7 +97,7 @@ def test_csv_scan_matches_csv_module(spark, tables):
 def test_publish_plans(spark, tables):
     files = {f["path"]: f for f in pq.read_table(f"{tables}/landing_files.parquet").to_pylist()}
     chosen = {r.dataset: r.uri for r in batch.csv_fallback(spark, tables).collect()}
-    published = batch.publish_customer_exports(spark, tables).collect()
+    published = publish.publish_customer_exports(spark, tables).collect()
     want = Counter()
     for ds, uri in chosen.items():
         if uri is None:
@@ -118,7 +118,7 @@ def test_publish_plans(spark, tables):
 def test_route_csv_exports(spark, tables):
     d = dictionary_keys(tables)
     rows = batch.route_csv_exports_batch(spark, tables).collect()
-    pub = {(r.dataset, r.line_no): json.loads(r.value) for r in batch.publish_customer_exports(spark, tables).collect()}
+    pub = {(r.dataset, r.line_no): json.loads(r.value) for r in publish.publish_customer_exports(spark, tables).collect()}
     assert len(rows) == len(pub)
     for r in rows:
         fields = pub[(r.dataset, r.line_no)]
@@ -133,3 +133,58 @@ def test_header_names(spark, tables):
     for path, (names, ok) in got.items():
         assert ok == (sorted(names) == sorted(["id", "first_name", "last_name", "age", "email", "location"]))
 
+
+
+def test_publish_job_writes_topic_and_report(spark, tables, tmp_path):
+    from routewise.plans.tables import Tables
+    from routewise.sinks.topics import TopicSink
+
+    t = Tables(spark, tables)
+    sink = TopicSink(topic="customers-raw", path=str(tmp_path / "topic"))
+    messages, report = publish.publish_exports(t.source_candidates(), t.landing_files(), sink)
+    on_topic = spark.read.parquet(str(tmp_path / "topic"))
+    assert on_topic.columns == ["value"]
+    assert Counter(r.value for r in on_topic.collect()) == Counter(r.value for r in messages.collect())
+    assert _norm(report.collect()) == _norm(batch.publish_count(spark, tables).collect())
+
+
+def test_late_messages(spark, tables):
+    rows = pq.read_table(f"{tables}/topic_records.parquet").to_pylist()
+    seen = {}
+    for r in rows:
+        seen.setdefault((r["topic"], r["partition"], r["offset"]), r)
+    want = {}
+    by_part = {}
+    for (topic, part, off), r in seen.items():
+        by_part.setdefault((topic, part), []).append((off, r["timestamp"]))
+    for (topic, part), items in by_part.items():
+        items.sort()
+        best = None
+        for off, ts in items:
+            if best is not None and ts < best:
+                want[(part, off)] = (ts, best)
+            best = ts if best is None or ts > best else best
+    from routewise.operators.offsets import late_messages
+    from routewise.plans.tables import Tables
+
+    for size in (7, 1 << 16):
+        got = {(r.partition, r.offset): (r.timestamp, r.latest_earlier, r.late_seconds) for r in late_messages(Tables(spark, tables).messages(), bucket_size=size).collect()}
+        assert set(got) == set(want)
+        for k, (ts, best) in want.items():
+            assert got[k][1].replace(tzinfo=None) == best.replace(tzinfo=None)
+            assert abs(got[k][2] - (best - ts).total_seconds()) < 1e-6
+
+
+def test_kafka_and_object_store_options(spark):
+    from routewise.sinks.topics import TopicSink
+    from routewise.sources.topic import TopicSource
+
+    src = TopicSource(bootstrap_servers="broker.example.invalid:9092", max_offsets_per_trigger=1000, min_partitions=64)
+    opts = src.kafka_reader_options()
+    assert opts["subscribe"] == "customers-raw"
+    assert opts["startingOffsets"] == "earliest"
+    assert opts["failOnDataLoss"] == "false"
+    assert opts["maxOffsetsPerTrigger"] == "1000" and opts["minPartitions"] == "64"
+    sink = TopicSink(topic="customers-usa", bootstrap_servers="broker.example.invalid:9092")
+    assert sink.is_kafka
+    assert landing.ANONYMOUS_S3_PROVIDER.endswith("AnonymousAWSCredentialsProvider")
