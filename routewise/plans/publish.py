@@ -8,10 +8,8 @@ per-export report come from a single read of the sources.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.config import new_run_dir
@@ -20,9 +18,6 @@ from routewise.plans.tables import Tables
 from routewise.sinks.topics import TopicSink
 from routewise.sources import landing as ld
 
-log = logging.getLogger("routewise.publish")
-
-
 def publish_exports(candidates: DataFrame, files: DataFrame, sink: TopicSink) -> tuple[DataFrame, DataFrame]:
     """Append one keyless message per record to ``sink``.
 
@@ -37,8 +32,7 @@ def publish_exports(candidates: DataFrame, files: DataFrame, sink: TopicSink) ->
     messages = scanned.where(F.col("kind") == "record").select(
         "dataset", "path", "line_no", to_json_keep_nulls(F.col("fields")).alias("value")
     )
-    sent = Observation("published")
-    sink.write_batch(messages.select("value").observe(sent, F.count(F.lit(1)).alias("messages")))
+    sink.write_batch(messages.select("value"))
     counts = scanned.groupBy("dataset").agg(
         F.count_if(F.col("kind") == "record").alias("published"),
         F.count_if(F.col("kind") == "reject").alias("rejected_lines"),
@@ -53,7 +47,6 @@ def publish_exports(candidates: DataFrame, files: DataFrame, sink: TopicSink) ->
             F.coalesce(F.col("rejected_lines"), F.lit(0)).cast("long").alias("rejected_lines"),
         )
     )
-    log.info("published %s messages to %s", sent.get.get("messages"), sink.topic)
     return messages, report
 
 

@@ -206,6 +206,24 @@ def read_object_store(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     )
 
 
+def read_first_available(spark: SparkSession, uris: Sequence[str]) -> tuple[str | None, DataFrame | None]:
+    """Read the first of ``uris`` (in preference order) that exists.
+
+    Only errors raised while resolving a path move on to the next candidate;
+    an existing empty object is used as it is. ``s3a://`` URIs are read with
+    anonymous credentials. Returns ``(None, None)`` when no candidate exists.
+    """
+    from pyspark.errors import AnalysisException
+
+    for uri in uris:
+        try:
+            reader = read_object_store if uri.startswith("s3a://") else read_landing_listing
+            return uri, reader(spark, [uri])
+        except AnalysisException:
+            continue
+    return None, None
+
+
 def read_landing_listing(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     """Read objects from local or shared file systems as a listing."""
     return (

@@ -188,3 +188,19 @@ def test_kafka_and_object_store_options(spark):
     sink = TopicSink(topic="customers-usa", bootstrap_servers="broker.example.invalid:9092")
     assert sink.is_kafka
     assert landing.ANONYMOUS_S3_PROVIDER.endswith("AnonymousAWSCredentialsProvider")
+
+
+def test_read_first_available(spark, tmp_path):
+    # made-up export files for the test
+    fallback = tmp_path / "fallback.csv"
+    fallback.write_bytes(b"id,location\n1,Chicago\n")
+    empty = tmp_path / "empty.csv"
+    empty.write_bytes(b"")
+    missing = str(tmp_path / "missing.csv")
+    uri, df = landing.read_first_available(spark, [missing, str(fallback)])
+    assert uri == str(fallback)
+    recs = [dict(r.fields) for r in landing.csv_records(df).collect()]
+    assert recs == [{"id": "1", "location": "Chicago"}]
+    uri, df = landing.read_first_available(spark, [str(empty), str(fallback)])
+    assert uri == str(empty) and landing.csv_records(df).count() == 0
+    assert landing.read_first_available(spark, [missing]) == (None, None)
