@@ -11,6 +11,11 @@ when the location matches, else ``alert``; ``id`` is not checked.
 
 Each policy is one ``when`` chain yielding a ``route`` column, so the routes
 never overlap and every message or record gets exactly one.
+
+The reports take *landed records*, in which a message can appear as several
+identical copies. Parsing, lookups and routing run on each record where it
+was scanned (narrow work and broadcast joins); copies are collapsed at the
+end, on the few columns a report needs, so no raw payload is shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +27,9 @@ from routewise.functions.jsoncodec import parse_customer, parsed_or_null, split_
 from routewise.functions.text import decode_utf8, is_blank_json, strip_unicode
 from routewise.operators.lookup import CityLookup, matched_flag
 from routewise.operators.parse import parse_envelope, parse_records
+from routewise.sources.topic import collapse_copies
+
+KEY = ("topic", "partition", "offset")
 
 VALID, ALERT, UNROUTED = "valid", "alert", "unrouted"
 STRICT_ROUTES = (VALID, ALERT, UNROUTED)
@@ -91,20 +99,17 @@ ENVELOPE_COLUMNS = (
 )
 
 
-def labelled_records(
-    messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = ("topic", "partition", "offset")
-) -> DataFrame:
+def labelled_records(records: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = KEY) -> DataFrame:
     """Both policies in one pass: per message its ``strict_route``, then one row
     per total-policy record with its ``route`` (a message without records keeps
     one row with null ``element`` and ``route``).
 
     A payload that is not a JSON array yields at most one record, and that
     record is the envelope itself, so it reuses the envelope's parse and
-    lookup; only array items are parsed and looked up again. All lookups are
-    broadcast joins, so the rows stay partitioned on the message key.
+    lookup; only array items are parsed and looked up again.
     """
     keep = list(keep)
-    env = lookup.with_keys(parse_envelope(messages, keep), "location", prefix="_e_")
+    env = lookup.with_keys(parse_envelope(records, keep), "location", prefix="_e_")
     env = env.withColumn("matched", matched_flag(F.col("location"), F.col("_e_exact"), F.col("_e_prefix")))
     env = env.withColumn("strict_route", strict_route())
     text = decode_utf8(F.col("value"))
@@ -132,20 +137,17 @@ def labelled_records(
     )
 
 
-def route_labels(messages: DataFrame, lookup: CityLookup) -> DataFrame:
+def route_labels(records: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = KEY) -> DataFrame:
     """Per message: strict route and how many valid and alert records the total policy makes.
 
-    The per-message count groups on the message key, on which the
-    deduplicated messages are already hash-partitioned: no further shuffle.
+    Copies collapse on (key, element, routes), hash-partitioned on the
+    message key; the per-message count then groups on the same key with no
+    further shuffle.
     """
-    key = ["topic", "partition", "offset"]
-    return (
-        labelled_records(messages, lookup)
-        .groupBy(*key, "strict_route")
-        .agg(
-            F.count_if(F.col("route") == VALID).cast("long").alias("total_valid"),
-            F.count_if(F.col("route") == ALERT).cast("long").alias("total_alert"),
-        )
+    rows = collapse_copies(labelled_records(records, lookup, keep), keep)
+    return rows.groupBy(*keep, "strict_route").agg(
+        F.count_if(F.col("route") == VALID).cast("long").alias("total_valid"),
+        F.count_if(F.col("route") == ALERT).cast("long").alias("total_alert"),
     )
 
 
@@ -166,16 +168,13 @@ def _unpivot_counts(counts: DataFrame) -> DataFrame:
     return counts.select(F.explode(F.array(*cells)).alias("x")).select("x.policy", "x.route", "x.records")
 
 
-def route_counts(
-    messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = ("topic", "partition", "offset")
-) -> DataFrame:
+def route_counts(records: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = KEY) -> DataFrame:
     """Records per (policy, route); all five rows appear, zeros included.
 
-    One pass over the labelled records and one global aggregate with
-    map-side partial counts; a message's strict route is counted on its first
-    row only. ``keep`` names the message key columns.
+    Copies collapse on compact rows, then one global aggregate with map-side
+    partial counts; a message's strict route is counted on its first row only.
     """
-    rows = labelled_records(messages, lookup, keep)
+    rows = collapse_copies(labelled_records(records, lookup, keep), keep)
     first_row = F.coalesce(F.col("element"), F.lit(0)) == 0
     counts = rows.agg(
         *[F.count_if(first_row & (F.col("strict_route") == r)).alias(f"strict_{r}") for r in STRICT_ROUTES],
@@ -184,29 +183,27 @@ def route_counts(
     return _unpivot_counts(counts)
 
 
-def route_reasons(messages: DataFrame, lookup: CityLookup) -> DataFrame:
+def route_reasons(records: DataFrame, lookup: CityLookup) -> DataFrame:
     """Distinct messages per deciding rule; rules with no message are left out."""
-    return (
-        lookup.tag(parse_envelope(messages))
-        .groupBy(strict_reason().alias("reason"))
-        .agg(F.count(F.lit(1)).alias("records"))
-    )
+    reasons = lookup.tag(parse_envelope(records)).select(*KEY, strict_reason().alias("reason"))
+    return collapse_copies(reasons).groupBy("reason").agg(F.count(F.lit(1)).alias("records"))
 
 
-def routes_by_partition(messages: DataFrame, lookup: CityLookup) -> DataFrame:
+def routes_by_partition(records: DataFrame, lookup: CityLookup) -> DataFrame:
     """Strict routes per topic partition (map-side partial counts absorb uneven partitions)."""
-    return strict_routed(messages, lookup).groupBy("partition", "route").agg(F.count(F.lit(1)).alias("records"))
+    routed = strict_routed(records, lookup).select(*KEY, "route")
+    return collapse_copies(routed).groupBy("partition", "route").agg(F.count(F.lit(1)).alias("records"))
 
 
-def messages_per_customer(messages: DataFrame, lookup: CityLookup) -> DataFrame:
+def messages_per_customer(records: DataFrame, lookup: CityLookup) -> DataFrame:
     """Messages and strict valid/alert counts per exact ``id`` text.
 
     A hot sender is absorbed by map-side partial aggregation, so no single
     task sees all of its messages.
     """
+    routed = strict_routed(records, lookup).where(F.col("id").isNotNull()).select(*KEY, "id", "route")
     return (
-        strict_routed(messages, lookup)
-        .where(F.col("id").isNotNull())
+        collapse_copies(routed)
         .groupBy("id")
         .agg(
             F.count(F.lit(1)).alias("messages"),
@@ -216,16 +213,17 @@ def messages_per_customer(messages: DataFrame, lookup: CityLookup) -> DataFrame:
     )
 
 
-def unmatched_keys(messages: DataFrame, lookup: CityLookup) -> DataFrame:
-    """``location_key = k1`` of every parsed, non-null, non-blank, unmatched location."""
-    keyed = lookup.with_keys(parse_envelope(messages), "location", prefix="_lk_")
+def unmatched_keys(records: DataFrame, lookup: CityLookup) -> DataFrame:
+    """``location_key = k1`` of every parsed, non-null, non-blank, unmatched location,
+    with the message key (copies not yet collapsed)."""
+    keyed = lookup.with_keys(parse_envelope(records), "location", prefix="_lk_")
     flag = F.col("location").isNotNull() & (F.col("location") != "") & (F.col("_lk_exact") | F.col("_lk_prefix"))
     return keyed.where(F.col("location").isNotNull() & (F.col("_lk_k1") != "") & ~flag).select(
-        F.col("_lk_k1").alias("location_key")
+        *KEY, F.col("_lk_k1").alias("location_key")
     )
 
 
-def top_unmatched_locations(messages: DataFrame, lookup: CityLookup, n: int = 100) -> DataFrame:
+def top_unmatched_locations(records: DataFrame, lookup: CityLookup, n: int = 100) -> DataFrame:
     """The ``n`` most frequent unknown location keys, ties by key in byte order.
 
     Counting is a partial aggregation; the ordering is a distributed top-k
@@ -233,14 +231,15 @@ def top_unmatched_locations(messages: DataFrame, lookup: CityLookup, n: int = 10
     """
     from pyspark.sql import Window
 
-    counts = unmatched_keys(messages, lookup).groupBy("location_key").agg(F.count(F.lit(1)).alias("records"))
+    keys = collapse_copies(unmatched_keys(records, lookup))
+    counts = keys.groupBy("location_key").agg(F.count(F.lit(1)).alias("records"))
     top = counts.orderBy(F.col("records").desc(), F.col("location_key").asc()).limit(n)
     w = Window.orderBy(F.col("records").desc(), F.col("location_key").asc())
     return top.select("location_key", "records", F.row_number().over(w).cast("int").alias("rank"))
 
 
 def approx_top_unmatched_locations(
-    messages: DataFrame,
+    records: DataFrame,
     lookup: CityLookup,
     min_share: float = 0.0075,
     max_items_tracked: int = 65536,
@@ -253,7 +252,7 @@ def approx_top_unmatched_locations(
     never do.
     """
     k = max(1, int(1.0 / min_share) + 1)
-    keys = unmatched_keys(messages, lookup)
+    keys = collapse_copies(unmatched_keys(records, lookup))
     summary = keys.agg(
         F.count(F.lit(1)).alias("n"),
         F.expr(f"approx_top_k(location_key, {k}, {max_items_tracked})").alias("top"),
@@ -266,37 +265,39 @@ def approx_top_unmatched_locations(
     )
 
 
-def approx_distinct_unmatched_locations(messages: DataFrame, lookup: CityLookup, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct unknown location keys."""
-    return unmatched_keys(messages, lookup).agg(
+def approx_distinct_unmatched_locations(records: DataFrame, lookup: CityLookup, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct unknown location keys.
+
+    A distinct-count sketch is not changed by landed copies, so no shuffle is
+    needed before the mergeable partial sketches.
+    """
+    return unmatched_keys(records, lookup).agg(
         F.approx_count_distinct("location_key", rsd).cast("double").alias("distinct_keys")
     )
 
 
-def approx_distinct_customers_by_route(messages: DataFrame, lookup: CityLookup, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids per strict route."""
+def approx_distinct_customers_by_route(records: DataFrame, lookup: CityLookup, rsd: float = 0.01) -> DataFrame:
+    """HyperLogLog++ estimate of distinct ids per strict route (copies change nothing)."""
     return (
-        strict_routed(messages, lookup)
+        strict_routed(records, lookup)
         .where(F.col("id").isNotNull())
         .groupBy("route")
         .agg(F.approx_count_distinct("id", rsd).cast("double").alias("distinct_ids"))
     )
 
 
-def dictionary_coverage(messages: DataFrame, lookup: CityLookup) -> DataFrame:
+def dictionary_coverage(records: DataFrame, lookup: CityLookup) -> DataFrame:
     """Strict-valid messages credited to each dictionary key, zero included.
 
     A message is credited to ``k1`` when it is a key, else to ``k2``. The
     per-key counts are at most |D| rows and join back to D on the key.
     """
-    keyed = lookup.with_keys(parse_envelope(messages), "location", prefix="_lk_")
+    keyed = lookup.with_keys(parse_envelope(records), "location", prefix="_lk_")
     matched = F.col("location").isNotNull() & (F.col("location") != "") & (F.col("_lk_exact") | F.col("_lk_prefix"))
-    credited = (
-        keyed.where(F.col("p").isNotNull() & F.col("id").isNotNull() & matched)
-        .select(F.when(F.col("_lk_exact"), F.col("_lk_k1")).otherwise(F.col("_lk_k2")).alias("city"))
-        .groupBy("city")
-        .agg(F.count(F.lit(1)).alias("valid_records"))
+    credited = keyed.where(F.col("p").isNotNull() & F.col("id").isNotNull() & matched).select(
+        *KEY, F.when(F.col("_lk_exact"), F.col("_lk_k1")).otherwise(F.col("_lk_k2")).alias("city")
     )
-    return lookup.keys.join(credited, on="city", how="left").select(
+    counts = collapse_copies(credited).groupBy("city").agg(F.count(F.lit(1)).alias("valid_records"))
+    return lookup.keys.join(counts, on="city", how="left").select(
         "city", F.coalesce(F.col("valid_records"), F.lit(0)).cast("long").alias("valid_records")
     )

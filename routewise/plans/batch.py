@@ -12,6 +12,15 @@ from routewise.operators import parse as ps
 from routewise.plans.tables import Tables
 from routewise.sources import landing as ld
 from routewise.sources.dictionary import load_dictionary
+from routewise.sources.topic import collapse_copies
+
+KEY = ("topic", "partition", "offset")
+
+
+def _one_per_message(df: DataFrame, columns: tuple[str, ...] | list[str]) -> DataFrame:
+    """``columns`` of rows derived from landed records, one row per message (or record)."""
+    cols = [c for c in columns if c not in KEY]
+    return collapse_copies(df.select(*KEY, *cols)).select(*columns)
 
 # -- dictionary ---------------------------------------------------------------
 
@@ -40,10 +49,9 @@ def dictionary_missing_policy(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     missing = t.path("city_lines_unavailable")
     lookup = CityLookup(load_dictionary(spark, missing, on_missing="empty"))
-    routed = rt.total_routed(t.messages(), lookup)
-    return routed.select(
-        "partition", "offset", "element", "route", "id", "first_name", "last_name", "age", "email",
-        F.col("location").alias("country"),
+    routed = rt.total_routed(t.records(), lookup).withColumn("country", F.col("location"))
+    return _one_per_message(
+        routed, ["partition", "offset", "element", "route", "id", "first_name", "last_name", "age", "email", "country"]
     )
 
 
@@ -52,20 +60,23 @@ def dictionary_missing_policy(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct message with its raw bytes, parsed struct and flat fields."""
-    return ps.parse_envelope(Tables(spark, folder).messages()).select(*rt.ENVELOPE_COLUMNS)
+    return _one_per_message(ps.parse_envelope(Tables(spark, folder).records()), rt.ENVELOPE_COLUMNS)
 
 
 def parse_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of the JSON-dataset reading of each message."""
-    return ps.parse_records(Tables(spark, folder).messages()).select(
-        "partition", "offset", "element", "id", "first_name", "last_name", "age", "email", "location"
+    return _one_per_message(
+        ps.parse_records(Tables(spark, folder).records()),
+        ["partition", "offset", "element", "id", "first_name", "last_name", "age", "email", "location"],
     )
 
 
 def clean_records(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed records in the clean shape (``location`` renamed ``country``)."""
-    recs = ps.parse_records(Tables(spark, folder).messages())
-    return rt.clean_columns(recs, keys=("partition", "offset", "element"))
+    recs = ps.parse_records(Tables(spark, folder).records()).withColumn("country", F.col("location"))
+    return _one_per_message(
+        recs, ["partition", "offset", "element", "id", "first_name", "last_name", "age", "email", "country"]
+    )
 
 
 def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +84,8 @@ def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return off.repeated_payloads(Tables(spark, folder).messages())
+    records = Tables(spark, folder).records()
+    return off.repeated_payloads(collapse_copies(records.select(*KEY, "timestamp", "value")))
 
 
 def pending_offsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +95,8 @@ def pending_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Messages that arrived after a later-timestamped message of their partition."""
-    return off.late_messages(Tables(spark, folder).messages())
+    records = Tables(spark, folder).records(columns=(*KEY, "timestamp"))
+    return off.late_messages(collapse_copies(records))
 
 
 def lost_offsets(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +110,7 @@ def lost_offsets(spark: SparkSession, folder: str) -> DataFrame:
 def normalize_location(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct location with its two keys and which of them is in D."""
     t = Tables(spark, folder)
-    locs = ps.parse_envelope(t.messages()).where(F.col("location").isNotNull()).select("location").distinct()
+    locs = ps.parse_envelope(t.records()).where(F.col("location").isNotNull()).select("location").distinct()
     keyed = t.lookup().with_keys(locs, "location", prefix="_")
     return keyed.select(
         "location",
@@ -111,94 +124,101 @@ def normalize_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def _keyed_envelope(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return t.lookup().with_keys(ps.parse_envelope(t.messages()), "location", prefix="_")
+    return t.lookup().with_keys(ps.parse_envelope(t.records()), "location", prefix="_")
 
 
 def lookup_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Messages whose whole normalized location is a key."""
     df = _keyed_envelope(spark, folder)
-    return df.where(F.col("location").isNotNull() & (F.col("location") != "") & F.col("_exact")).select(
-        "partition", "offset", "location"
-    )
+    hits = df.where(F.col("location").isNotNull() & (F.col("location") != "") & F.col("_exact"))
+    return _one_per_message(hits, ["partition", "offset", "location"])
 
 
 def lookup_prefix(spark: SparkSession, folder: str) -> DataFrame:
     """Messages whose normalized text before the first comma is a key."""
     df = _keyed_envelope(spark, folder)
-    return df.where(F.col("location").isNotNull() & (F.col("location") != "") & F.col("_prefix")).select(
-        "partition", "offset", "location"
-    )
+    hits = df.where(F.col("location").isNotNull() & (F.col("location") != "") & F.col("_prefix"))
+    return _one_per_message(hits, ["partition", "offset", "location"])
+
+
+def _tagged(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return t.lookup().tag(ps.parse_envelope(t.records()))
 
 
 def lookup_tag(spark: SparkSession, folder: str) -> DataFrame:
     """Every message with its never-null ``matched`` flag."""
-    t = Tables(spark, folder)
-    return t.lookup().tag(ps.parse_envelope(t.messages())).select("partition", "offset", "location", "matched")
+    return _one_per_message(_tagged(spark, folder), ["partition", "offset", "location", "matched"])
 
 
 def lookup_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Messages whose location is not a known city (null and empty included)."""
-    return lookup_tag(spark, folder).where(~F.col("matched")).select("partition", "offset", "location")
+    return _one_per_message(_tagged(spark, folder).where(~F.col("matched")), ["partition", "offset", "location"])
 
 
 def tag_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every total-policy record with its ``is_usa`` flag."""
     t = Tables(spark, folder)
-    return t.lookup().tag(ps.parse_records(t.messages()), out="is_usa").select(
-        "partition", "offset", "element", "location", "is_usa"
-    )
+    tagged = t.lookup().tag(ps.parse_records(t.records()), out="is_usa")
+    return _one_per_message(tagged, ["partition", "offset", "element", "location", "is_usa"])
 
 
 # -- routing ------------------------------------------------------------------
 
 
+CLEAN = ["id", "first_name", "last_name", "age", "email", "country"]
+
+
 def _strict(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.strict_routed(t.messages(), t.lookup())
+    return rt.strict_routed(t.records(), t.lookup()).withColumn("country", F.col("location"))
 
 
 def _total(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.total_routed(t.messages(), t.lookup())
+    return rt.total_routed(t.records(), t.lookup()).withColumn("country", F.col("location"))
 
 
 def strict_valid(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the strict policy accepts, in the clean shape."""
-    return rt.clean_columns(_strict(spark, folder).where(F.col("route") == rt.VALID))
+    return _one_per_message(_strict(spark, folder).where(F.col("route") == rt.VALID), ["partition", "offset", *CLEAN])
 
 
 def strict_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the strict policy sends to alerts, as the full envelope."""
-    return ps.parse_envelope(Tables(spark, folder).messages()).where(rt.strict_alert_condition()).select(
-        *rt.ENVELOPE_COLUMNS
-    )
+    alerts = ps.parse_envelope(Tables(spark, folder).records()).where(rt.strict_alert_condition())
+    return _one_per_message(alerts, rt.ENVELOPE_COLUMNS)
 
 
 def strict_unrouted(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the strict policy writes nowhere."""
-    return _strict(spark, folder).where(F.col("route") == rt.UNROUTED).select("partition", "offset", "id", "location")
+    unrouted = _strict(spark, folder).where(F.col("route") == rt.UNROUTED)
+    return _one_per_message(unrouted, ["partition", "offset", "id", "location"])
 
 
 def total_valid(spark: SparkSession, folder: str) -> DataFrame:
     """Records the total policy accepts."""
-    return rt.clean_columns(_total(spark, folder).where(F.col("route") == rt.VALID), ("partition", "offset", "element"))
+    valid = _total(spark, folder).where(F.col("route") == rt.VALID)
+    return _one_per_message(valid, ["partition", "offset", "element", *CLEAN])
 
 
 def total_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Records the total policy sends to alerts."""
-    return rt.clean_columns(_total(spark, folder).where(F.col("route") == rt.ALERT), ("partition", "offset", "element"))
+    alerts = _total(spark, folder).where(F.col("route") == rt.ALERT)
+    return _one_per_message(alerts, ["partition", "offset", "element", *CLEAN])
 
 
 def encode_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Strict-valid messages as the clean JSON text written to the valid outputs."""
     from routewise.functions.jsoncodec import clean_struct, to_json_omit_nulls
 
-    return strict_valid(spark, folder).select("partition", "offset", to_json_omit_nulls(clean_struct()).alias("json"))
+    valid = _strict(spark, folder).where(F.col("route") == rt.VALID)
+    return _one_per_message(valid.withColumn("json", to_json_omit_nulls(clean_struct())), ["partition", "offset", "json"])
 
 
 def route_labels(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.route_labels(t.messages(), t.lookup()).select(
+    return rt.route_labels(t.records(), t.lookup()).select(
         "partition", "offset", "strict_route", "total_valid", "total_alert"
     )
 
@@ -209,47 +229,47 @@ def policy_differences(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.route_counts(t.messages(), t.lookup())
+    return rt.route_counts(t.records(), t.lookup())
 
 
 def route_reasons(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.route_reasons(t.messages(), t.lookup())
+    return rt.route_reasons(t.records(), t.lookup())
 
 
 def routes_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.routes_by_partition(t.messages(), t.lookup())
+    return rt.routes_by_partition(t.records(), t.lookup())
 
 
 def messages_per_customer(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.messages_per_customer(t.messages(), t.lookup())
+    return rt.messages_per_customer(t.records(), t.lookup())
 
 
 def dictionary_coverage(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.dictionary_coverage(t.messages(), t.lookup())
+    return rt.dictionary_coverage(t.records(), t.lookup())
 
 
 def top_unmatched_locations(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.top_unmatched_locations(t.messages(), t.lookup())
+    return rt.top_unmatched_locations(t.records(), t.lookup())
 
 
 def approx_top_unmatched_locations(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.approx_top_unmatched_locations(t.messages(), t.lookup())
+    return rt.approx_top_unmatched_locations(t.records(), t.lookup())
 
 
 def approx_distinct_unmatched_locations(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.approx_distinct_unmatched_locations(t.messages(), t.lookup())
+    return rt.approx_distinct_unmatched_locations(t.records(), t.lookup())
 
 
 def approx_distinct_customers_by_route(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    return rt.approx_distinct_customers_by_route(t.messages(), t.lookup())
+    return rt.approx_distinct_customers_by_route(t.records(), t.lookup())
 
 
 # -- landing exports ----------------------------------------------------------

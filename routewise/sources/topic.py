@@ -99,6 +99,28 @@ def distinct_messages(records: DataFrame, deduplicate: bool = True) -> DataFrame
     return records.repartition(*MESSAGE_KEY).distinct()
 
 
+def collapse_copies(rows: DataFrame, key: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
+    """Keep one of the identical rows derived from landed copies of a message.
+
+    Every column of ``rows`` must be a function of the landed record (parsed
+    fields, routes, lookup flags), so the copies of one message give identical
+    rows. Routing before this step runs where the records were scanned; only
+    the projected columns are shuffled, hash-partitioned on ``key``, which
+    later per-message aggregations reuse.
+    """
+    return rows.repartition(*key).distinct()
+
+
+def balanced(records: DataFrame) -> DataFrame:
+    """Spread records over the session's parallelism when the scan yields fewer
+    splits (a small table in one row group); large inputs are left as scanned."""
+    spark = records.sparkSession
+    target = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < target:
+        return records.repartition(target)
+    return records
+
+
 def message_values(messages: DataFrame) -> DataFrame:
     """Partition, offset, timestamp and raw value of each message."""
     return messages.select("partition", "offset", "timestamp", "value")
