@@ -49,8 +49,9 @@ def parse_records(
     ``element`` is null.
     """
     keep = _present(messages, keep)
-    text = decode_utf8(F.col("value"))
-    items = split_json_array(text)
+    messages = messages.select(*keep, decode_utf8(F.col("value")).alias("_text"))
+    messages = messages.select(*keep, "_text", split_json_array(F.col("_text")).alias("_items"))
+    text, items = F.col("_text"), F.col("_items")
     sources = (
         F.when(text.isNull() | is_blank_json(text), F.array().cast("array<string>"))
         .when(items.isNotNull(), items)

@@ -111,9 +111,10 @@ def labelled_records(records: DataFrame, lookup: CityLookup, keep: tuple[str, ..
     keep = list(keep)
     env = lookup.with_keys(parse_envelope(records, keep), "location", prefix="_e_")
     env = env.withColumn("matched", matched_flag(F.col("location"), F.col("_e_exact"), F.col("_e_prefix")))
-    env = env.withColumn("strict_route", strict_route())
-    text = decode_utf8(F.col("value"))
-    items = split_json_array(text)
+    env = env.withColumn("strict_route", strict_route()).withColumn("_text", decode_utf8(F.col("value")))
+    text = F.col("_text")
+    env = env.withColumn("_items", split_json_array(text))
+    items = F.col("_items")
     source_type = "array<struct<from_item:boolean,item:string>>"
     sources = (
         F.when(text.isNull() | is_blank_json(text), F.array().cast(source_type))
