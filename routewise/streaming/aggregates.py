@@ -21,9 +21,13 @@ def routes_by_hour_stream(spark: SparkSession, source: TopicSource, lookup: City
     """
     messages = distinct_messages(read_topic_stream(spark, source), deduplicate=not source.is_kafka)
     routed = rt.strict_routed(messages, lookup)
-    return routed.groupBy(F.date_trunc("hour", F.col("timestamp")).alias("hour"), "route").agg(
-        F.count(F.lit(1)).alias("records")
-    )
+    return routed.groupBy(utc_hour(F.col("timestamp")).alias("hour"), "route").agg(F.count(F.lit(1)).alias("records"))
+
+
+def utc_hour(ts):
+    """The UTC hour a timestamp falls in, whatever the session time zone."""
+    micros_per_hour = 3_600_000_000
+    return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(micros_per_hour)) * F.lit(micros_per_hour))
 
 
 def _snapshot_writer(folder: str):
