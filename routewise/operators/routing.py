@@ -141,9 +141,9 @@ def labelled_records(records: DataFrame, lookup: CityLookup, keep: tuple[str, ..
 def route_labels(records: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = KEY) -> DataFrame:
     """Per message: strict route and how many valid and alert records the total policy makes.
 
-    Copies collapse on (key, element, routes), hash-partitioned on the
-    message key; the per-message count then groups on the same key with no
-    further shuffle.
+    Copies collapse on compact (key, element, route) rows with map-side
+    partial aggregation; the per-message count then groups those few rows by
+    the message key.
     """
     rows = collapse_copies(labelled_records(records, lookup, keep), keep)
     return rows.groupBy(*keep, "strict_route").agg(

@@ -105,10 +105,15 @@ def collapse_copies(rows: DataFrame, key: tuple[str, ...] = MESSAGE_KEY) -> Data
     Every column of ``rows`` must be a function of the landed record (parsed
     fields, routes, lookup flags), so the copies of one message give identical
     rows. Routing before this step runs where the records were scanned; only
-    the projected columns are shuffled, hash-partitioned on ``key``, which
-    later per-message aggregations reuse.
+    the projected columns are shuffled. The ``distinct`` first collapses
+    copies inside each map task (partial aggregation), so even a message with
+    a huge number of copies sends at most one row per map task to its reducer.
+    ``key`` names the columns that identify one message.
     """
-    return rows.repartition(*key).distinct()
+    missing = [k for k in key if k not in rows.columns]
+    if missing:
+        raise ValueError(f"rows lack the message key columns {missing}")
+    return rows.distinct()
 
 
 def balanced(records: DataFrame) -> DataFrame:
