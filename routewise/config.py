@@ -111,12 +111,15 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on executors, as ``--py-files`` would.
 
-    Python tasks (the CSV decoder, REST posts) import ``routewise``; when the
-    executors were not started with it on their path, a zip of the installed
-    package is added to the session once.
+    Python tasks (the CSV decoder, REST posts) import ``routewise``. In a
+    local-mode session a zip of the installed package is added once; on a
+    cluster the package is deployed with the application (``--py-files``),
+    so nothing is staged on the driver.
     """
     import shutil
 
+    if not spark.sparkContext.master.startswith("local"):
+        return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     key = f"{id(spark.sparkContext)}:{pkg_dir}"
     if key in _SHIPPED:

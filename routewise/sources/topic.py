@@ -11,9 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from routewise.functions.text import decode_utf8
 from routewise.schemas import MESSAGE_KEY, TOPIC_SCHEMA
 
 
@@ -124,13 +122,3 @@ def balanced(records: DataFrame) -> DataFrame:
     if records.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
         return records.repartition(target)
     return records
-
-
-def message_values(messages: DataFrame) -> DataFrame:
-    """Partition, offset, timestamp and raw value of each message."""
-    return messages.select("partition", "offset", "timestamp", "value")
-
-
-def message_strings(messages: DataFrame) -> DataFrame:
-    """Partition, offset and the payload decoded as UTF-8 text."""
-    return messages.select("partition", "offset", decode_utf8(F.col("value")).alias("text"))

@@ -8,7 +8,6 @@ from __future__ import annotations
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from routewise.operators import routing as rt
 from routewise.operators.lookup import CityLookup
