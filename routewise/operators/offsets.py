@@ -59,13 +59,14 @@ def partition_bounds(records: DataFrame) -> DataFrame:
 def restart_points(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per (query_name, partition of the topic): the offset a restart begins at.
 
-    Each partition row is given the set of sink queries (a one-row, bounded
-    list), then the latest commits are joined on (query_name, partition).
+    The set of sink query names is small and bounded (one per sink), so it is
+    attached to every partition row as a scalar subquery and exploded; the
+    latest commits are then joined on (query_name, partition).
     """
     bounds = partition_bounds(records)
-    query_names = commits.agg(F.array_sort(F.collect_set("query_name")).alias("queries"))
-    grid = bounds.crossJoin(query_names).select(
-        F.explode("queries").alias("query_name"), "partition", "earliest_offset", "end_offset"
+    query_names = commits.select(F.array_sort(F.collect_set("query_name"))).scalar()
+    grid = bounds.select(
+        F.explode(query_names).alias("query_name"), "partition", "earliest_offset", "end_offset"
     )
     latest = latest_commits(commits)
     start = F.greatest(F.coalesce(F.col("next_offset"), F.col("earliest_offset")), F.col("earliest_offset"))
