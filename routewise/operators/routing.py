@@ -252,14 +252,27 @@ def approx_top_unmatched_locations(
     keys at 1% or more always pass the ``min_share`` cut and keys under 0.5%
     never do.
     """
-    k = max(1, int(1.0 / min_share) + 1)
     keys = collapse_copies(unmatched_keys(records, lookup))
-    summary = keys.agg(
+    return heavy_keys_from_sketch(heavy_key_sketch(keys, max_items_tracked), min_share)
+
+
+def heavy_key_sketch(keys: DataFrame, max_items_tracked: int = 65536) -> DataFrame:
+    """One row: ``n`` keys seen and a mergeable frequent-items sketch of ``location_key``.
+
+    The sketch's size is bounded by ``max_items_tracked`` whatever the input,
+    so it also serves as the state of a streaming aggregation.
+    """
+    return keys.agg(
         F.count(F.lit(1)).alias("n"),
-        F.expr(f"approx_top_k(location_key, {k}, {max_items_tracked})").alias("top"),
+        F.expr(f"approx_top_k_accumulate(location_key, {max_items_tracked})").alias("sketch"),
     )
+
+
+def heavy_keys_from_sketch(summary: DataFrame, min_share: float = 0.0075) -> DataFrame:
+    """Keys whose estimated count reaches ``min_share`` of ``n``, with that estimate."""
+    k = max(1, int(1.0 / min_share) + 1)
     return (
-        summary.select("n", F.explode("top").alias("t"))
+        summary.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {k})")).alias("t"))
         .select(F.col("t.item").alias("location_key"), F.col("t.count").cast("double").alias("approx_records"), "n")
         .where(F.col("approx_records") >= F.col("n") * F.lit(min_share))
         .select("location_key", "approx_records")

@@ -30,10 +30,11 @@ def utc_hour(ts):
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(micros_per_hour)) * F.lit(micros_per_hour))
 
 
-def _snapshot_writer(folder: str):
+def _snapshot_writer(folder: str, finish=None):
     def write(batch: DataFrame, batch_id: int) -> None:
+        result = finish(batch) if finish is not None else batch
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+            result.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
@@ -60,6 +61,29 @@ def start_routes_by_hour(
     return with_trigger(w, trigger).start()
 
 
+def start_unmatched_heavy_hitters(
+    spark: SparkSession,
+    source: TopicSource,
+    lookup: CityLookup,
+    folder: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    min_share: float = 0.0075,
+    max_items_tracked: int = 65536,
+) -> StreamingQuery:
+    """Heavy unknown locations over the stream, in bounded memory.
+
+    The streaming state is one frequent-items sketch plus a count; after
+    every batch the current heavy keys are written as a snapshot.
+    """
+    messages = distinct_messages(read_topic_stream(spark, source), deduplicate=not source.is_kafka)
+    summary = rt.heavy_key_sketch(rt.unmatched_keys(messages, lookup.snapshot()), max_items_tracked)
+    w = summary.writeStream.outputMode("complete").foreachBatch(
+        _snapshot_writer(folder, lambda b: rt.heavy_keys_from_sketch(b, min_share))
+    ).option("checkpointLocation", checkpoint)
+    return with_trigger(w, trigger).start()
+
+
 def read_latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The most recent complete result written by :func:`start_routes_by_hour`."""
     snaps = spark.read.parquet(folder)

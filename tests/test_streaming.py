@@ -190,3 +190,16 @@ def test_jdbc_append_never_overwrites(spark, small):
     target.append(df, "t")
     target.append(df, "t")
     assert target.read(spark, "t").count() == 2
+
+
+def test_heavy_hitters_over_the_stream(spark, small):
+    from routewise.streaming.aggregates import read_latest_snapshot, start_unmatched_heavy_hitters
+
+    t = Tables(spark, small)
+    run = new_run_dir(spark, "heavy-test")
+    src = TopicSource(path=small, file_filter="topic_records.parquet")
+    q = start_unmatched_heavy_hitters(spark, src, t.lookup(), f"{run}/snap", f"{run}/cp", AVAILABLE_NOW)
+    await_all([q])
+    got = {r.location_key: r.approx_records for r in read_latest_snapshot(spark, f"{run}/snap").collect()}
+    want = {r.location_key: r.approx_records for r in batch.approx_top_unmatched_locations(spark, small).collect()}
+    assert got == want and got
