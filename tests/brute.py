@@ -48,9 +48,24 @@ def _loads(text: str):
     except (ValueError, RecursionError):
         if "'" not in text:
             raise
-    # single-quoted names and strings, as the parser accepts them
-    converted = _SQ.sub(lambda m: json.dumps(m.group(1).replace("\\'", "'")), text)
-    return _load(converted)
+    # single-quoted names and strings, as the parser accepts them; escape
+    # sequences are kept as written, so invalid ones still fail
+    return _load(_SQ.sub(lambda m: _double_quoted(m.group(1)), text))
+
+
+def _double_quoted(inner: str) -> str:
+    out, i = ['"'], 0
+    while i < len(inner):
+        ch = inner[i]
+        if ch == "\\" and i + 1 < len(inner):
+            nxt = inner[i + 1]
+            out.append("'" if nxt == "'" else ch + nxt)
+            i += 2
+            continue
+        out.append('\\"' if ch == '"' else ch)
+        i += 1
+    out.append('"')
+    return "".join(out)
 
 
 def _field(v):

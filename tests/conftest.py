@@ -44,9 +44,13 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session", params=["sf0.001", "odd"])
+SCALES = os.environ.get("ROUTEWISE_TEST_SCALES", "sf0.001,odd").split(",")
+
+
+@pytest.fixture(scope="session", params=SCALES)
 def tables(request) -> str:
-    """A small table folder: the smallest scale and the copy with odd rows."""
+    """A table folder: by default the smallest scale and the copy with odd rows
+    (``ROUTEWISE_TEST_SCALES`` picks others, comma-separated)."""
     folder = os.path.join(data_dir(), request.param)
     if not os.path.isdir(folder):
         pytest.skip(f"{folder} is missing")

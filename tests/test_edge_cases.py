@@ -66,6 +66,7 @@ CASES = [
     (b'[1, {"id":"3","location":"Paris"}]', "alert", ["alert", "valid"]),
     (b"{'id': '5', 'location': 'Chicago'}", "valid", ["valid"]),
     (b"{'id': None, 'location': 'Chicago'}", "alert", ["alert"]),
+    (b"{'id': '1', 'location': '\\xa0Chicago'}", "alert", ["alert"]),
     (b'{"id":"1","location":"Chi\xffcago"}', "unrouted", ["alert"]),
     (b'{"id":"1","location":{"city":"Chicago"}}', "unrouted", ["alert"]),
     (b'{"id":"1","location":"Chicago","first_name":NaN}', "alert", ["alert"]),
