@@ -27,7 +27,7 @@ def small():
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
         pytest.skip("TEST_DATA_DIR is not set")
-    return os.path.join(root, "sf0.001")
+    return os.path.join(root, os.environ.get("ROUTEWISE_STREAM_SCALE", "sf0.001"))
 
 
 def _clean_json(row) -> str:
