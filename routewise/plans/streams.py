@@ -184,7 +184,8 @@ def _recording_target(spark: SparkSession, run: str, **kwargs) -> RestTarget:
     transport = RecordingTransport(local_path(f"{run}/requests"), tuple(kwargs.pop("fail_tables", ())))
     base = spark.conf.get(BASE_URL_CONF, None) or "https://rest.example.invalid"
     key = spark.conf.get(API_KEY_CONF, None) or "recording-only"
-    return RestTarget(base_url=base, api_key=key, transport=transport, **kwargs)
+    # the recorder refuses a table always or never, so retrying cannot help
+    return RestTarget(base_url=base, api_key=key, transport=transport, retries=0, **kwargs)
 
 
 def _run_total(

@@ -7,10 +7,11 @@ Each non-empty partition of a route posts its records in chunks of at most
 with null fields left out. An empty partition sends nothing, so an empty
 route or batch makes no request.
 
-Delivery is at least once: by default a failed request fails the task and so
-the micro-batch, which is retried from the checkpoint on restart; with
-``on_error="continue"`` a failed request is logged and its rows are dropped,
-while the other route is still sent.
+Delivery is at least once: a failed request is retried ``retries`` times with
+exponential backoff; after that, by default, it fails the task and so the
+micro-batch, which is retried from the checkpoint on restart; with
+``on_error="continue"`` it is logged and its rows are dropped, while the other
+route is still sent.
 """
 
 from __future__ import annotations
@@ -89,12 +90,16 @@ class RestTarget:
     chunk_size: int = 500
     timeout: float = 30.0
     on_error: str = "fail"
+    retries: int = 2
+    backoff_seconds: float = 0.5
 
     def __post_init__(self):
         if self.on_error not in ("fail", "continue"):
             raise ValueError(f"on_error must be 'fail' or 'continue', not {self.on_error!r}")
         if self.chunk_size < 1:
             raise ValueError("chunk_size must be positive")
+        if self.retries < 0:
+            raise ValueError("retries must not be negative")
 
     @classmethod
     def from_conf(cls, spark: SparkSession, **kwargs) -> RestTarget:
@@ -122,13 +127,20 @@ def _partition_poster(target: RestTarget, table: str, context: dict):
     url, headers = target.url(table), target.headers()
 
     def post_chunk(chunk: list[str]) -> None:
+        import time
+
         body = ("[" + ",".join(chunk) + "]").encode("utf-8")
-        try:
-            target.transport.post(url, headers, body, target.timeout, context)
-        except Exception as e:
-            log.error("request of %d records to %s failed: %s", len(chunk), table, e)
-            if target.on_error == "fail":
-                raise
+        for attempt in range(target.retries + 1):
+            try:
+                target.transport.post(url, headers, body, target.timeout, context)
+                return
+            except Exception as e:
+                if attempt < target.retries:
+                    time.sleep(target.backoff_seconds * (2**attempt))
+                    continue
+                log.error("request of %d records to %s failed: %s", len(chunk), table, e)
+                if target.on_error == "fail":
+                    raise
 
     def run(rows) -> None:
         chunk: list[str] = []

@@ -203,3 +203,40 @@ def test_heavy_hitters_over_the_stream(spark, small):
     got = {r.location_key: r.approx_records for r in read_latest_snapshot(spark, f"{run}/snap").collect()}
     want = {r.location_key: r.approx_records for r in batch.approx_top_unmatched_locations(spark, small).collect()}
     assert got == want and got
+
+
+def test_rest_retries_transient_failures(spark, tmp_path):
+    from routewise.sinks.rest import RestError, post_json_records
+
+    class FlakyOnce:
+        # made-up endpoint behaviour for the test: the first attempt per chunk fails
+        def __init__(self, folder):
+            self.folder = folder
+
+        def post(self, url, headers, body, timeout, context):
+            import hashlib
+
+            digest = hashlib.sha1(body).hexdigest()
+            marker = os.path.join(self.folder, digest)
+            if not os.path.exists(marker):
+                open(marker, "w").close()
+                raise RestError("HTTP 503")
+            with open(os.path.join(self.folder, "ok-" + digest), "w") as f:
+                f.write(body.decode())
+
+    folder = str(tmp_path)
+    target = RestTarget("https://db.example.invalid", "made-up-key", transport=FlakyOnce(folder), chunk_size=3, backoff_seconds=0.01)
+    records = spark.createDataFrame([(json.dumps({"id": str(i)}),) for i in range(10)], "json string").coalesce(1)
+    post_json_records(records, target, "customers_usa")
+    sent = [json.loads(open(os.path.join(folder, f)).read()) for f in os.listdir(folder) if f.startswith("ok-")]
+    assert sorted(int(r["id"]) for body in sent for r in body) == list(range(10))
+
+
+def test_dictionary_from_text_file(spark, tmp_path):
+    from routewise.sources.dictionary import load_dictionary
+
+    # made-up dictionary file for the test
+    path = tmp_path / "cities.csv"
+    path.write_text("City|State short\n Springfield |IL\n\nsalem|OR\n|XX\n")
+    keys = sorted(r.city for r in load_dictionary(spark, str(path), fmt="text").collect())
+    assert keys == ["CITY", "SALEM", "SPRINGFIELD", "WASHINGTON"]
