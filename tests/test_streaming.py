@@ -240,3 +240,17 @@ def test_dictionary_from_text_file(spark, tmp_path):
     path.write_text("City|State short\n Springfield |IL\n\nsalem|OR\n|XX\n")
     keys = sorted(r.city for r in load_dictionary(spark, str(path), fmt="text").collect())
     assert keys == ["CITY", "SALEM", "SPRINGFIELD", "WASHINGTON"]
+
+
+def test_any_stopped_sink_stops_the_others(spark, small):
+    from routewise.streaming.runner import await_any_then_stop
+
+    t = Tables(spark, small)
+    run = new_run_dir(spark, "fanout-stop")
+    outputs = sj.StrictOutputs(run)
+    src = TopicSource(path=small, file_filter="topic_records.parquet")
+    lookup = t.lookup().snapshot()
+    finite = sj.start_sink(spark, sj.strict_stream(spark, src, lookup), "valid_files", outputs, AVAILABLE_NOW)
+    endless = sj.start_sink(spark, sj.strict_stream(spark, src, lookup), "dead_letter", outputs, {"processingTime": "1 second"})
+    await_any_then_stop([finite, endless], poll_seconds=0.2)
+    assert not finite.isActive and not endless.isActive
