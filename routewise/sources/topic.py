@@ -84,17 +84,17 @@ def distinct_messages(records: DataFrame, deduplicate: bool = True) -> DataFrame
     """One row per message: landed copies of a ``(topic, partition, offset)`` count once.
 
     Copies are identical rows, so a batch deduplication is a hash ``distinct``
-    after one shuffle on the message key; the result stays hash-partitioned
-    on that key, which later per-message aggregations reuse without another
-    shuffle. On a stream it is a stateful deduplication on the key; a Kafka
-    source never repeats an offset within a query, so pass
-    ``deduplicate=False`` there to keep the stream stateless.
+    with map-side partial aggregation (copies collapse before the shuffle).
+    Reports prefer :func:`collapse_copies` on their compact output rows, which
+    avoids shuffling payloads at all. On a stream it is a stateful
+    deduplication on the key; a Kafka source never repeats an offset within a
+    query, so pass ``deduplicate=False`` there to keep the stream stateless.
     """
     if not deduplicate:
         return records
     if records.isStreaming:
         return records.dropDuplicates(list(MESSAGE_KEY))
-    return records.repartition(*MESSAGE_KEY).distinct()
+    return records.distinct()
 
 
 def collapse_copies(rows: DataFrame, key: tuple[str, ...] = MESSAGE_KEY) -> DataFrame:
