@@ -82,9 +82,31 @@ def total_routed(messages: DataFrame, lookup: CityLookup, keep: tuple[str, ...]
     return lookup.tag(parse_records(messages, keep)).withColumn("route", total_route())
 
 
+def strict_valid_candidates() -> Column:
+    """Envelope rows that can still be strict-valid: parsed, id present, location not empty.
+
+    Filtering on it before the lookup joins spares them every record that is
+    an alert or lacks an id.
+    """
+    return ~strict_alert_condition() & F.col("id").isNotNull()
+
+
+def strict_valid_routed(
+    records: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = _MESSAGE_COLUMNS
+) -> DataFrame:
+    """Strict-valid envelope rows only, with ``route``; candidates are filtered before the lookup."""
+    candidates = parse_envelope(records, keep).where(strict_valid_candidates())
+    return lookup.tag(candidates).where(F.col("matched")).withColumn("route", F.lit(VALID))
+
+
+def strict_alert_rows(records: DataFrame, keep: tuple[str, ...] = _MESSAGE_COLUMNS) -> DataFrame:
+    """Strict alerts only, with ``route``; the alert rule needs no lookup."""
+    return parse_envelope(records, keep).where(strict_alert_condition()).withColumn("route", F.lit(ALERT))
+
+
 def strict_valid_records(messages: DataFrame, lookup: CityLookup, keys: tuple[str, ...]) -> DataFrame:
     """Strict-valid messages in the clean shape, keyed by the message columns ``keys``."""
-    return clean_columns(strict_routed(messages, lookup, keep=keys).where(F.col("route") == VALID), keys)
+    return clean_columns(strict_valid_routed(messages, lookup, keep=keys), keys)
 
 
 def clean_columns(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

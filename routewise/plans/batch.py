@@ -179,9 +179,14 @@ def _total(spark: SparkSession, folder: str) -> DataFrame:
     return rt.total_routed(t.records(), t.lookup()).withColumn("country", F.col("location"))
 
 
+def _strict_valid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return rt.strict_valid_routed(t.records(), t.lookup()).withColumn("country", F.col("location"))
+
+
 def strict_valid(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the strict policy accepts, in the clean shape."""
-    return _one_per_message(_strict(spark, folder).where(F.col("route") == rt.VALID), ["partition", "offset", *CLEAN])
+    return _one_per_message(_strict_valid_rows(spark, folder), ["partition", "offset", *CLEAN])
 
 
 def strict_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,7 +217,7 @@ def encode_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Strict-valid messages as the clean JSON text written to the valid outputs."""
     from routewise.functions.jsoncodec import clean_struct, to_json_omit_nulls
 
-    valid = _strict(spark, folder).where(F.col("route") == rt.VALID)
+    valid = _strict_valid_rows(spark, folder)
     return _one_per_message(valid.withColumn("json", to_json_omit_nulls(clean_struct())), ["partition", "offset", "json"])
 
 
