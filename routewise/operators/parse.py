@@ -27,7 +27,12 @@ def _present(df: DataFrame, cols: Sequence[str]) -> list[str]:
 def parse_envelope(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
     """One row per message: ``keep`` columns, ``value``, ``p``, the six fields, ``country``."""
     keep = _present(messages, keep)
-    parsed = messages.select(*keep, "value", parse_customer(decode_utf8(F.col("value"))).alias("_parsed"))
+    # The parse is the output of a generator (one row per message): filters on
+    # parsed fields then stay above it instead of being rewritten into the
+    # scan-side projection, where the JSON would be parsed once per reference.
+    parsed = messages.select(
+        *keep, "value", F.explode(F.array(parse_customer(decode_utf8(F.col("value"))))).alias("_parsed")
+    )
     p = parsed_or_null(F.col("_parsed"))
     return parsed.select(*keep, "value", p.alias("p")).select(
         *keep,

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from routewise.operators import routing as rt
 from routewise.operators.lookup import CityLookup
@@ -209,3 +210,13 @@ def test_csv_scan_on_spark(spark):
     assert names == {"file:///x/a.csv": (["id", "first_name", "last_name", "age", "email", "location"], True), "s3a://b/h.csv": (["ID", " id"], False)}
     msgs = {r.line_no: json.loads(r.value) for r in encode_messages(files).collect()}
     assert msgs[7] == {"id": "6", "first_name": "Flo", "last_name": None, "age": None, "email": None, "location": None}
+
+
+def test_json_parsed_once_per_message(messages, lookup):
+    for df in (
+        rt.strict_valid_routed(messages, lookup),
+        rt.strict_alert_rows(messages),
+        rt.strict_routed(messages, lookup).where(F.col("route") == "unrouted"),
+    ):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("from_json(") == 1
