@@ -24,19 +24,27 @@ def _present(df: DataFrame, cols: Sequence[str]) -> list[str]:
     return [c for c in cols if c in df.columns]
 
 
-def parse_envelope(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
-    """One row per message: ``keep`` columns, ``value``, ``p``, the six fields, ``country``."""
+def parse_envelope(
+    messages: DataFrame,
+    keep: Sequence[str] = ("topic", "partition", "offset", "timestamp"),
+    keep_text: bool = False,
+) -> DataFrame:
+    """One row per message: ``keep`` columns, ``value``, ``p``, the six fields, ``country``.
+
+    ``keep_text`` also keeps the decoded payload as ``_text`` for later steps.
+    """
     keep = _present(messages, keep)
+    text = messages.select(*keep, "value", decode_utf8(F.col("value")).alias("_text"))
     # The parse is the output of a generator (one row per message): filters on
     # parsed fields then stay above it instead of being rewritten into the
     # scan-side projection, where the JSON would be parsed once per reference.
-    parsed = messages.select(
-        *keep, "value", F.explode(F.array(parse_customer(decode_utf8(F.col("value"))))).alias("_parsed")
-    )
+    parsed = text.select(*keep, "value", "_text", F.explode(F.array(parse_customer(F.col("_text")))).alias("_parsed"))
     p = parsed_or_null(F.col("_parsed"))
-    return parsed.select(*keep, "value", p.alias("p")).select(
+    extra = ["_text"] if keep_text else []
+    return parsed.select(*keep, "value", *extra, p.alias("p")).select(
         *keep,
         "value",
+        *extra,
         "p",
         *[F.col("p").getField(f).alias(f) for f in CUSTOMER_FIELDS],
         F.col("p").getField("location").alias("country"),

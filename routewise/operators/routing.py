@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from routewise.functions.jsoncodec import parse_customer, parsed_or_null, split_json_array
-from routewise.functions.text import decode_utf8, is_blank_json, strip_unicode
+from routewise.functions.text import is_blank_json, strip_unicode
 from routewise.operators.lookup import CityLookup, matched_flag
 from routewise.operators.parse import parse_envelope, parse_records
 from routewise.sources.topic import collapse_copies
@@ -131,9 +131,9 @@ def labelled_records(records: DataFrame, lookup: CityLookup, keep: tuple[str, ..
     lookup; only array items are parsed and looked up again.
     """
     keep = list(keep)
-    env = lookup.with_keys(parse_envelope(records, keep), "location", prefix="_e_")
+    env = lookup.with_keys(parse_envelope(records, keep, keep_text=True), "location", prefix="_e_")
     env = env.withColumn("matched", matched_flag(F.col("location"), F.col("_e_exact"), F.col("_e_prefix")))
-    env = env.withColumn("strict_route", strict_route()).withColumn("_text", decode_utf8(F.col("value")))
+    env = env.withColumn("strict_route", strict_route())
     text = F.col("_text")
     env = env.withColumn("_items", split_json_array(text))
     items = F.col("_items")

@@ -50,9 +50,11 @@ def scan_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         F.when(F.lit(i + 1) < F.col("_end_at"), F.coalesce(raw[i], F.lit(""))).alias(name)
         for i, name in enumerate(DICTIONARY_FIELDS)
     ]
+    # The parse is a generator's output so that filters on the fields (such as
+    # the empty-key filter) stay above it rather than repeating the parse.
     return (
         lines.where(F.length(F.col(line_col)) > 0)
-        .select(*keep, parsed.alias("_raw"))
+        .select(*keep, F.explode(F.array(parsed)).alias("_raw"))
         .select(*keep, "_raw", end_at.alias("_end_at"))
         .select(*keep, *fields)
     )
