@@ -34,11 +34,18 @@ def parse_envelope(
     ``keep_text`` also keeps the decoded payload as ``_text`` for later steps.
     """
     keep = _present(messages, keep)
-    text = messages.select(*keep, "value", decode_utf8(F.col("value")).alias("_text"))
     # The parse is the output of a generator (one row per message): filters on
     # parsed fields then stay above it instead of being rewritten into the
     # scan-side projection, where the JSON would be parsed once per reference.
-    parsed = text.select(*keep, "value", "_text", F.explode(F.array(parse_customer(F.col("_text")))).alias("_parsed"))
+    if keep_text:
+        text = messages.select(*keep, "value", decode_utf8(F.col("value")).alias("_text"))
+        parsed = text.select(
+            *keep, "value", "_text", F.explode(F.array(parse_customer(F.col("_text")))).alias("_parsed")
+        )
+    else:
+        parsed = messages.select(
+            *keep, "value", F.explode(F.array(parse_customer(decode_utf8(F.col("value"))))).alias("_parsed")
+        )
     p = parsed_or_null(F.col("_parsed"))
     extra = ["_text"] if keep_text else []
     return parsed.select(*keep, "value", *extra, p.alias("p")).select(
