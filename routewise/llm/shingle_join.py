@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType
 
 from routewise.llm.common import LONG, arrow_map, documents, packed, ragged, staged, unpacked, whole_partition
 from routewise.llm.components import connected_components, local_components
@@ -33,6 +33,7 @@ GROUPS, FULL = 64, 65_535
 BANDS, BAND_ROWS = 46, 3
 BLOCK_ROWS = 20_000
 LEAF, FAN_OUT = 16, 8
+FILTER_BITS = 1 << 26
 
 _WORD_BYTES = word_mask(SPACES)
 _SEEDS = mixed(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).astype(np.uint32)
@@ -242,6 +243,28 @@ def _family_links(similarity: int):
     return find
 
 
+def only_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of ``docs`` (``node, text``) whose node may be in ``members``, to spare a shuffle of all texts.
+
+    Members are marked in a bitmap of ``FILTER_BITS``, so what is broadcast has a fixed bound.
+    Others that share a bit with a member stay as well; a join has to follow.
+    """
+    place = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS))
+    marks = members.select(F.floor(place / 32).alias("word"), F.pmod(place, F.lit(32)).cast("int").alias("bit"))
+    marks = marks.groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")).toArrow()
+    bitmap = np.zeros(FILTER_BITS // 32, dtype=np.uint32)
+    bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def keep(batches):
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            marked = shared.value[at >> 5] >> (at & 31).astype(np.uint32) & 1
+            yield batch.select(["node", "text"]).filter(pa.array(marked.astype(bool)))
+
+    return arrow_map(docs.select("node", "text", place.alias("place")), keep, ("node", LONG), ("text", StringType()))
+
+
 def _true_links(k: int, similarity: int):
     """Links between the texts of one family, checked on the sets; a tree of links for each component."""
 
@@ -323,7 +346,7 @@ def near_duplicate_groups(docs: DataFrame, k: int = SHINGLE_WORDS, similarity: i
     families = staged(connected_components(possible), "shingle-families")
 
     members = in_blocks(families, "component", BLOCK_ROWS).select("group", "node")
-    texts = members.join(docs, "node").select("group", "node", "text")
+    texts = members.join(only_members(docs, families), "node").select("group", "node", "text")
     links = arrow_map(texts.repartition("group"), _true_links(k, similarity), ("a", LONG), ("b", LONG))
     linked = connected_components(links).select(F.col("node").alias("first"), "component")
 
