@@ -39,7 +39,7 @@ def reply_links(messages: DataFrame) -> DataFrame:
     """
     lines = message_lines(messages)
     said = lines.where("level = 0").groupBy("conv_id", "passage").agg(F.min("turn").alias("source"))
-    quoted = lines.where("level > 0")
+    quoted = lines.where("level > 0").distinct()
     matched = quoted.join(said, ["conv_id", "passage"], "left").withColumn("source", F.when(F.col("source") < F.col("turn"), F.col("source")))
     shares = matched.groupBy("conv_id", "turn", "source").agg(F.min("level").alias("level"), F.sum("size").alias("size"), F.count("*").alias("passages"))
     best = F.max(F.when(F.col("source").isNotNull(), F.struct(-F.col("level"), "size", "source")))
@@ -70,7 +70,7 @@ def reply_ordered(messages: DataFrame) -> DataFrame:
     Rows are sorted by ``conv_id``, ``thread`` (the turn that started it) and ``turn``; a
     message never replies to a later one, so replies follow what they answer. ``text`` has
     no quoted lines, and ``chat`` is the message with its role as a chat template has it.
-    ``n_quoted`` counts quoted passages, ``n_linked`` those found in earlier messages.
+    ``n_quoted`` counts distinct quoted passages, ``n_linked`` those found in earlier messages.
     Rows without a turn are threads of their own, a null text is empty, and repeated rows stay.
     Other columns are ignored.
     """

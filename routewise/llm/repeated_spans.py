@@ -49,8 +49,10 @@ def window_paths(words: Words, window: int, kmer: int) -> tuple[np.ndarray, ...]
         return none, none, none.astype(np.uint64), none, none.astype(np.uint64)
     every = np.arange(len(words) - kmer + 1)
     minimizer = _least_of(words.run_hashes(every, every + kmer), window - kmer + 1)[at]
-    new = np.ones(len(at), dtype=bool)
-    new[1:] = (minimizer[1:] != minimizer[:-1]) | (at[1:] != at[:-1] + 1)
+    opening = np.zeros(len(words) + 1, dtype=bool)
+    opening[words.bounds] = True
+    new = opening[at]
+    new[1:] |= minimizer[1:] != minimizer[:-1]
     first = np.flatnonzero(new)
     lengths = np.diff(np.append(first, len(at)))
     return first, lengths, minimizer[first], at, words.run_hashes(at, at + window)
