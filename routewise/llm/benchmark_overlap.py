@@ -8,8 +8,6 @@ numbers and to character offsets of the original text.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import ahocorasick
 import numpy as np
 import pyarrow as pa
@@ -54,11 +52,6 @@ def build_automaton(items: tuple[tuple[str, str], ...], window: int) -> ahocoras
     return automaton
 
 
-@lru_cache(maxsize=1)
-def _cached_automaton(items: tuple[tuple[str, str], ...], window: int) -> ahocorasick.Automaton | None:
-    return build_automaton(items, window)
-
-
 def merged(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """Disjoint ranges that cover the same numbers."""
     out: list[tuple[int, int]] = []
@@ -80,7 +73,7 @@ def original_spans(text: str, ranges: list[tuple[int, int]]) -> list[dict[str, i
 
 def _search(items: tuple[tuple[str, str], ...], window: int):
     def search(batches):
-        automaton = _cached_automaton(items, window)
+        automaton = build_automaton(items, window)
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
                 part = batch.slice(at, len(texts))

@@ -119,6 +119,7 @@ def judge(docs: DataFrame, model: str, width: float = BAND_WIDTH) -> DataFrame:
     measured = staged(measure(docs, model).withColumn("base_failed", failed), "quality-measures")
     quartiles = [F.percentile_approx(c, [0.25, 0.5, 0.75]).alias(f"{c}_band") for c in FERTILITY]
     bands = measured.where(~F.col("base_failed")).groupBy(F.coalesce("lang", F.lit("")).alias("band_lang")).agg(*quartiles)
+    bands = staged(bands, "quality-bands")  # read back, its size is known and lets Spark broadcast it
     inside = F.lit(True)
     for name in FERTILITY:
         low, middle, high = (F.col(f"{name}_band")[i] for i in range(3))

@@ -117,13 +117,15 @@ def train(samples: DataFrame) -> RandomnessModel:
     def count(batches):
         for batch in batches:
             labels = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            texts = np.array(batch.column(0).to_pylist(), dtype=object)
-            for label in (True, False):
-                counts = _transitions([t.encode() for t in texts[labels == label]])
-                pairs = np.flatnonzero(counts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([label] * len(pairs), pa.bool_()), pa.array(pairs), pa.array(counts[pairs])], ["secret", "pair", "n"]
-                )
+            counts = np.zeros((2, SYMBOLS * SYMBOLS), dtype=np.int64)
+            for at, texts in text_slices(batch.column(0)):
+                for label in (0, 1):
+                    own = [t.encode() for t, x in zip(texts, labels[at:]) if x == label]
+                    counts[label] += _transitions(own)
+            label, pairs = np.nonzero(counts)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(label.astype(bool)), pa.array(pairs), pa.array(counts[label, pairs])], ["secret", "pair", "n"]
+            )
 
     samples = samples.select("text", "secret").where("text is not null and secret is not null")
     pairs = arrow_map(samples, count, ("secret", BooleanType()), ("pair", LONG), ("n", LONG))
