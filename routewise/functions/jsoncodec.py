@@ -19,6 +19,9 @@ from routewise.schemas import CLEAN_FIELDS, CUSTOMER_FIELDS
 
 _CORRUPT = "_corrupt_record"
 
+# How the parser spells a decimal number that may have lost digits.
+_ROUNDED = r"^-?\d+\.\d{10,}$|^-?\d+\.\d+E-?\d+$|^-?\d{10,}\.\d+$"
+
 # Parser options: standard JSON plus single quotes; NaN/Infinity are rejected.
 _PARSE_OPTIONS = {
     "mode": "PERMISSIVE",
@@ -46,19 +49,39 @@ def parse_customer(text: Column, fields: Iterable[str] = CUSTOMER_FIELDS) -> Col
     return F.from_json(text, _parse_schema(fields), _PARSE_OPTIONS)
 
 
-def parsed_or_null(parsed: Column, fields: Iterable[str] = CUSTOMER_FIELDS) -> Column:
-    """The parsed record as a struct, or null when parsing failed."""
-    fields = list(fields)
+def parsed_or_null(parsed: Column, fields: Iterable[str] = CUSTOMER_FIELDS, text: Column | None = None) -> Column:
+    """The parsed record as a struct, or null when parsing failed.
+
+    The parser rounds a number with many digits. Given the ``text``, such a number is read
+    again with all its digits.
+    """
     ok = parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
-    return F.when(ok, F.struct(*[parsed.getField(f).alias(f) for f in fields]))
+
+    def value(field: str) -> Column:
+        read = parsed.getField(field)
+        if text is None:
+            return read
+        exact = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "string")
+        return F.when(read.rlike(_ROUNDED), F.coalesce(exact, read)).otherwise(read)
+
+    return F.when(ok, F.struct(*[value(f).alias(f) for f in fields]))
 
 
 def split_json_array(text: Column) -> Column:
-    """Items of a top-level JSON array as their JSON text; null when not an array."""
-    return F.when(
-        text.rlike(r"^[ \t\r\n]*\["),
-        F.from_json(text, T.ArrayType(T.StringType()), {"allowNonNumericNumbers": "false"}),
-    )
+    """Items of a top-level JSON array as their JSON text; null when not an array.
+
+    A string item comes as an empty JSON string: what it holds is no record, even if it
+    looks like one.
+    """
+    options = {"allowNonNumericNumbers": "false"}
+    items = F.from_json(text, T.ArrayType(T.StringType()), options)
+    kinds = F.transform(F.from_json(text, T.ArrayType(T.VariantType()), options), F.schema_of_variant)
+    records = F.when(
+        # Only items that hold braces within a string can pass for records.
+        text.rlike(r"""["'][ \t\r\n]*\{"""),
+        F.transform(items, lambda item, i: F.when(F.get(kinds, i) == "STRING", F.lit('""')).otherwise(item)),
+    ).otherwise(items)
+    return F.when(text.rlike(r"^[ \t\r\n]*\["), records)
 
 
 def clean_struct(fields: Iterable[str] = CLEAN_FIELDS) -> Column:

@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 # the other Unicode space characters (29 code points, taken from the rule).
 UNICODE_SPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
 
-# JSON's own insignificant white space.
-_JSON_BLANK = r"^[ \t\r\n]*$"
-
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -48,5 +44,5 @@ def decode_utf8(c: Column | str) -> Column:
 
 
 def is_blank_json(text: Column | str) -> Column:
-    """True for text that is empty or holds only JSON white space."""
-    return _col(text).rlike(_JSON_BLANK)
+    """True for text that is empty or holds only white space."""
+    return strip_unicode(text) == ""

@@ -46,7 +46,7 @@ def parse_envelope(
         parsed = messages.select(
             *keep, "value", F.explode(F.array(parse_customer(decode_utf8(F.col("value"))))).alias("_parsed")
         )
-    p = parsed_or_null(F.col("_parsed"))
+    p = parsed_or_null(F.col("_parsed"), text=F.col("_text") if keep_text else decode_utf8(F.col("value")))
     extra = ["_text"] if keep_text else []
     return parsed.select(*keep, "value", *extra, p.alias("p")).select(
         *keep,
@@ -79,8 +79,8 @@ def parse_records(
     )
     explode = F.posexplode_outer if outer else F.posexplode
     exploded = messages.select(*keep, explode(sources).alias("element", "_item"))
-    parsed = exploded.select(*keep, "element", parse_customer(F.col("_item")).alias("_parsed"))
-    rec = parsed_or_null(F.col("_parsed"))
+    parsed = exploded.select(*keep, "element", "_item", parse_customer(F.col("_item")).alias("_parsed"))
+    rec = parsed_or_null(F.col("_parsed"), text=F.col("_item"))
     return parsed.select(
         *keep,
         F.col("element").cast("int").alias("element"),

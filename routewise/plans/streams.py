@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.config import local_path, materialize, new_run_dir
+from routewise.config import materialize, new_run_dir
 from routewise.functions.text import decode_utf8
 from routewise.operators import offsets as off
 from routewise.operators.parse import parse_envelope
@@ -22,9 +22,10 @@ from routewise.sinks.jdbc import embedded_derby
 from routewise.sinks.rest import (
     API_KEY_CONF,
     BASE_URL_CONF,
-    RecordingTransport,
+    DryRunTransport,
     RestTarget,
-    read_recorded_requests,
+    read_request_log,
+    start_request_log,
 )
 from routewise.sources.topic import TopicSource
 from routewise.streaming import aggregates as agg
@@ -36,7 +37,8 @@ _CLEAN_SCHEMA = ", ".join(f"{c} string" for c in CLEAN_FIELDS)
 
 
 def _source(t: Tables, **kwargs) -> TopicSource:
-    return TopicSource(path=t.folder, file_filter=f"{TOPIC_RECORDS}.parquet", **kwargs)
+    # The pattern fits a table stored as one file and one stored as a folder of files.
+    return TopicSource(path=f"{t.path(TOPIC_RECORDS)}*", **kwargs)
 
 
 # -- strict job ---------------------------------------------------------------
@@ -180,12 +182,13 @@ def routes_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 # -- total job ----------------------------------------------------------------
 
 
-def _recording_target(spark: SparkSession, run: str, **kwargs) -> RestTarget:
-    transport = RecordingTransport(local_path(f"{run}/requests"), tuple(kwargs.pop("fail_tables", ())))
+def _dry_run_target(spark: SparkSession, run: str, **kwargs) -> RestTarget:
+    transport = DryRunTransport(tuple(kwargs.pop("fail_tables", ())))
     base = spark.conf.get(BASE_URL_CONF, None) or "https://rest.example.invalid"
-    key = spark.conf.get(API_KEY_CONF, None) or "recording-only"
-    # the recorder refuses a table always or never, so retrying cannot help
-    return RestTarget(base_url=base, api_key=key, transport=transport, retries=0, **kwargs)
+    key = spark.conf.get(API_KEY_CONF, None) or "dry-run"
+    log = start_request_log(spark, f"{run}/requests")
+    # the dry run refuses a table always or never, so retrying cannot help
+    return RestTarget(base_url=base, api_key=key, transport=transport, retries=0, request_log=log, **kwargs)
 
 
 def _run_total(
@@ -193,7 +196,7 @@ def _run_total(
 ) -> str:
     t = Tables(spark, folder)
     run = new_run_dir(spark, "total")
-    target = _recording_target(spark, run, **target_kwargs)
+    target = _dry_run_target(spark, run, **target_kwargs)
     q = start_total_job(
         spark, source or _source(t), t.lookup(), RestRouteWriter(target), f"{run}/checkpoints/total", trigger=trigger
     )
@@ -208,7 +211,7 @@ def _run_total(
 
 
 def _received_records(spark: SparkSession, requests: str) -> DataFrame:
-    reqs = read_recorded_requests(spark, requests)
+    reqs = read_request_log(spark, requests)
     return reqs.select(
         "table_name", "batch_id", F.explode(F.from_json("body", "array<string>")).alias("record")
     )
@@ -235,18 +238,14 @@ def rest_error_policy(spark: SparkSession, folder: str) -> DataFrame:
     return _received_rows(spark, requests)
 
 
-def rest_skip_empty(spark: SparkSession, folder: str, records_per_batch: int = 5000) -> DataFrame:
-    """Requests per micro-batch and table when the topic arrives in several batches.
+def rest_skip_empty(spark: SparkSession, folder: str, files_per_batch: int = 100) -> DataFrame:
+    """Records sent per micro-batch and table.
 
-    The topic is landed in files of at most ``records_per_batch`` records and
-    read one file per micro-batch; a batch or route with no record makes no
-    request, so every row has ``records`` of at least one.
+    A micro-batch reads up to ``files_per_batch`` files of the topic table. A batch or route
+    with no record makes no request, so every row has ``records`` of at least one.
     """
-    t = Tables(spark, folder)
-    landed = new_run_dir(spark, "landed")
-    t.topic_records().write.option("maxRecordsPerFile", records_per_batch).parquet(landed)
-    source = TopicSource(path=landed, max_files_per_trigger=1)
-    requests = _run_total(spark, folder, source=source, chunk_size=200)
+    source = _source(Tables(spark, folder), max_files_per_trigger=files_per_batch)
+    requests = _run_total(spark, folder, source=source)
     return (
         _received_records(spark, requests)
         .groupBy("batch_id", "table_name")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from routewise.config import read_table
 from routewise.operators.lookup import CityLookup
 from routewise.sources.dictionary import load_dictionary, scan_lines
-from routewise.sources.topic import balanced, distinct_messages
+from routewise.sources.topic import distinct_messages
 
 TOPIC_RECORDS = "topic_records"
 COMMITTED_OFFSETS = "committed_offsets"
@@ -34,7 +34,7 @@ class Tables:
 
     def records(self, columns: tuple[str, ...] = ("topic", "partition", "offset", "timestamp", "value")) -> DataFrame:
         """Landed topic records with ``columns``; copies of a message are still present."""
-        return balanced(self.topic_records().select(*columns))
+        return self.topic_records().select(*columns)
 
     def messages(self, columns: tuple[str, ...] = ("topic", "partition", "offset", "timestamp", "value")) -> DataFrame:
         """One row per distinct (topic, partition, offset), with ``columns``."""

@@ -16,13 +16,14 @@ route is still sent.
 
 from __future__ import annotations
 
-import json
 import logging
-import os
-import uuid
+from collections import deque
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from routewise.config import ship_package
 
@@ -31,6 +32,8 @@ log = logging.getLogger("routewise.rest")
 BASE_URL_CONF = "routewise.rest.baseUrl"
 API_KEY_CONF = "routewise.rest.apiKey"
 
+REQUEST_SCHEMA = "url string, table_name string, headers map<string,string>, body string, batch_id long"
+
 
 class RestError(RuntimeError):
     """A request the endpoint did not accept."""
@@ -55,34 +58,22 @@ class HttpTransport:
 
 
 @dataclass(frozen=True)
-class RecordingTransport:
-    """Writes every request to a folder instead of sending it.
-
-    Accepted requests go to ``folder``; requests to ``fail_tables`` are
-    refused, written to ``folder/_failed`` and raise :class:`RestError`. The
-    folder must be visible to every executor.
-    """
+class DryRunTransport:
+    """Sends nothing: accepts every request but those to ``fail_tables``."""
 
-    folder: str
     fail_tables: tuple[str, ...] = ()
 
     def post(self, url: str, headers: dict[str, str], body: bytes, timeout: float, context: dict) -> None:
-        table = url.rsplit("/", 1)[-1]
-        failed = table in self.fail_tables
-        target = os.path.join(self.folder, "_failed") if failed else self.folder
-        os.makedirs(target, exist_ok=True)
-        entry = {"url": url, "table_name": table, "headers": headers, "body": body.decode("utf-8"), **context}
-        tmp = os.path.join(target, f".{uuid.uuid4().hex}.tmp")
-        with open(tmp, "w", encoding="utf-8") as f:
-            f.write(json.dumps(entry) + "\n")
-        os.replace(tmp, os.path.join(target, f"{uuid.uuid4().hex}.json"))
-        if failed:
+        if url.rsplit("/", 1)[-1] in self.fail_tables:
             raise RestError(f"HTTP 503 from {url}")
 
 
 @dataclass(frozen=True)
 class RestTarget:
-    """Endpoint, credentials and delivery policy of a REST sink."""
+    """Endpoint, credentials and delivery policy of a REST sink.
+
+    ``request_log`` names a folder in which Spark keeps the accepted requests.
+    """
 
     base_url: str
     api_key: str
@@ -92,6 +83,7 @@ class RestTarget:
     on_error: str = "fail"
     retries: int = 2
     backoff_seconds: float = 0.5
+    request_log: str | None = None
 
     def __post_init__(self):
         if self.on_error not in ("fail", "continue"):
@@ -126,13 +118,15 @@ class RestTarget:
 def _partition_poster(target: RestTarget, table: str, context: dict):
     url, headers = target.url(table), target.headers()
 
-    def post_chunk(chunk: list[str]) -> None:
+    def post_chunk(chunk: list[str]) -> Iterator[str]:
+        """The request's body, if it was accepted."""
         import time
 
         body = ("[" + ",".join(chunk) + "]").encode("utf-8")
         for attempt in range(target.retries + 1):
             try:
                 target.transport.post(url, headers, body, target.timeout, context)
+                yield body.decode("utf-8")
                 return
             except Exception as e:
                 if attempt < target.retries:
@@ -142,26 +136,54 @@ def _partition_poster(target: RestTarget, table: str, context: dict):
                 if target.on_error == "fail":
                     raise
 
-    def run(rows) -> None:
+    def run(records: Iterable[str]) -> Iterator[str]:
         chunk: list[str] = []
-        for row in rows:
-            chunk.append(row[0])
+        for record in records:
+            chunk.append(record)
             if len(chunk) >= target.chunk_size:
-                post_chunk(chunk)
+                yield from post_chunk(chunk)
                 chunk = []
         if chunk:
-            post_chunk(chunk)
+            yield from post_chunk(chunk)
 
     return run
 
 
 def post_json_records(json_records: DataFrame, target: RestTarget, table: str, context: dict | None = None) -> None:
-    """Post a one-column DataFrame of JSON object texts to ``table`` from the executors."""
-    ship_package(json_records.sparkSession)
-    json_records.foreachPartition(_partition_poster(target, table, dict(context or {})))
-
+    """Post a one-column DataFrame of JSON object texts to ``table`` from the executors.
 
-def read_recorded_requests(spark: SparkSession, folder: str) -> DataFrame:
-    """Requests a :class:`RecordingTransport` accepted: one row per request."""
-    schema = "url string, table_name string, headers map<string,string>, body string, batch_id long"
-    return spark.read.schema(schema).json(folder)
+    With a request log, the posting tasks return the accepted requests and Spark writes
+    them; a repeated batch (``batch_id`` in ``context``) replaces its own part of the log.
+    """
+    ship_package(json_records.sparkSession)
+    context = dict(context or {})
+    post = _partition_poster(target, table, context)
+    if target.request_log is None:
+        json_records.foreachPartition(lambda rows: deque(post(row[0] for row in rows), maxlen=0))
+        return
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for body in post(record for batch in batches for record in batch.column(0).to_pylist()):
+            yield pa.RecordBatch.from_pydict({"body": [body]})
+
+    batch = context.get("batch_id")
+    headers = F.create_map(*[F.lit(x) for pair in target.headers().items() for x in pair])
+    requests = json_records.mapInArrow(send, "body string").select(
+        F.lit(target.url(table)).alias("url"),
+        F.lit(table).alias("table_name"),
+        headers.alias("headers"),
+        "body",
+        F.lit(batch).cast("long").alias("batch_id"),
+    )
+    requests.write.mode("overwrite").json(f"{target.request_log}/{table}-{batch}")
+
+
+def start_request_log(spark: SparkSession, folder: str) -> str:
+    """An empty request log in a new ``folder``, readable before the first request."""
+    spark.createDataFrame([], REQUEST_SCHEMA).write.json(f"{folder}/start")
+    return folder
+
+
+def read_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The accepted requests of a log."""
+    return spark.read.schema(REQUEST_SCHEMA).json(f"{folder}/*")

@@ -24,6 +24,7 @@ SEED_KEYS = ("WASHINGTON",)
 # its position tells how many fields the line really has, so that an empty
 # field ("") is told apart from a field the line lacks (null).
 _END = "\u0001END\u0001"
+_OPEN_END = r"\|\x01END\x01$"
 _WIDTH = len(DICTIONARY_FIELDS) + 1
 
 
@@ -43,11 +44,12 @@ def scan_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
     raw = [F.col("_raw").getField(f"f{i}") for i in range(_WIDTH)]
     # Index (1-based) of the end marker; _WIDTH + 1 when the line has more
-    # fields than are read.
-    end_at = F.coalesce(*[F.when(raw[i] == _END, F.lit(i + 1)) for i in range(_WIDTH)], F.lit(_WIDTH + 1))
+    # fields than are read. An open quote takes the marker into the last field, which ends there.
+    ends = [F.when(raw[i] == _END, F.lit(i + 1)).when(raw[i].endswith(f"|{_END}"), F.lit(i + 2)) for i in range(_WIDTH)]
+    end_at = F.coalesce(*ends, F.lit(_WIDTH + 1))
     keep = [c for c in lines.columns if c != line_col]
     fields = [
-        F.when(F.lit(i + 1) < F.col("_end_at"), F.coalesce(raw[i], F.lit(""))).alias(name)
+        F.when(F.lit(i + 1) < F.col("_end_at"), F.coalesce(F.regexp_replace(raw[i], _OPEN_END, ""), F.lit(""))).alias(name)
         for i, name in enumerate(DICTIONARY_FIELDS)
     ]
     # The parse is a generator's output so that filters on the fields (such as

@@ -113,12 +113,3 @@ def collapse_copies(rows: DataFrame, key: tuple[str, ...] = MESSAGE_KEY) -> Data
         raise ValueError(f"rows lack the message key columns {missing}")
     return rows.distinct()
 
-
-def balanced(records: DataFrame) -> DataFrame:
-    """Spread records over the session's parallelism when the scan yields fewer
-    splits (a small table in one row group); large inputs are left as scanned."""
-    spark = records.sparkSession
-    target = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if records.rdd.getNumPartitions() < spark.sparkContext.defaultParallelism:
-        return records.repartition(target)
-    return records

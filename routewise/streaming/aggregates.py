@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from routewise.operators import routing as rt
 from routewise.operators.lookup import CityLookup
+from routewise.schemas import MESSAGE_KEY
 from routewise.sources.topic import TopicSource, distinct_messages, read_topic_stream
 from routewise.streaming.runner import with_trigger
 
@@ -19,9 +21,11 @@ def routes_by_hour_stream(spark: SparkSession, source: TopicSource, lookup: City
     The state is one counter per (hour, route), which grows with the time
     span, not with the number of messages.
     """
-    messages = distinct_messages(read_topic_stream(spark, source), deduplicate=not source.is_kafka)
-    routed = rt.strict_routed(messages, lookup)
-    return routed.groupBy(utc_hour(F.col("timestamp")).alias("hour"), "route").agg(F.count(F.lit(1)).alias("records"))
+    # Copies are dropped after routing, so the state holds keys and routes but no payloads.
+    routed = rt.strict_routed(read_topic_stream(spark, source), lookup)
+    routed = routed.select(*MESSAGE_KEY, utc_hour(F.col("timestamp")).alias("hour"), "route")
+    routed = distinct_messages(routed, deduplicate=not source.is_kafka)
+    return routed.groupBy("hour", "route").agg(F.count(F.lit(1)).alias("records"))
 
 
 def utc_hour(ts):
@@ -30,6 +34,11 @@ def utc_hour(ts):
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(micros_per_hour)) * F.lit(micros_per_hour))
 
 
+def _start_snapshots(spark: SparkSession, schema: StructType, folder: str) -> None:
+    """An empty snapshot, so that the folder can be read before the first batch."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/batch_id=-1")
+
+
 def _snapshot_writer(folder: str, finish=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish is not None else batch
@@ -55,6 +64,7 @@ def start_routes_by_hour(
     """Write the complete result after every batch, one snapshot per batch id
     (idempotent when a batch is re-run)."""
     agg = routes_by_hour_stream(spark, source, lookup.snapshot())
+    _start_snapshots(spark, agg.schema, folder)
     w = agg.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(folder)).option(
         "checkpointLocation", checkpoint
     )

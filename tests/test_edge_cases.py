@@ -220,3 +220,31 @@ def test_json_parsed_once_per_message(messages, lookup):
     ):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert plan.count("from_json(") == 1
+
+
+def test_items_blanks_and_long_numbers(spark):
+    """Made-up payloads: strings that hold objects are no records, numbers keep their digits."""
+    from routewise.operators.parse import parse_envelope, parse_records
+
+    payloads = [
+        r'["{\"id\":\"9\",\"location\":\"Washington\"}", {"id":"8"}]',
+        "\u00a0",
+        " \u2028",
+        '{"id":12345678901234567.123,"location":{"b":1,"a":2}}',
+    ]
+    rows = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "offset int, value binary")
+    records = [(r.offset, r.element, r.id) for r in parse_records(rows, keep=("offset",)).orderBy("offset", "element").collect()]
+    assert records == [(0, 0, None), (0, 1, "8"), (3, 0, "12345678901234567.123")]
+    envelope = {r.offset: r for r in parse_envelope(rows, keep=("offset",)).collect()}
+    assert (envelope[3].id, envelope[3].location) == ("12345678901234567.123", '{"b":1,"a":2}')
+
+
+def test_open_quotes_in_dictionary_lines(spark):
+    from routewise.sources.dictionary import scan_lines
+
+    lines = spark.createDataFrame([('"abc|IL',), ('Salem|"OR|Oregon',), ("Troy",)], "line string")
+    assert [tuple(r) for r in scan_lines(lines).collect()] == [
+        ("abc|IL", None, None, None, None),
+        ("Salem", "OR|Oregon", None, None, None),
+        ("Troy", None, None, None, None),
+    ]

@@ -15,8 +15,8 @@ from routewise.config import new_run_dir
 from routewise.plans import batch, streams
 from routewise.plans.tables import Tables
 from routewise.schemas import CLEAN_FIELDS
-from routewise.sinks.rest import RecordingTransport, RestTarget
-from routewise.sources.topic import TopicSource
+from routewise.sinks.rest import DryRunTransport, RestTarget, read_request_log, start_request_log
+from routewise.sources.topic import TopicSource, read_topic_stream
 from routewise.streaming import strict_job as sj
 from routewise.streaming.runner import AVAILABLE_NOW, await_all
 from routewise.streaming.total_job import RestRouteWriter, start_total_job
@@ -137,14 +137,13 @@ def test_total_job_inserts_each_record_once(spark, small):
 def test_rest_requests_headers_and_chunks(spark, small, tmp_path):
     t = Tables(spark, small)
     run = new_run_dir(spark, "rest-test")
-    transport = RecordingTransport(str(tmp_path / "requests"))
-    target = RestTarget("https://db.example.invalid", "made-up-key", transport=transport, chunk_size=50)
-    src = TopicSource(path=small, file_filter="topic_records.parquet")
+    log = start_request_log(spark, str(tmp_path / "requests"))
+    target = RestTarget("https://db.example.invalid", "made-up-key", transport=DryRunTransport(), chunk_size=50, request_log=log)
+    src = TopicSource(path=f"{small}/topic_records.parquet*")
     await_all([start_total_job(spark, src, t.lookup(), RestRouteWriter(target), f"{run}/cp", trigger=AVAILABLE_NOW)])
-    files = glob.glob(str(tmp_path / "requests" / "*.json"))
-    assert files
-    for f in files:
-        req = json.loads(open(f).read())
+    requests = read_request_log(spark, log).collect()
+    assert requests
+    for req in requests:
         assert req["url"] in ("https://db.example.invalid/rest/v1/customers_usa", "https://db.example.invalid/rest/v1/customers_alerts")
         assert req["headers"] == {
             "apikey": "made-up-key",
@@ -161,9 +160,9 @@ def test_rest_error_policies(spark, small, tmp_path):
     assert got == Counter({k: n for k, n in _total_rows(spark, small).items() if k[0] == "customers_alerts"})
     t = Tables(spark, small)
     run = new_run_dir(spark, "rest-fail")
-    transport = RecordingTransport(str(tmp_path / "req"), fail_tables=("customers_usa",))
+    transport = DryRunTransport(fail_tables=("customers_usa",))
     target = RestTarget("https://db.example.invalid", "made-up-key", transport=transport)
-    src = TopicSource(path=small, file_filter="topic_records.parquet")
+    src = TopicSource(path=f"{small}/topic_records.parquet*")
     q = start_total_job(spark, src, t.lookup(), RestRouteWriter(target), f"{run}/cp", trigger=AVAILABLE_NOW)
     with pytest.raises(Exception):
         await_all([q])
@@ -173,8 +172,11 @@ def test_rest_error_policies(spark, small, tmp_path):
     assert not glob.glob(local_path(f"{run}/cp/commits/0"))
 
 
-def test_skip_empty(spark, small):
-    rows = streams.rest_skip_empty(spark, small, records_per_batch=500).collect()
+def test_skip_empty(spark, small, tmp_path):
+    folder = str(tmp_path / "tables")
+    Tables(spark, small).topic_records().repartition(4).write.parquet(f"{folder}/topic_records.parquet")
+    spark.read.parquet(f"{small}/city_lines.parquet").write.parquet(f"{folder}/city_lines.parquet")
+    rows = streams.rest_skip_empty(spark, folder, files_per_batch=1).collect()
     assert len({r.batch_id for r in rows}) > 1
     assert all(r.records >= 1 for r in rows)
     assert sum(r.records for r in rows) == sum(_total_rows(spark, small).values())
@@ -197,7 +199,7 @@ def test_heavy_hitters_over_the_stream(spark, small):
 
     t = Tables(spark, small)
     run = new_run_dir(spark, "heavy-test")
-    src = TopicSource(path=small, file_filter="topic_records.parquet")
+    src = TopicSource(path=f"{small}/topic_records.parquet*")
     q = start_unmatched_heavy_hitters(spark, src, t.lookup(), f"{run}/snap", f"{run}/cp", AVAILABLE_NOW)
     await_all([q])
     got = {r.location_key: r.approx_records for r in read_latest_snapshot(spark, f"{run}/snap").collect()}
@@ -248,9 +250,45 @@ def test_any_stopped_sink_stops_the_others(spark, small):
     t = Tables(spark, small)
     run = new_run_dir(spark, "fanout-stop")
     outputs = sj.StrictOutputs(run)
-    src = TopicSource(path=small, file_filter="topic_records.parquet")
+    src = TopicSource(path=f"{small}/topic_records.parquet*")
     lookup = t.lookup().snapshot()
     finite = sj.start_sink(spark, sj.strict_stream(spark, src, lookup), "valid_files", outputs, AVAILABLE_NOW)
     endless = sj.start_sink(spark, sj.strict_stream(spark, src, lookup), "dead_letter", outputs, {"processingTime": "1 second"})
     await_any_then_stop([finite, endless], poll_seconds=0.2)
     assert not finite.isActive and not endless.isActive
+
+
+@pytest.fixture(scope="module")
+def part_files(spark, small, tmp_path_factory):
+    """The topic table as a folder of several files, as large tables are stored."""
+    folder = str(tmp_path_factory.mktemp("parts"))
+    for name in ("topic_records", "city_lines"):
+        spark.read.parquet(f"{small}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_streams_read_tables_of_several_files(spark, small, part_files):
+    for plan in (streams.stream_read_values, streams.stream_valid_files, streams.stream_dead_letter, streams.total_routing_job):
+        want = Counter(map(str, plan(spark, small).collect()))
+        assert want and Counter(map(str, plan(spark, part_files).collect())) == want, plan.__name__
+
+
+def test_topic_without_messages(spark, small, tmp_path):
+    folder = str(tmp_path)
+    Tables(spark, small).topic_records().where("false").write.parquet(f"{folder}/topic_records.parquet")
+    spark.read.parquet(f"{small}/city_lines.parquet").write.parquet(f"{folder}/city_lines.parquet")
+    for plan in (streams.total_routing_job, streams.rest_skip_empty, streams.routes_by_hour):
+        assert plan(spark, folder).count() == 0, plan.__name__
+
+
+def test_a_failed_sink_stops_the_others(spark, small, tmp_path):
+    def fail(batch, batch_id):
+        raise ValueError("made-up failure")
+
+    source = TopicSource(path=f"{small}/topic_records.parquet*")
+    stream = read_topic_stream(spark, source)
+    endless = stream.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "a")).start()
+    broken = stream.writeStream.foreachBatch(fail).option("checkpointLocation", str(tmp_path / "b")).start()
+    with pytest.raises(RuntimeError, match="made-up failure"):
+        await_all([endless, broken])
+    assert not endless.isActive and not broken.isActive
