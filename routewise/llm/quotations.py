@@ -52,16 +52,20 @@ def reply_links(messages: DataFrame) -> DataFrame:
 def thread_starts(links: DataFrame) -> DataFrame:
     """``conv_id, turn, thread``: the message at which each replying message's thread starts.
 
-    Each round doubles the distance that a message looks back.
+    Each round doubles the distance that a message looks back. Messages that have reached
+    the start take no part in the next round.
     """
-    steps = staged(links.where("reply_to is not null").select("conv_id", "turn", F.col("reply_to").alias("thread")), "threads")
+    looking = staged(links.where("reply_to is not null").select("conv_id", "turn", F.col("reply_to").alias("thread")), "threads")
+    done, steps = looking.where("false"), looking
     while True:
         above = steps.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("further"))
-        longer = steps.join(above, ["conv_id", "thread"], "left")
-        longer = staged(longer.select("conv_id", "turn", F.coalesce("further", "thread").alias("thread"), F.col("further").isNotNull().alias("moved")), "threads")
-        steps = longer.drop("moved")
-        if longer.where("moved").isEmpty():
-            return steps
+        longer = looking.join(above, ["conv_id", "thread"], "left")
+        longer = longer.select("conv_id", "turn", F.coalesce("further", "thread").alias("thread"), F.col("further").isNotNull().alias("moved"))
+        longer = staged(longer, "threads")
+        done, looking = done.unionByName(longer.where("not moved").drop("moved")), longer.where("moved").drop("moved")
+        if looking.isEmpty():
+            return done
+        steps = done.unionByName(looking)
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
