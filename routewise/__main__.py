@@ -2,7 +2,7 @@
 
 Jobs:
 
-* ``publish``: publish CSV exports (a listing table plus source candidates) to a topic;
+* ``publish``: publish CSV exports to a topic, each from the first of its locations that can be read;
 * ``strict``: run the strict four-sink streaming job;
 * ``total``: run the total micro-batch job into REST or JDBC tables;
 * ``report``: write one batch report over a folder of exported tables.
@@ -77,11 +77,19 @@ def run_total(spark, args) -> None:
 
 
 def run_publish(spark, args) -> None:
-    from routewise.plans.publish import publish_exports
+    from routewise.plans.publish import publish_exports, publish_locations
     from routewise.sinks.topics import TopicSink
 
     sink = TopicSink(args.topic, bootstrap_servers=args.bootstrap_servers, path=args.topic_path)
-    _, report = publish_exports(spark.read.parquet(args.candidates), spark.read.parquet(args.listing), sink)
+    if args.candidates:
+        candidates = spark.read.parquet(args.candidates)
+    else:
+        rows = [(args.dataset, i, uri) for i, uri in enumerate(args.uri, 1)]
+        candidates = spark.createDataFrame(rows, "dataset string, priority int, uri string")
+    if args.listing:
+        _, report = publish_exports(candidates, spark.read.parquet(args.listing), sink)
+    else:
+        _, report = publish_locations(candidates, sink, args.run_dir)
     report.write.mode("overwrite").parquet(f"{args.run_dir}/publish_report")
 
 
@@ -120,8 +128,11 @@ def main(argv=None) -> None:
     total.add_argument("--on-error", choices=["fail", "continue"], default="fail")
     pub = sub.add_parser("publish", help="publish CSV exports to the topic")
     topic_args(pub)
-    pub.add_argument("--listing", required=True, help="Parquet listing of stored exports (path, content, ...)")
-    pub.add_argument("--candidates", required=True, help="Parquet table of (dataset, priority, uri)")
+    sources = pub.add_mutually_exclusive_group(required=True)
+    sources.add_argument("--uri", action="append", help="location of one export; repeat it for fallbacks, best first")
+    sources.add_argument("--candidates", help="Parquet table of (dataset, priority, uri)")
+    pub.add_argument("--dataset", default="customers", help="name of the export that --uri gives")
+    pub.add_argument("--listing", help="read the exports from this Parquet table (path, content), not their locations")
     pub.add_argument("--run-dir", required=True)
     rep = sub.add_parser("report", help="write one batch report")
     rep.add_argument("name")

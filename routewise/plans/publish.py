@@ -1,23 +1,23 @@
 """Publishing customer exports onto the input topic.
 
-Each export is read from its first existing source; every CSV record becomes
-one keyless JSON message (all header names as keys, missing fields as
-null). The decoded files are kept for the run, so the messages and the
-per-export report come from a single read of the sources.
+Each export is read from its first usable source; every CSV record becomes
+one keyless JSON message (all header names as keys, missing fields as null).
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.config import new_run_dir
-from routewise.functions.jsoncodec import to_json_keep_nulls
 from routewise.plans.tables import Tables
 from routewise.sinks.topics import TopicSink
+from routewise.sources import csvfile
 from routewise.sources import landing as ld
 
+
 def publish_exports(candidates: DataFrame, files: DataFrame, sink: TopicSink) -> tuple[DataFrame, DataFrame]:
     """Append one keyless message per record to ``sink``.
 
@@ -26,26 +26,29 @@ def publish_exports(candidates: DataFrame, files: DataFrame, sink: TopicSink) ->
     when no source exists), messages published and lines rejected as invalid
     UTF-8.
     """
-    scanned = ld.scan_files(ld.chosen_files(candidates, files), carry=["dataset"]).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-    messages = scanned.where(F.col("kind") == "record").select(
-        "dataset", "path", "line_no", to_json_keep_nulls(F.col("fields")).alias("value")
-    )
+    messages = ld.export_messages(ld.chosen_files(candidates, files))
     sink.write_batch(messages.select("value"))
-    counts = scanned.groupBy("dataset").agg(
-        F.count_if(F.col("kind") == "record").alias("published"),
-        F.count_if(F.col("kind") == "reject").alias("rejected_lines"),
-    )
-    report = (
-        ld.choose_sources(candidates, files)
-        .join(counts, on="dataset", how="left")
-        .select(
-            "dataset",
-            "uri",
-            F.coalesce(F.col("published"), F.lit(0)).cast("long").alias("published"),
-            F.coalesce(F.col("rejected_lines"), F.lit(0)).cast("long").alias("rejected_lines"),
-        )
+    return messages, ld.publish_counts(candidates, files)
+
+
+def publish_locations(
+    candidates: DataFrame, sink: TopicSink, run_dir: str, read: Callable[[str], bytes] = ld.read_location
+) -> tuple[DataFrame, DataFrame]:
+    """Publish exports straight from the locations in ``candidates`` (dataset, priority, uri).
+
+    The sources are copied into ``run_dir`` before the first message is sent,
+    so a repeated task can't change source midway. Returns ``(messages,
+    report)`` as :func:`publish_exports` does; the report also lists the
+    locations that failed.
+    """
+    spark = candidates.sparkSession
+    copies = f"{run_dir}/sources"
+    ld.fetch_exports(candidates, read).write.parquet(copies)
+    exports = spark.read.parquet(copies)
+    messages = ld.export_messages(exports)
+    sink.write_batch(messages.select("value"))
+    report = csvfile.count_lines(exports, carry=["dataset", "failures"]).select(
+        "dataset", F.col("path").alias("uri"), F.col("records").alias("published"), "rejected_lines", "failures"
     )
     return messages, report
 

@@ -1,7 +1,4 @@
-"""Decoding one CSV export into records, with the publisher's conventions.
-
-This is the per-file helper that :mod:`routewise.sources.landing` runs inside
-Spark tasks. Conventions:
+"""CSV exports as records, with the publisher's conventions, in Spark SQL functions.
 
 * content splits into lines at LF; a CR just before an LF belongs to the line
   end; a missing final line end is fine;
@@ -12,140 +9,135 @@ Spark tasks. Conventions:
   and may hold commas, doubled quotes (one quote) and line breaks, in which
   case the record spans lines; nothing is trimmed;
 * empty lines between records are skipped; an empty field is ``""``, a field
-  the record lacks is null, and surplus fields are dropped.
+  the record lacks is null, and surplus fields are dropped; of repeated header
+  names the last one counts.
+
+Bytes are handled as ISO-8859-1 text, where each byte is one character, until
+a record is complete. Byte FF never occurs in UTF-8, so it can mark where a
+line starts and which number it has: ``FF number FF line``. One pattern then
+cuts the marked text into records. Spark's own CSV reader splits lines before
+it looks at their bytes and has no line numbers, so it can't follow these
+rules. A file is one value of the listing and so at most 2 GB; its records
+leave it row by row, without a shuffle.
 """
 
 from __future__ import annotations
 
-import csv
-import sys
-from collections.abc import Iterator
-
-_BOM = "﻿"
-
-csv.field_size_limit(sys.maxsize)
-
-
-def physical_lines(content: bytes) -> list[tuple[int, bytes]]:
-    """1-based physical lines of ``content`` without their line ends."""
-    if not content:
-        return []
-    parts = content.split(b"\n")
-    ended = parts[-1] == b""
-    if ended:
-        parts.pop()
-    out = []
-    last = len(parts)
-    for i, raw in enumerate(parts, 1):
-        if raw.endswith(b"\r") and (i < last or ended):
-            raw = raw[:-1]
-        out.append((i, raw))
-    return out
-
-
-def _split_python(lines: list[tuple[int, str]]) -> Iterator[tuple[int, list[str]]]:
-    """Records via the standard ``csv`` module (C speed)."""
-    consumed: list[int] = []
-
-    def feed():
-        for no, text in lines:
-            consumed.append(no)
-            yield text + "\n"
-
-    for row in csv.reader(feed(), strict=False):
-        first = consumed[0]
-        consumed.clear()
-        if row:
-            yield first, row
-
-
-def _split_plain(lines: list[tuple[int, str]]) -> Iterator[tuple[int, list[str]]]:
-    """Records via an explicit state machine; used when ``csv`` refuses a line
-    (a bare CR inside an unquoted field)."""
-    start_field, in_field, in_quoted, quote_in_quoted = range(4)
-    fields: list[str] = []
-    field: list[str] = []
-    state = start_field
-    first = None
-    for no, text in lines:
-        if state != in_quoted and state != quote_in_quoted or first is None:
-            if not fields and not field and state == start_field:
-                if text == "":
-                    continue
-                first = no
-        for ch in text:
-            if state == start_field:
-                if ch == '"':
-                    state = in_quoted
-                elif ch == ",":
-                    fields.append("")
-                else:
-                    field.append(ch)
-                    state = in_field
-            elif state == in_field:
-                if ch == ",":
-                    fields.append("".join(field))
-                    field = []
-                    state = start_field
-                else:
-                    field.append(ch)
-            elif state == in_quoted:
-                if ch == '"':
-                    state = quote_in_quoted
-                else:
-                    field.append(ch)
-            else:
-                if ch == '"':
-                    field.append('"')
-                    state = in_quoted
-                elif ch == ",":
-                    fields.append("".join(field))
-                    field = []
-                    state = start_field
-                else:
-                    field.append(ch)
-                    state = in_field
-        if state == in_quoted:
-            field.append("\n")
-            continue
-        fields.append("".join(field))
-        yield first, fields
-        fields, field, state, first = [], [], start_field, None
-    if first is not None:
-        fields.append("".join(field))
-        yield first, fields
-
-
-def decode_file(content: bytes | None):
-    """Split one file into its header, records and rejected lines.
-
-    Returns ``(header, records, rejects)``: ``header`` is the list of names or
-    None for an empty file; ``records`` is a list of ``(line_no, values)``
-    (values aligned to the header, None where missing); ``rejects`` is a list
-    of ``(line_no, raw_bytes)``.
-    """
-    valid: list[tuple[int, str]] = []
-    rejects: list[tuple[int, bytes]] = []
-    for no, raw in physical_lines(content or b""):
-        try:
-            text = raw.decode("utf-8")
-        except UnicodeDecodeError:
-            rejects.append((no, raw))
-            continue
-        if not valid and text.startswith(_BOM):
-            text = text[1:]
-        valid.append((no, text))
-    lead: list[tuple[int, list[str]]] = []
-    if valid and valid[0] == (1, ""):
-        # An empty first line is an empty header, not a skipped line.
-        lead, valid = [(1, [])], valid[1:]
-    try:
-        rows = lead + list(_split_python(valid))
-    except csv.Error:
-        rows = lead + list(_split_plain(valid))
-    if not rows:
-        return None, [], rejects
-    (_, header), body = rows[0], rows[1:]
-    width = len(header)
-    records = [(no, [vals[i] if i < len(vals) else None for i in range(width)]) for no, vals in body]
-    return header, records, rejects
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+_BYTES = "ISO-8859-1"
+_MARK = "\u00ff[0-9]++\u00ff"
+_BOM = b"\xef\xbb\xbf".decode(_BYTES)
+
+# A quoted part (its closing quote may be missing at the end of the file), then
+# plain text up to the next comma or line end. Possessive, so long fields need
+# no stack.
+_QUOTED = '"((?:[^"]++|"")*+)"?+'
+_FIELD = f"(?:{_QUOTED})?+[^,\\n]*+"
+_RECORD = f"{_MARK}{_FIELD}(?:,{_FIELD})*+\\n?+"
+
+
+def _lines(content: Column) -> Column:
+    """Physical lines of ``content`` as byte text, without their line ends."""
+    text = F.decode(content, _BYTES)
+    ended = F.regexp_replace(text, "\r?\n", "\n")
+    return F.when(F.length(content) > 0, F.split(F.regexp_replace(ended, "\n\\z", ""), "\n", -1))
+
+
+def _to_bytes(text: Column) -> Column:
+    return F.encode(text, _BYTES)
+
+
+def _is_utf8(text: Column) -> Column:
+    return F.is_valid_utf8(_to_bytes(text).cast("string"))
+
+
+def _marked_records(content: Column) -> Column:
+    """The records of ``content``, header first, each with the marks of its lines."""
+    numbered = F.transform(
+        _lines(content),
+        lambda line, i: F.when(
+            _is_utf8(line), F.concat(F.lit("\u00ff"), (i + 1).cast("string"), F.lit("\u00ff"), line, F.lit("\n"))
+        ),
+    )
+    # array_join leaves out nulls, here the rejected lines.
+    text = F.regexp_replace(F.array_join(numbered, ""), f"\\A({_MARK}){_BOM}", "$1")
+    records = F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0))
+    # Only an empty first line is a record: a header without names.
+    return F.filter(records, lambda r: ~r.rlike(f"\\A{_MARK}\\n\\z") | r.startswith("\u00ff1\u00ff"))
+
+
+def _first_line(record: Column) -> Column:
+    return F.regexp_extract(record, "\\A\u00ff([0-9]++)", 1).cast("long")
+
+
+def _values(record: Column) -> Column:
+    """The fields of one marked record as text."""
+    text = _to_bytes(F.regexp_replace(record, _MARK, "")).cast("string")
+    # Each field is found by the comma before it, so an empty one is found too.
+    fields = F.regexp_extract_all(F.concat(F.lit(","), text), F.lit(f",({_FIELD})"), F.lit(1))
+    return F.transform(
+        fields,
+        lambda f: F.when(
+            f.startswith('"'),
+            F.concat(
+                F.replace(F.regexp_extract(f, _QUOTED, 1), F.lit('""'), F.lit('"')),
+                F.regexp_replace(f, f"\\A{_QUOTED}", ""),
+            ),
+        ).otherwise(f),
+    )
+
+
+def _names(header: Column) -> Column:
+    """Field names of a marked header; none when there is no header or its line is empty."""
+    empty = F.array().cast("array<string>")
+    return F.when(header.isNull() | header.rlike(f"\\A{_MARK}\\n\\z"), empty).otherwise(_values(header))
+
+
+def read_records(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per record: ``carry`` columns, path, line_no of its first line, fields by header name."""
+    opened = files.select(*carry, "path", _marked_records(F.col("content")).alias("records"))
+    headed = opened.select(*carry, "path", "records", _names(F.get("records", F.lit(0))).alias("names"))
+    columns = F.array_distinct("names")
+    places = F.transform(columns, lambda n: F.size("names") - F.array_position(F.reverse("names"), n).cast("int"))
+    # The outer form keeps Spark from parsing the file once more in a filter for empty arrays.
+    rows = headed.select(
+        *carry, "path", columns.alias("columns"), places.alias("places"), F.posexplode_outer("records").alias("at", "record")
+    ).where("at > 0")
+    # Bound to a lambda's argument, the values are split once, not once for each field.
+    fields = F.transform(
+        F.array(_values(F.col("record"))),
+        lambda values: F.map_from_arrays("columns", F.transform("places", lambda p: F.get(values, p))),
+    )
+    return rows.select(*carry, "path", _first_line(F.col("record")).alias("line_no"), fields[0].alias("fields"))
+
+
+def read_rejects(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per line that is not valid UTF-8: ``carry`` columns, path, line_no and its bytes."""
+    lines = files.select(*carry, "path", F.posexplode_outer(_lines(F.col("content"))).alias("at", "text"))
+    return lines.where(~_is_utf8(F.col("text"))).select(
+        *carry, "path", (F.col("at") + 1).cast("long").alias("line_no"), _to_bytes(F.col("text")).alias("line")
+    )
+
+
+def read_names(files: DataFrame) -> DataFrame:
+    """The header names of every file that is not empty."""
+    header = F.get(_marked_records(F.col("content")), F.lit(0))
+    opened = files.where(F.length("content") > 0).select("path", header.alias("header"))
+    return opened.select("path", _names(F.col("header")).alias("names"))
+
+
+def count_lines(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Per file: ``carry`` columns, path, its number of records and of rejected lines (0 without content)."""
+    content = F.col("content")
+    records = F.array_size(_marked_records(content)) - 1
+    rejects = F.array_size(F.filter(_lines(content), lambda line: ~_is_utf8(line)))
+    return files.select(
+        *carry,
+        "path",
+        F.greatest(records, F.lit(0)).cast("long").alias("records"),
+        F.coalesce(rejects, F.lit(0)).cast("long").alias("rejected_lines"),
+    )

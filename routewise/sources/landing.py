@@ -6,15 +6,12 @@ Exports arrive as a listing of stored objects (``path``, ``length``,
 and a local fallback. The first candidate that exists is used, even when it
 is empty.
 
-Decoding a file is sequential by nature (a quoted field can span lines), so
-each file is decoded inside a Spark task by :func:`routewise.sources.csvfile.decode_file`;
-files are spread over tasks by the scan, and everything after the decode
-(source choice, JSON encoding, routing, counting) is Spark SQL.
+:mod:`routewise.sources.csvfile` turns the files into records.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,94 +20,26 @@ from pyspark.sql import functions as F
 from routewise.config import ship_package
 from routewise.functions.jsoncodec import to_json_keep_nulls
 from routewise.schemas import CUSTOMER_FIELDS
+from routewise.sources import csvfile
 
 #: Credentials provider for unsigned (anonymous) object-store reads.
 ANONYMOUS_S3_PROVIDER = "org.apache.hadoop.fs.s3a.AnonymousAWSCredentialsProvider"
 
-_OUT_ROWS = 4096
-
-
-def _scan_schema(carry: Sequence[str]) -> str:
-    extra = "".join(f"{c} string, " for c in carry)
-    return (
-        f"{extra}path string, line_no long, kind string, names array<string>, "
-        "fields map<string,string>, line binary"
-    )
-
-
-def _scan_batches(carry: Sequence[str]):
-    from routewise.sources.csvfile import decode_file
-
-    map_type = pa.map_(pa.string(), pa.string())
-    names = [*carry, "path", "line_no", "kind", "names", "fields", "line"]
-    types = [pa.string()] * len(carry) + [
-        pa.string(), pa.int64(), pa.string(), pa.list_(pa.string()), map_type, pa.binary(),
-    ]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cols: list[list] = [[] for _ in names]
-
-        def emit():
-            arrays = [pa.array(c, type=t) for c, t in zip(cols, types)]
-            for c in cols:
-                c.clear()
-            return pa.RecordBatch.from_arrays(arrays, names=names)
-
-        def add(extra, path, no, kind, hdr, fields, line):
-            for c, v in zip(cols, [*extra, path, no, kind, hdr, fields, line]):
-                c.append(v)
-
-        for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            carried = [batch.column(c).to_pylist() for c in carry]
-            for i, path in enumerate(paths):
-                extra = [col[i] for col in carried]
-                content = contents[i].as_py()
-                header, records, rejects = decode_file(content)
-                if content:
-                    add(extra, path, 1, "header", header or [], None, None)
-                for no, vals in records:
-                    add(extra, path, no, "record", None, list(dict(zip(header, vals)).items()), None)
-                    if len(cols[0]) >= _OUT_ROWS:
-                        yield emit()
-                for no, raw in rejects:
-                    add(extra, path, no, "reject", None, None, raw)
-                if len(cols[0]) >= _OUT_ROWS:
-                    yield emit()
-        if cols[0]:
-            yield emit()
-
-    return run
-
-
-def scan_files(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """Decode every file into ``header``, ``record`` and ``reject`` rows.
-
-    ``carry`` names string columns of ``files`` copied onto each output row.
-    """
-    carry = list(carry)
-    ship_package(files.sparkSession)
-    return files.select(*carry, "path", "content").mapInArrow(_scan_batches(carry), _scan_schema(carry))
-
-
 def csv_records(files: DataFrame) -> DataFrame:
     """One row per CSV record: path, line_no of its first line, fields by header name."""
-    return scan_files(files).where(F.col("kind") == "record").select("path", "line_no", "fields")
+    return csvfile.read_records(files)
 
 
 def csv_rejects(files: DataFrame) -> DataFrame:
     """Lines that are not valid UTF-8, with their bytes."""
-    return scan_files(files).where(F.col("kind") == "reject").select("path", "line_no", "line")
+    return csvfile.read_rejects(files)
 
 
 def csv_header_names(files: DataFrame, expected: Sequence[str] = CUSTOMER_FIELDS) -> DataFrame:
     """Declared field names of each non-empty file, and whether they are exactly ``expected``."""
     want = F.array(*[F.lit(n) for n in sorted(expected)])
-    return (
-        scan_files(files.where(F.length("content") > 0))
-        .where(F.col("kind") == "header")
-        .select("path", "names", (F.array_sort("names") == want).alias("matches_schema"))
+    return csvfile.read_names(files).select(
+        "path", "names", (F.array_sort("names") == want).alias("matches_schema")
     )
 
 
@@ -141,14 +70,13 @@ def chosen_files(candidates: DataFrame, files: DataFrame) -> DataFrame:
     return files.join(chosen.select("dataset", F.col("uri").alias("path")), on="path")
 
 
-def publish_records(candidates: DataFrame, files: DataFrame) -> DataFrame:
-    """Messages the publisher sends: one per record of each chosen source.
+def export_messages(exports: DataFrame) -> DataFrame:
+    """Messages the publisher sends for ``exports`` (dataset, path, content): one per record.
 
     ``value`` is a JSON object with every header name as key and the field as
     a string, null for fields the record lacks. Records are never deduplicated.
     """
-    scanned = scan_files(chosen_files(candidates, files), carry=["dataset"])
-    return scanned.where(F.col("kind") == "record").select(
+    return csvfile.read_records(exports, carry=["dataset"]).select(
         "dataset", "path", "line_no", to_json_keep_nulls(F.col("fields")).alias("value")
     )
 
@@ -160,19 +88,15 @@ def encode_messages(files: DataFrame) -> DataFrame:
 
 def publish_counts(candidates: DataFrame, files: DataFrame) -> DataFrame:
     """Per dataset: chosen uri, messages published and lines rejected (0 without a source)."""
-    scanned = scan_files(chosen_files(candidates, files), carry=["dataset"])
-    counts = scanned.groupBy("dataset").agg(
-        F.count_if(F.col("kind") == "record").alias("published"),
-        F.count_if(F.col("kind") == "reject").alias("rejected_lines"),
-    )
+    counts = csvfile.count_lines(chosen_files(candidates, files), carry=["dataset"]).drop("path")
     return (
         choose_sources(candidates, files)
         .join(counts, on="dataset", how="left")
         .select(
             "dataset",
             "uri",
-            F.coalesce(F.col("published"), F.lit(0)).cast("long").alias("published"),
-            F.coalesce(F.col("rejected_lines"), F.lit(0)).cast("long").alias("rejected_lines"),
+            F.coalesce("records", F.lit(0)).alias("published"),
+            F.coalesce("rejected_lines", F.lit(0)).alias("rejected_lines"),
         )
     )
 
@@ -180,8 +104,8 @@ def publish_counts(candidates: DataFrame, files: DataFrame) -> DataFrame:
 def customer_records(candidates: DataFrame, files: DataFrame) -> DataFrame:
     """Publishable records of the chosen sources with the six customer fields
     taken by exact header name (a header lacking a name gives null)."""
-    scanned = scan_files(chosen_files(candidates, files), carry=["dataset"])
-    return scanned.where(F.col("kind") == "record").select(
+    records = csvfile.read_records(chosen_files(candidates, files), carry=["dataset"])
+    return records.select(
         "dataset", "path", "line_no", *[F.col("fields").getItem(f).alias(f) for f in CUSTOMER_FIELDS]
     )
 
@@ -206,31 +130,56 @@ def read_object_store(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
     )
 
 
-def read_first_available(spark: SparkSession, uris: Sequence[str]) -> tuple[str | None, DataFrame | None]:
-    """Read the first of ``uris`` (in preference order) that exists.
+def read_location(uri: str) -> bytes:
+    """The content of one stored object; ``s3a://`` objects are read without signing requests."""
+    from pyarrow import fs
 
-    Only errors raised while resolving a path move on to the next candidate;
-    an existing empty object is used as it is. ``s3a://`` URIs are read with
-    anonymous credentials. Returns ``(None, None)`` when no candidate exists.
-    """
-    from pyspark.errors import AnalysisException
+    scheme, _, rest = uri.partition("://")
+    if scheme in ("s3", "s3a", "s3n"):
+        region = fs.resolve_s3_region(rest.partition("/")[0])
+        system, path = fs.S3FileSystem(anonymous=True, region=region), rest
+    else:
+        system, path = fs.FileSystem.from_uri(uri)
+    with system.open_input_file(path) as stored:
+        return stored.read()
 
-    for uri in uris:
-        try:
-            reader = read_object_store if uri.startswith("s3a://") else read_landing_listing
-            return uri, reader(spark, [uri])
-        except AnalysisException:
-            continue
-    return None, None
 
+def fetch_exports(candidates: DataFrame, read: Callable[[str], bytes] = read_location) -> DataFrame:
+    """Read each dataset's first readable source, trying its uris by rising priority.
 
-def read_landing_listing(spark: SparkSession, uris: Sequence[str]) -> DataFrame:
-    """Read objects from local or shared file systems as a listing."""
-    return (
-        spark.read.format("binaryFile")
-        .load(list(uris))
-        .select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
-    )
+    Tasks read the files, since Spark's own readers fail as a whole when one
+    file does. Any error moves on to the next uri. One row per dataset:
+    dataset, path and content (null when no source can be read), and
+    ``failures``, the uris that failed with their errors. The choice is made
+    anew whenever the result is computed, so write it before use.
+    """
+    spark = candidates.sparkSession
+    ship_package(spark)
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                found, failures = (None, None), []
+                for source in row["sources"]:
+                    try:
+                        found = source["uri"], read(source["uri"])
+                        break
+                    except Exception as error:
+                        failures.append(f"{source['uri']}: {error}")
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([row["dataset"]], pa.string()),
+                        pa.array([found[0]], pa.string()),
+                        pa.array([found[1]], pa.binary()),
+                        pa.array([failures], pa.list_(pa.string())),
+                    ],
+                    names=["dataset", "path", "content", "failures"],
+                )
+
+    # A stated number of partitions keeps adaptive execution from merging the reads into one task.
+    spread = candidates.repartition(spark.sparkContext.defaultParallelism, "dataset")
+    ranked = spread.groupBy("dataset").agg(F.array_sort(F.collect_set(F.struct("priority", "uri"))).alias("sources"))
+    return ranked.mapInArrow(fetch, "dataset string, path string, content binary, failures array<string>")
 
 
 #: Reference statement for :func:`choose_sources`, in standard SQL over the

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from routewise.operators import routing as rt
 from routewise.operators.lookup import CityLookup
-from routewise.sources.csvfile import decode_file
+from routewise.sources.csvfile import read_names, read_records, read_rejects
 from routewise.sources.dictionary import keys_from_fields, scan_lines
 
 DICTIONARY = [
@@ -170,8 +170,17 @@ CSV = (
 ).encode() + b"9,\xff\n\n"
 
 
-def test_csv_cases():
-    header, records, rejects = decode_file(CSV)
+def _decode(spark, content):
+    """Header, records as (line_no, values) and rejected lines of one file."""
+    files = spark.createDataFrame([("a.csv", content)], "path string, content binary")
+    names = [r.names for r in read_names(files).collect()]
+    header = names[0] if names else None
+    records = sorted((r.line_no, [r.fields[n] for n in header]) for r in read_records(files).collect())
+    return header, records, sorted((r.line_no, bytes(r.line)) for r in read_rejects(files).collect())
+
+
+def test_csv_cases(spark):
+    header, records, rejects = _decode(spark, CSV)
     assert header == ["id", "first_name", "last_name", "age", "email", "location"]
     got = dict(records)
     assert got[2] == ["1", "Ana", "Roy", "31", "a@example.com", "Chicago"]
@@ -186,13 +195,39 @@ def test_csv_cases():
     assert set(got) == {2, 3, 4, 5, 6, 7, 8, 9}
 
 
-def test_csv_line_ends_bom_and_multiline():
+def test_csv_line_ends_bom_and_multiline(spark):
     content = '\ufeffid,"na,me"\r\n1,"two\r\nlines"\r\n\r\n3,x'.encode()
-    header, records, rejects = decode_file(content)
+    header, records, rejects = _decode(spark, content)
     assert header == ["id", "na,me"]
     assert records == [(2, ["1", "two\nlines"]), (5, ["3", "x"])]
-    assert decode_file(b"") == (None, [], [])
-    assert decode_file(b"a,b\n") == (["a", "b"], [], [])
+    assert _decode(spark, b"") == (None, [], [])
+    assert _decode(spark, b"a,b\n") == (["a", "b"], [], [])
+
+
+def test_csv_odd_quotes_and_lines(spark):
+    assert _decode(spark, b'a,b\n"x"y"z,"q""r"\nm"n",o\n') == (["a", "b"], [(2, ['xy"z', 'q"r']), (3, ['m"n"', "o"])], [])
+    # A rejected line inside a quoted field leaves the field; an empty line there stays.
+    assert _decode(spark, b'a,b\n"1\n\xff\n\n2",\n,3\n') == (["a", "b"], [(2, ["1\n\n2", ""]), (6, ["", "3"])], [(3, b"\xff")])
+    assert _decode(spark, b"a\nx\ry\r\n") == (["a"], [(2, ["x\ry"])], [])
+    assert _decode(spark, b'a,b\n1,"open\nend') == (["a", "b"], [(2, ["1", "open\nend\n"])], [])
+    assert _decode(spark, "é,\u00ff\n1,$1\\\n".encode()) == (["é", "\u00ff"], [(2, ["1", "$1\\"])], [])
+    assert _decode(spark, b"\n1\n") == ([], [(2, [])], [])
+    long = b"x" * 300_000
+    assert _decode(spark, b'a,b\n"' + long.replace(b"x", b'x""') + b'",' + long) == (
+        ["a", "b"], [(2, [long.decode().replace("x", 'x"'), long.decode()])], []
+    )
+
+
+def test_csv_repeated_names_keep_the_last(spark):
+    files = spark.createDataFrame([("a.csv", b"a,b,a\n1,2,3\n4,5\n")], "path string, content binary")
+    assert {r.line_no: r.fields for r in read_records(files).collect()} == {2: {"a": "3", "b": "2"}, 3: {"a": None, "b": "5"}}
+
+
+def test_csv_plans_hold_no_python_and_no_shuffle(spark):
+    files = spark.createDataFrame([("a.csv", CSV)], "path string, content binary")
+    for df in (read_records(files), read_rejects(files), read_names(files)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan and "InArrow" not in plan and "Exchange" not in plan
 
 
 def test_csv_scan_on_spark(spark):

@@ -130,6 +130,9 @@ def test_header_names(spark, tables):
     files = pq.read_table(f"{tables}/landing_files.parquet").to_pylist()
     got = {r.path: (list(r.names), r.matches_schema) for r in batch.csv_header_names(spark, tables).collect()}
     assert set(got) == {f["path"] for f in files if f["content"]}
+    for f in files:
+        if f["content"]:
+            assert got[f["path"]][0] == (_brute_file(f["content"])[0] or [])
     for path, (names, ok) in got.items():
         assert ok == (sorted(names) == sorted(["id", "first_name", "last_name", "age", "email", "location"]))
 
@@ -190,17 +193,40 @@ def test_kafka_and_object_store_options(spark):
     assert landing.ANONYMOUS_S3_PROVIDER.endswith("AnonymousAWSCredentialsProvider")
 
 
-def test_read_first_available(spark, tmp_path):
+def test_publish_moves_on_after_any_read_error(spark, tmp_path):
+    from routewise.sinks.topics import TopicSink
+
     # made-up export files for the test
     fallback = tmp_path / "fallback.csv"
-    fallback.write_bytes(b"id,location\n1,Chicago\n")
+    fallback.write_bytes(b"id,location\n1,Chicago\n\xff\n")
     empty = tmp_path / "empty.csv"
     empty.write_bytes(b"")
-    missing = str(tmp_path / "missing.csv")
-    uri, df = landing.read_first_available(spark, [missing, str(fallback)])
-    assert uri == str(fallback)
-    recs = [dict(r.fields) for r in landing.csv_records(df).collect()]
-    assert recs == [{"id": "1", "location": "Chicago"}]
-    uri, df = landing.read_first_available(spark, [str(empty), str(fallback)])
-    assert uri == str(empty) and landing.csv_records(df).count() == 0
-    assert landing.read_first_available(spark, [missing]) == (None, None)
+    folder = tmp_path / "folder.csv"
+    folder.mkdir()
+    rows = [
+        ("missing first", 1, f"file://{tmp_path}/missing.csv"), ("missing first", 2, f"file://{fallback}"),
+        ("unreadable first", 1, f"file://{folder}"), ("unreadable first", 2, "nosuchscheme://x"), ("unreadable first", 3, f"file://{fallback}"),
+        ("empty first", 1, f"file://{empty}"), ("empty first", 2, f"file://{fallback}"),
+        ("none", 1, f"file://{tmp_path}/missing.csv"),
+    ]
+    candidates = spark.createDataFrame(rows, "dataset string, priority int, uri string")
+    sink = TopicSink(topic="customers-raw", path=str(tmp_path / "topic"))
+    messages, report = publish.publish_locations(candidates, sink, str(tmp_path / "run"))
+    record = {"id": "1", "location": "Chicago"}
+    assert {r.dataset: (r.path, r.line_no, json.loads(r.value)) for r in messages.collect()} == {
+        name: (f"file://{fallback}", 2, record) for name in ("missing first", "unreadable first")
+    }
+    assert [json.loads(r.value) for r in spark.read.parquet(sink.path).collect()] == [record, record]
+    assert {r.dataset: (r.uri, r.published, r.rejected_lines, len(r.failures)) for r in report.collect()} == {
+        "missing first": (f"file://{fallback}", 1, 1, 1),
+        "unreadable first": (f"file://{fallback}", 1, 1, 2),
+        "empty first": (f"file://{empty}", 0, 0, 0),
+        "none": (None, 0, 0, 1),
+    }
+
+
+def test_object_store_reader_lists_and_reads(spark, tmp_path):
+    stored = tmp_path / "a.csv"
+    stored.write_bytes(b"id\n1\n")
+    files = landing.read_object_store(spark, [str(stored)])
+    assert [r.fields for r in landing.csv_records(files).collect()] == [{"id": "1"}]
