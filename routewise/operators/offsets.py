@@ -8,7 +8,7 @@ raised to it, so a restart skips expired offsets instead of failing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewise.config import DEFAULT_MAX_BROADCAST_ROWS, MAX_BROADCAST_ROWS_CONF, conf_int, materialize
@@ -117,6 +117,34 @@ def lost_offsets(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def offset_gaps(records: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
+    """Ranges of offsets missing between the lowest and highest offset of each partition.
+
+    Offsets are compared within buckets of ``bucket_size``; the ends of the
+    buckets then show the gaps between them, so no task holds a whole
+    partition of the topic.
+    """
+    bucket = F.floor(F.col("offset") / F.lit(bucket_size)).alias("bucket")
+    offsets = records.select("partition", "offset", bucket).distinct()
+    in_bucket = Window.partitionBy("partition", "bucket").orderBy("offset")
+    within = offsets.select("partition", F.lag("offset").over(in_bucket).alias("before"), F.col("offset").alias("after"))
+    ends = records.select("partition", "offset", bucket).groupBy("partition", "bucket").agg(
+        F.min("offset").alias("low"), F.max("offset").alias("high")
+    )
+    over_buckets = Window.partitionBy("partition").orderBy("bucket")
+    between = ends.select("partition", F.lag("high").over(over_buckets).alias("before"), F.col("low").alias("after"))
+    return (
+        within.unionByName(between)
+        .where(F.col("after") > F.col("before") + 1)
+        .select(
+            "partition",
+            (F.col("before") + 1).alias("first_missing"),
+            (F.col("after") - 1).alias("last_missing"),
+            (F.col("after") - F.col("before") - 1).alias("missing"),
+        )
+    )
+
+
 # Reference statements in standard SQL over the tables registered under their
 # own names; the tests compare the operators above with them.
 
@@ -135,6 +163,13 @@ GROUP BY value
 HAVING count(*) >= 2
 """
 
+OFFSET_GAPS_SQL = """
+SELECT "partition", before + 1 AS first_missing, "offset" - 1 AS last_missing, "offset" - before - 1 AS missing
+FROM (SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "partition" ORDER BY "offset") AS before
+      FROM (SELECT DISTINCT "partition", "offset" FROM topic_records) AS o) AS pairs
+WHERE "offset" - before > 1
+"""
+
 LOST_OFFSETS_SQL = """
 WITH latest AS (
     SELECT query_name, "partition", arg_max(next_offset, batch_id) AS next_offset
@@ -180,8 +215,6 @@ def late_messages(messages: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     of all earlier buckets, and a window within each bucket (at most
     ``bucket_size`` rows) adds the earlier rows of the same bucket.
     """
-    from pyspark.sql import Window
-
     part = ["topic", "partition"]
     m = messages.select(*part, "offset", "timestamp").withColumn(
         "_bucket", F.floor(F.col("offset") / F.lit(bucket_size))

@@ -163,14 +163,20 @@ def labelled_records(records: DataFrame, lookup: CityLookup, keep: tuple[str, ..
 def route_labels(records: DataFrame, lookup: CityLookup, keep: tuple[str, ...] = KEY) -> DataFrame:
     """Per message: strict route and how many valid and alert records the total policy makes.
 
-    Copies collapse on compact (key, element, route) rows with map-side
-    partial aggregation; the per-message count then groups those few rows by
-    the message key.
+    One shuffle of counts by message. Each landed copy of a message gives the
+    same rows and one first row, so the counts are divided by the first rows.
     """
-    rows = collapse_copies(labelled_records(records, lookup, keep), keep)
-    return rows.groupBy(*keep, "strict_route").agg(
-        F.count_if(F.col("route") == VALID).cast("long").alias("total_valid"),
-        F.count_if(F.col("route") == ALERT).cast("long").alias("total_alert"),
+    copies = F.count_if(F.coalesce(F.col("element"), F.lit(0)) == 0)
+    counts = labelled_records(records, lookup, keep).groupBy(*keep, "strict_route").agg(
+        F.count_if(F.col("route") == VALID).alias("_valid"),
+        F.count_if(F.col("route") == ALERT).alias("_alert"),
+        copies.alias("_copies"),
+    )
+    return counts.select(
+        *keep,
+        "strict_route",
+        F.expr("_valid div _copies").alias("total_valid"),
+        F.expr("_alert div _copies").alias("total_alert"),
     )
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routewise.operators import customers as cu
 from routewise.operators import offsets as off
 from routewise.operators import routing as rt
 from routewise.operators.lookup import CityLookup
@@ -104,6 +105,35 @@ def lost_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return off.lost_offsets(t.topic_records(), t.commits())
 
 
+def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranges of offsets that were lost inside each topic partition."""
+    return off.offset_gaps(Tables(spark, folder).topic_records())
+
+
+# -- customers ----------------------------------------------------------------
+
+
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer's record with the time it held."""
+    return cu.customer_history(ps.parse_records(Tables(spark, folder).records()))
+
+
+def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers registered under several ids, by shared email addresses."""
+    return cu.duplicate_customers(ps.parse_records(Tables(spark, folder).records()))
+
+
+def field_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing, empty, blank, padded and clean values of each customer field."""
+    return cu.field_quality(Tables(spark, folder).records())
+
+
+def suggest_cities(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary cities that unknown locations miss by one typing error."""
+    t = Tables(spark, folder)
+    return cu.suggest_cities(t.records(), t.lookup())
+
+
 # -- lookup -------------------------------------------------------------------
 
 
@@ -319,3 +349,9 @@ def route_csv_exports_batch(spark: SparkSession, folder: str) -> DataFrame:
         "dataset", "line_no", rt.total_route().alias("route"), "id", "first_name", "last_name", "age", "email",
         F.col("location").alias("country"),
     )
+
+
+def fallback_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """What publishing an export from its fallback copy would lose or add."""
+    t = Tables(spark, folder)
+    return ld.fallback_differences(t.source_candidates(), t.landing_files())

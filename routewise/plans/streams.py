@@ -30,6 +30,7 @@ from routewise.sinks.rest import (
 from routewise.sources.topic import TopicSource
 from routewise.streaming import aggregates as agg
 from routewise.streaming import strict_job as sj
+from routewise.streaming.customers_job import read_current_customers, start_current_customers
 from routewise.streaming.runner import AVAILABLE_NOW, await_all
 from routewise.streaming.total_job import FIXED_INTERVAL, JdbcRouteWriter, RestRouteWriter, start_total_job
 
@@ -274,3 +275,11 @@ def jdbc_route_tables(spark: SparkSession, folder: str) -> DataFrame:
         for table in (VALID_TABLE, ALERT_TABLE)
     ]
     return tables[0].unionByName(tables[1])
+
+
+def current_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per customer, kept by a stream over the whole topic."""
+    t = Tables(spark, folder)
+    run = new_run_dir(spark, "current-customers")
+    await_all([start_current_customers(spark, _source(t), run, f"{run}/checkpoint", AVAILABLE_NOW)])
+    return read_current_customers(spark, run, t.lookup())

@@ -101,6 +101,31 @@ def publish_counts(candidates: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def fallback_differences(candidates: DataFrame, files: DataFrame) -> DataFrame:
+    """Per dataset with two or more existing copies: records the best two share, and those only one has.
+
+    Records are equal when their field names and values are; each is counted as often as it stands.
+    """
+    paths = files.select(F.col("path").alias("uri"))
+    existing = candidates.join(paths, "uri", "left_semi").groupBy("dataset")
+    ranked = existing.agg(F.array_sort(F.collect_set(F.struct("priority", "uri"))).alias("copies"))
+    pairs = ranked.where(F.size("copies") > 1).select(
+        "dataset", F.col("copies")[0]["uri"].alias("primary_uri"), F.col("copies")[1]["uri"].alias("fallback_uri")
+    )
+    sides = pairs.select(
+        "dataset", F.explode(F.create_map(F.lit("primary"), "primary_uri", F.lit("fallback"), "fallback_uri")).alias("side", "path")
+    )
+    records = csvfile.read_records(files.join(sides, "path"), carry=["dataset", "side"])
+    counted = records.groupBy("dataset", F.array_sort(F.map_entries("fields")).alias("record")).agg(
+        F.count_if(F.col("side") == "primary").alias("p"), F.count_if(F.col("side") == "fallback").alias("f")
+    )
+    both = F.least("p", "f")
+    sums = counted.groupBy("dataset").agg(
+        F.sum(both).alias("in_both"), F.sum(F.col("p") - both).alias("only_primary"), F.sum(F.col("f") - both).alias("only_fallback")
+    )
+    return pairs.join(sums, "dataset", "left").fillna(0, ["in_both", "only_primary", "only_fallback"])
+
+
 def customer_records(candidates: DataFrame, files: DataFrame) -> DataFrame:
     """Publishable records of the chosen sources with the six customer fields
     taken by exact header name (a header lacking a name gives null)."""

@@ -34,12 +34,14 @@ def utc_hour(ts):
     return F.timestamp_micros(F.floor(F.unix_micros(ts) / F.lit(micros_per_hour)) * F.lit(micros_per_hour))
 
 
-def _start_snapshots(spark: SparkSession, schema: StructType, folder: str) -> None:
+def start_snapshots(spark: SparkSession, schema: StructType, folder: str) -> None:
     """An empty snapshot, so that the folder can be read before the first batch."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{folder}/batch_id=-1")
 
 
-def _snapshot_writer(folder: str, finish=None):
+def snapshot_writer(folder: str, finish=None):
+    """A ``foreachBatch`` function that writes ``finish(batch)`` under its batch id; a repeated batch replaces itself."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish is not None else batch
         (
@@ -64,8 +66,8 @@ def start_routes_by_hour(
     """Write the complete result after every batch, one snapshot per batch id
     (idempotent when a batch is re-run)."""
     agg = routes_by_hour_stream(spark, source, lookup.snapshot())
-    _start_snapshots(spark, agg.schema, folder)
-    w = agg.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(folder)).option(
+    start_snapshots(spark, agg.schema, folder)
+    w = agg.writeStream.outputMode("complete").foreachBatch(snapshot_writer(folder)).option(
         "checkpointLocation", checkpoint
     )
     return with_trigger(w, trigger).start()
@@ -89,7 +91,7 @@ def start_unmatched_heavy_hitters(
     messages = distinct_messages(read_topic_stream(spark, source), deduplicate=not source.is_kafka)
     summary = rt.heavy_key_sketch(rt.unmatched_keys(messages, lookup.snapshot()), max_items_tracked)
     w = summary.writeStream.outputMode("complete").foreachBatch(
-        _snapshot_writer(folder, lambda b: rt.heavy_keys_from_sketch(b, min_share))
+        snapshot_writer(folder, lambda b: rt.heavy_keys_from_sketch(b, min_share))
     ).option("checkpointLocation", checkpoint)
     return with_trigger(w, trigger).start()
 
