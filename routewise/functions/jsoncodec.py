@@ -21,6 +21,8 @@ _CORRUPT = "_corrupt_record"
 
 # How the parser spells a decimal number that may have lost digits.
 _ROUNDED = r"^-?\d+\.\d{10,}$|^-?\d+\.\d+E-?\d+$|^-?\d{10,}\.\d+$"
+_HOLDS_ROUNDED = r"\d\.\d{10}|\d\.\d+E-?\d|\d{10}\.\d"
+_LONG_NUMBER = r"[\d.]{16}"
 
 # Parser options: standard JSON plus single quotes; NaN/Infinity are rejected.
 _PARSE_OPTIONS = {
@@ -71,19 +73,45 @@ def split_json_array(text: Column) -> Column:
     """Items of a top-level JSON array as their JSON text; null when not an array.
 
     A string item comes as an empty JSON string: what it holds is no record, even if it
-    looks like one.
+    looks like one. An item with a number that the parser rounds is written anew with all digits.
     """
     options = {"allowNonNumericNumbers": "false"}
     items = F.from_json(text, T.ArrayType(T.StringType()), options)
-    kinds = F.transform(F.from_json(text, T.ArrayType(T.VariantType()), options), F.schema_of_variant)
+    variants = F.from_json(text, T.ArrayType(T.VariantType()), options)
+    kinds = F.transform(variants, F.schema_of_variant)
+
+    def record(item: Column, i: Column) -> Column:
+        exact = F.coalesce(F.to_json(F.get(variants, i)), item)
+        return F.when(F.get(kinds, i) == "STRING", F.lit('""')).when(item.rlike(_HOLDS_ROUNDED), exact).otherwise(item)
+
     records = F.when(
         # Only items that hold braces within a string can pass for records.
-        text.rlike(r"""["'][ \t\r\n]*\{"""),
-        F.transform(items, lambda item, i: F.when(F.get(kinds, i) == "STRING", F.lit('""')).otherwise(item)),
+        text.rlike(r"""["'][ \t\r\n]*\{""") | text.rlike(_LONG_NUMBER),
+        F.transform(items, record),
     ).otherwise(items)
     return F.when(text.rlike(r"^[ \t\r\n]*\["), records)
 
 
+def key_names(text: Column) -> Column:
+    """Names of the top-level keys of a JSON object, repeated ones included."""
+    return F.map_keys(F.from_json(text, T.MapType(T.StringType(), T.StringType()), _PARSE_OPTIONS))
+
+
+def id_type(text: Column, value: Column, keys: Column) -> Column:
+    """JSON type of the ``id`` of an object, given its ``value`` as text and the object's ``keys``."""
+    kind = F.schema_of_variant(F.from_json(text, "struct<id variant>", _PARSE_OPTIONS).getField("id"))
+    return (
+        F.when(~F.array_contains(keys, "id"), "missing")
+        .when(value.isNull(), "null")
+        .when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        # An object that repeats a key has no variant.
+        .when(kind.startswith("OBJECT") | (kind.isNull() & value.startswith("{")), "object")
+        .when(kind.startswith("ARRAY") | kind.isNull(), "array")
+        .otherwise("number")
+    )
+
+
 def clean_struct(fields: Iterable[str] = CLEAN_FIELDS) -> Column:
     """Struct of the clean output columns, in output order."""
     return F.struct(*[F.col(f) for f in fields])

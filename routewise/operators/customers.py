@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from routewise.config import materialize
-from routewise.functions.text import strip_unicode
+from routewise.functions.text import dictionary_key, strip_unicode
 from routewise.operators.components import connected_components
 from routewise.operators.lookup import CityLookup
 from routewise.operators.parse import parse_envelope
@@ -95,6 +95,47 @@ def duplicate_customers(records: DataFrame) -> DataFrame:
     return ids.join(sizes, "customer").select("id", "customer", "ids")
 
 
+def customer_states(valid: DataFrame, lookup: CityLookup, dictionary: DataFrame) -> DataFrame:
+    """``valid`` messages (location in ``country``) with the ``state`` of their city, and ``state_source``, what it rests on.
+
+    The place after the city in the location is compared with the states that the
+    ``dictionary`` lists for that city:
+
+    * ``unlisted``: it lists none;
+    * ``named``: the place is one of them;
+    * ``contradicted``: another place is named, so the match is probably false;
+    * ``only``: no place is named and the city is in one state;
+    * ``ambiguous``: no place is named and several states have such a city.
+    """
+    state = F.struct(dictionary_key("state_short").alias("short"), dictionary_key("state_full").alias("full"))
+    lines = dictionary.select(dictionary_key("city").alias("_city"), state.alias("_state")).where("_state.short <> ''")
+    # A city has at most as many entries as there are spellings of states.
+    states = lines.groupBy("_city").agg(F.collect_set("_state").alias("_states"))
+    if lookup.broadcastable:
+        states = F.broadcast(states)
+
+    keyed = lookup.with_keys(valid, "country")
+    place = dictionary_key(F.get(F.split("country", ","), F.lit(1)))
+    keyed = keyed.withColumn("_city", F.when(F.col("_exact"), F.col("_k1")).otherwise(F.col("_k2")))
+    keyed = keyed.withColumn("_place", F.when(~F.col("_exact") & (place != ""), place))
+    found = keyed.join(states, "_city", "left")
+
+    named = F.filter("_states", lambda s: (s.short == F.col("_place")) | s.full.eqNullSafe(F.col("_place")))
+    shorts = F.array_distinct(F.transform("_states", lambda s: s.short))
+    source = (
+        F.when(F.col("_states").isNull(), "unlisted")
+        .when(F.col("_place").isNotNull() & (F.size(named) > 0), "named")
+        .when(F.col("_place").isNotNull(), "contradicted")
+        .when(F.size(shorts) == 1, "only")
+        .otherwise("ambiguous")
+    )
+    found = found.withColumn("state_source", source)
+    state = F.when(F.col("state_source") == "named", F.array_min(F.transform(named, lambda s: s.short))).when(
+        F.col("state_source") == "only", F.get(shorts, F.lit(0))
+    )
+    return found.withColumn("state", state).select(*valid.columns, "state", "state_source")
+
+
 _QUALITIES = ("missing", "empty", "blank", "padded", "clean")
 
 

@@ -117,6 +117,72 @@ def lost_offsets(records: DataFrame, commits: DataFrame) -> DataFrame:
     )
 
 
+def _next_mark(rows: DataFrame, marks: DataFrame, value: str, mark: str, span: int, down: bool) -> DataFrame:
+    """Add to ``rows`` the nearest ``mark`` of their partition at or below (``down``), or at or above, ``value``.
+
+    Both are integers. Rows are sorted with the marks within spans of values, and
+    the marks alone give each span the nearest one outside it, so that no task
+    holds a whole partition of the topic. Rows with no such mark are dropped.
+    """
+    sign = 1 if down else -1
+    both = rows.withColumn("_at", F.col(value)).unionByName(
+        marks.select("partition", F.col(mark).alias("_at"), F.col(mark).alias("_mark")).distinct(), allowMissingColumns=True
+    )
+    both = both.withColumn("_span", F.floor(F.col("_at") / F.lit(span)))
+    ordered = Window.partitionBy("partition", "_span").orderBy(F.col("_at") * sign, F.col("_mark").isNull())
+    near = both.withColumn("_near", F.last("_mark", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+
+    best = F.max if down else F.min
+    spans = both.groupBy("partition", "_span").agg(best("_mark").alias("_best"))
+    before = Window.partitionBy("partition").orderBy(F.col("_span") * sign).rowsBetween(Window.unboundedPreceding, -1)
+    outside = spans.select("partition", "_span", best("_best").over(before).alias("_outside"))
+    joined = near.where(F.col("_mark").isNull()).join(outside, ["partition", "_span"])
+    found = joined.withColumn(mark, F.coalesce("_near", "_outside")).where(F.col(mark).isNotNull())
+    return found.drop("_at", "_mark", "_span", "_near", "_outside")
+
+
+def sink_lag_history(
+    records: DataFrame, commits: DataFrame, offset_span: int = 1 << 16, time_span: int = 60_000_000
+) -> DataFrame:
+    """Per commit of a sink query: how many messages were waiting, and since when.
+
+    A message waits at a commit if its offset is at or above the committed one and
+    its timestamp (in spans of ``time_span`` microseconds) is not after the commit.
+
+    Messages are first counted between neighbouring commits, by offset and by time.
+    What is left has the size of the commit log. There, offsets are ranked and the
+    ranks from a commit's own upwards are cut into blocks of 1, 2, 4 ... ranks: each
+    count goes to its blocks, and a running sum by time in a block answers all
+    commits that need it. So no commit is compared with each message or count.
+    """
+    commits = commits.select("query_name", "batch_id", "partition", "committed_at", "next_offset").distinct()
+    marks = commits.select("partition", "next_offset", F.unix_micros("committed_at").alias("_time"))
+    messages = records.select("partition", "offset", F.unix_micros("timestamp").alias("_sent")).distinct()
+    passed = _next_mark(messages, marks, "offset", "next_offset", offset_span, down=True)
+    passed = materialize(passed.groupBy("partition", "next_offset", "_sent").agg(F.count("*").alias("_n")))
+    seen = _next_mark(passed, marks, "_sent", "_time", time_span, down=False)
+    counts = seen.groupBy("partition", "next_offset", "_time").agg(F.sum("_n").alias("_n"), F.min("_sent").alias("_oldest"))
+
+    partition = Window.partitionBy("partition")
+    ranks = marks.select("partition", "next_offset").distinct()
+    ranks = ranks.withColumn("_rank", F.row_number().over(partition.orderBy("next_offset")))
+    ranks = ranks.withColumn("_levels", F.sequence(F.lit(0), F.length(F.bin(F.count("*").over(partition))) - 1))
+
+    def in_blocks(rows: DataFrame, rank: str) -> DataFrame:
+        leveled = rows.join(ranks, ["partition", "next_offset"]).withColumn("_level", F.explode("_levels"))
+        return leveled.withColumn("_block", F.expr(f"shiftright({rank}, _level)")).drop("_rank", "_levels")
+
+    # The ranks above r - 1 are the right-hand neighbours of the even blocks that hold it.
+    added = in_blocks(counts, "_rank").where("_block % 2 = 1").drop("next_offset")
+    asked = in_blocks(commits.withColumn("_time", F.unix_micros("committed_at")), "_rank - 1").where("_block % 2 = 0")
+    both = asked.withColumn("_block", F.col("_block") + 1).unionByName(added, allowMissingColumns=True)
+    until = Window.partitionBy("partition", "_level", "_block").orderBy("_time")
+    sums = both.withColumn("_n", F.sum("_n").over(until)).withColumn("_oldest", F.min("_oldest").over(until))
+    return sums.where("query_name is not null").groupBy(*commits.columns).agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("waiting"), F.timestamp_micros(F.min("_oldest")).alias("oldest_waiting")
+    )
+
+
 def offset_gaps(records: DataFrame, bucket_size: int = 1 << 16) -> DataFrame:
     """Ranges of offsets missing between the lowest and highest offset of each partition.
 
@@ -170,6 +236,15 @@ FROM (SELECT "partition", "offset", lag("offset") OVER (PARTITION BY "partition"
 WHERE "offset" - before > 1
 """
 
+SINK_LAG_HISTORY_SQL = """
+SELECT c.query_name, c.batch_id, c."partition", c.committed_at, c.next_offset,
+       count(m."offset") AS waiting, min(m."timestamp") AS oldest_waiting
+FROM (SELECT DISTINCT query_name, batch_id, "partition", committed_at, next_offset FROM committed_offsets) AS c
+LEFT JOIN (SELECT DISTINCT "partition", "offset", "timestamp" FROM topic_records) AS m
+    ON m."partition" = c."partition" AND m."offset" >= c.next_offset AND m."timestamp" <= c.committed_at
+GROUP BY ALL
+"""
+
 LOST_OFFSETS_SQL = """
 WITH latest AS (
     SELECT query_name, "partition", arg_max(next_offset, batch_id) AS next_offset

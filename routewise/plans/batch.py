@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.operators import customers as cu
+from routewise.operators import formats
 from routewise.operators import offsets as off
 from routewise.operators import routing as rt
 from routewise.operators.lookup import CityLookup
@@ -105,6 +106,17 @@ def lost_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return off.lost_offsets(t.topic_records(), t.commits())
 
 
+def sink_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each sink query was behind the topic at every commit."""
+    t = Tables(spark, folder)
+    return off.sink_lag_history(t.topic_records(), t.commits())
+
+
+def producer_formats(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per style of payload."""
+    return formats.producer_formats(Tables(spark, folder).records())
+
+
 def offset_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Ranges of offsets that were lost inside each topic partition."""
     return off.offset_gaps(Tables(spark, folder).topic_records())
@@ -128,6 +140,14 @@ def field_quality(spark: SparkSession, folder: str) -> DataFrame:
     return cu.field_quality(Tables(spark, folder).records())
 
 
+def customer_states(spark: SparkSession, folder: str) -> DataFrame:
+    """Strict-valid messages with the state of their city, and whether the location contradicts it."""
+    t = Tables(spark, folder)
+    lookup = t.lookup()
+    valid = rt.strict_valid_routed(t.records(), lookup).withColumn("country", F.col("location"))
+    return cu.customer_states(_one_per_message(valid, ["partition", "offset", *CLEAN]), lookup, t.dictionary_fields())
+
+
 def suggest_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Dictionary cities that unknown locations miss by one typing error."""
     t = Tables(spark, folder)
