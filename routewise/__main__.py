@@ -18,6 +18,7 @@ import argparse
 import sys
 
 from routewise.config import build_session
+from routewise.sources.topic import MAX_OFFSETS_PER_TRIGGER
 
 
 def _source(args):
@@ -111,7 +112,7 @@ def main(argv=None) -> None:
         sp.add_argument("--topic-path")
         sp.add_argument("--topic-glob", help="file name pattern of landed topic files in --topic-path")
         sp.add_argument("--bootstrap-servers")
-        sp.add_argument("--max-offsets-per-trigger", type=int)
+        sp.add_argument("--max-offsets-per-trigger", type=int, default=MAX_OFFSETS_PER_TRIGGER)
 
     def stream_args(sp):
         topic_args(sp)

@@ -65,15 +65,21 @@ class CityLookup:
         frozen._size = frozen._keys.count()
         return frozen
 
-    def _side(self, key: str, flag: str) -> DataFrame:
-        side = self.keys.select(F.col("city").alias(key), F.lit(True).alias(flag))
-        return F.broadcast(side) if self.broadcastable else side
+    def _flag(self, df: DataFrame, key: str, flag: str) -> DataFrame:
+        """Add ``flag``, true where ``key`` is in D and null elsewhere."""
+        side = self.keys.select(F.col("city").alias("_known_city"), F.lit(True).alias(flag))
+        if self.broadcastable:
+            return df.join(F.broadcast(side), F.col(key) == F.col("_known_city"), "left").drop("_known_city")
+        # Rows without a key would all meet in one task. No key of D starts with a
+        # space, so a space and a hash of the row spreads them and matches nothing.
+        spread = F.concat(F.lit(" "), F.xxhash64(*df.columns).cast("string"))
+        return df.join(side, F.coalesce(F.col(key), spread) == F.col("_known_city"), "left").drop("_known_city")
 
     def with_keys(self, df: DataFrame, location: str = "location", prefix: str = "_") -> DataFrame:
         """Add ``k1``, ``k2``, ``exact`` and ``prefix`` lookup columns (named with ``prefix``)."""
         k1, k2, ex, pr = (f"{prefix}k1", f"{prefix}k2", f"{prefix}exact", f"{prefix}prefix")
         keyed = df.withColumn(k1, lookup_key(F.col(location))).withColumn(k2, prefix_key(F.col(k1)))
-        joined = keyed.join(self._side(k1, ex), on=k1, how="left").join(self._side(k2, pr), on=k2, how="left")
+        joined = self._flag(self._flag(keyed, k1, ex), k2, pr)
         return joined.withColumn(ex, F.coalesce(F.col(ex), F.lit(False))).withColumn(
             pr, F.coalesce(F.col(pr), F.lit(False))
         )

@@ -272,15 +272,21 @@ def approx_top_unmatched_locations(
     lookup: CityLookup,
     min_share: float = 0.0075,
     max_items_tracked: int = 65536,
+    has_copies: bool = True,
 ) -> DataFrame:
-    """Heavy unknown location keys from one bounded-memory frequent-items sketch pass.
+    """Heavy unknown location keys from a frequent-items sketch.
+
+    Landed copies of a message must be collapsed first, which shuffles the keys. Where
+    the source has none (``has_copies=False``), one pass in bounded memory does it all.
 
     The sketch tracks at most ``max_items_tracked`` items per partial
     aggregate; its count error is far below ``min_share`` of all messages, so
     keys at 1% or more always pass the ``min_share`` cut and keys under 0.5%
     never do.
     """
-    keys = collapse_copies(unmatched_keys(records, lookup))
+    keys = unmatched_keys(records, lookup)
+    if has_copies:
+        keys = collapse_copies(keys)
     return heavy_keys_from_sketch(heavy_key_sketch(keys, max_items_tracked), min_share)
 
 

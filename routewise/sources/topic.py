@@ -15,6 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from routewise.schemas import MESSAGE_KEY, TOPIC_SCHEMA
 
 
+#: Most messages, or files of a landed topic, that one micro-batch reads by default.
+MAX_OFFSETS_PER_TRIGGER = 50_000_000
+MAX_FILES_PER_TRIGGER = 1_000
+
+
 @dataclass(frozen=True)
 class TopicSource:
     """Where the input messages come from.
@@ -23,7 +28,8 @@ class TopicSource:
     selects its files by glob); ``bootstrap_servers`` and ``topic`` name a
     Kafka topic instead. ``max_offsets_per_trigger``
     bounds a micro-batch on Kafka; ``max_files_per_trigger`` does so on a
-    landed folder.
+    landed folder. So the first batch of a new query is not the whole retained
+    topic; None lifts the bound.
     """
 
     path: str | None = None
@@ -32,8 +38,8 @@ class TopicSource:
     topic: str = "customers-raw"
     starting_offsets: str = "earliest"
     fail_on_data_loss: bool = False
-    max_offsets_per_trigger: int | None = None
-    max_files_per_trigger: int | None = None
+    max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER
+    max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
     min_partitions: int | None = None
     kafka_options: dict[str, str] = field(default_factory=dict)
 

@@ -40,7 +40,10 @@ def start_snapshots(spark: SparkSession, schema: StructType, folder: str) -> Non
 
 
 def snapshot_writer(folder: str, finish=None):
-    """A ``foreachBatch`` function that writes ``finish(batch)`` under its batch id; a repeated batch replaces itself."""
+    """A ``foreachBatch`` function that writes ``finish(batch)`` under its batch id; a repeated batch replaces itself.
+
+    Snapshots of earlier batches are never removed: how long they stay is up to the owner of ``folder``.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = finish(batch) if finish is not None else batch

@@ -144,6 +144,21 @@ def test_large_dictionary_falls_back_to_shuffle_join(spark, messages, lookup):
     assert got == {i: c[1] for i, c in enumerate(CASES)}
 
 
+def test_rows_without_a_key_are_spread_in_a_shuffled_lookup(spark, lookup):
+    rows = spark.range(2000).withColumn("location", F.lit(None).cast("string"))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tagged = CityLookup(lookup.keys, max_broadcast_keys=0).tag(rows).withColumn("task", F.spark_partition_id())
+        sizes = [r["count"] for r in tagged.where("not matched").groupBy("task").count().collect()]
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
 def test_dictionary_scan_fields(spark):
     lines = ["a|b", '"x|y"|"q""r"|', "   ", "", "c|d|e|f|g|h|i", "|IL"]
     df = spark.createDataFrame(list(enumerate(lines, 1)), "line_no long, line string")
