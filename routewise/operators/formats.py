@@ -21,9 +21,11 @@ def _key_case(keys: Column) -> Column:
     return F.when(upper & lower, "mixed").when(upper, "upper").otherwise("lower")
 
 
-def _spacing(text: Column) -> Column:
-    """``spaced`` if white space stands between two tokens of the object that ``text`` starts with."""
-    bare = F.regexp_replace(text, _STRINGS, "s")
+def _spacing(bare: Column) -> Column:
+    """``spaced`` if white space stands between two tokens of the object that the text starts with.
+
+    ``bare`` is the text without its strings.
+    """
     marks = F.regexp_extract_all(bare, F.lit(r"[{}\[\]]|[ \t\r\n]+"), F.lit(0))
 
     def step(state: Column, mark: Column) -> Column:
@@ -38,8 +40,12 @@ def _spacing(text: Column) -> Column:
 
     start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("ended"), F.lit(False).alias("spaced"))
     spaced = F.aggregate(marks, start, step, lambda state: state.spaced)
-    # Most payloads have no white space between tokens and need no walk over their brackets.
-    return F.when(bare.rlike(r"[ \t\r\n]") & spaced, "spaced").otherwise("compact")
+    # Only white space that follows an inner object needs the walk over all brackets.
+    return (
+        F.when(bare.rlike(r"^[ \t\r\n]*\{[^{} \t\r\n]*[ \t\r\n]"), "spaced")
+        .when(bare.rlike(r"[ \t\r\n]") & spaced, "spaced")
+        .otherwise("compact")
+    )
 
 
 def producer_formats(records: DataFrame) -> DataFrame:
@@ -51,11 +57,12 @@ def producer_formats(records: DataFrame) -> DataFrame:
     """
     key = ("topic", "partition", "offset", "timestamp")
     parsed = parse_envelope(records, key, keep_text=True)
-    parsed = parsed.select(*key, "p", "_text", key_names(F.col("_text")).alias("_keys"))
+    bare = F.regexp_replace("_text", _STRINGS, "s").alias("_bare")
+    parsed = parsed.select(*key, "p", "_text", bare, key_names(F.col("_text")).alias("_keys"))
     others = F.array_sort(F.array_distinct(F.array_except("_keys", F.array(*map(F.lit, CUSTOMER_FIELDS)))))
     style = {
         "key_case": _key_case(F.col("_keys")),
-        "spacing": _spacing(F.col("_text")),
+        "spacing": _spacing(F.col("_bare")),
         "id_type": id_type(F.col("_text"), F.col("p.id"), F.col("_keys")),
         "other_keys": F.array_join(others, ","),
     }
