@@ -105,3 +105,14 @@ def test_text_that_the_vocabulary_lacks_is_rejected(make_docs, pieces):
     kept = {r.doc_id: r.kept for r in quality.judge(make_docs(rows, lang=["en"] * len(rows)), pieces).collect()}
     assert not kept.pop(99)
     assert all(kept.values())
+
+
+def test_symbols_between_words_are_rejected(make_docs, pieces):
+    """Junk made up of ordinary words, which the vocabulary has, is still far from fluent text."""
+    rng, words = random.Random(9), "the door of a house in town was open and nobody could say who had left it so late at night".split()
+    usual = [" ".join(rng.choices(words, k=rng.choice((40, 300)))) for _ in range(120)]
+    junk = [" ".join(w + rng.choice(("***", "%%%", "$$$")) for w in rng.choices(words, k=k)) for k in (40, 300)]
+    rows = [*enumerate(usual), *enumerate(junk, 900)]
+    kept = {r.doc_id: r.kept for r in quality.judge(make_docs(rows, lang=["en"] * len(rows)), pieces).collect()}
+    assert not kept.pop(900) and not kept.pop(901)
+    assert sum(kept.values()) >= 118
