@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType
 
-from routewise.llm.common import LONG, arrow_map, documents, packed, ragged, staged, unpacked, whole_partition
+from routewise.llm.common import LONG, arrow_map, by_range, documents, packed, ragged, staged, unpacked, whole_partition
 from routewise.llm.components import connected_components, local_components
 from routewise.llm.words import SPACES, mixed, split_words, text_blocks, word_mask
 
@@ -33,6 +33,8 @@ GROUPS, FULL = 64, 65_535
 BANDS, BAND_ROWS = 46, 3
 BLOCK_ROWS = 20_000
 LEAF, FAN_OUT = 16, 8
+#: Texts of a family that are compared with all others before any other pair.
+REPRESENTATIVES = 8
 FILTER_BITS = 1 << 26
 
 _WORD_BYTES = word_mask(SPACES)
@@ -149,11 +151,26 @@ class CountTree:
             open_tiles += [tile[half:], tile[:half]]
         return np.concatenate(done)
 
-    def pairs(self):
-        """Blocks of pairs of distinct points that the bound does not rule out."""
+    def pairs(self, label: np.ndarray | None = None):
+        """Blocks of pairs of distinct points that the bound does not rule out.
+
+        Given a ``label`` for each point, boxes that hold only points of one label are not compared.
+        """
+        label = np.arange(len(self.order)) if label is None else label[self.order]
+        labels, width = [(label, label)], LEAF
+        for points, _, _ in self.levels[:-1]:
+            cut = np.arange(0, len(points), width)
+            labels.append((np.minimum.reduceat(labels[-1][0], cut), np.maximum.reduceat(labels[-1][1], cut)))
+            width = FAN_OUT
         stack = [(len(self.levels) - 1, np.zeros(1, dtype=np.int64), np.zeros(1, dtype=np.int64))]
         while stack:
             level, a, b = stack.pop()
+            if level and len(a) > 4096:  # the rest waits, so that few pairs are held at a time
+                stack.append((level, a[4096:], b[4096:]))
+                a, b = a[:4096], b[:4096]
+            low, high = labels[level]
+            mixed_labels = np.minimum(low[a], low[b]) != np.maximum(high[a], high[b])
+            a, b = a[mixed_labels], b[mixed_labels]
             upper, least, most = self.levels[level]
             keep = np.zeros(len(a), dtype=bool)
             for at in range(0, len(a), 8192):
@@ -166,12 +183,10 @@ class CountTree:
                 yield self.order[a], self.order[b]
                 continue
             width, below = (LEAF if level == 1 else FAN_OUT), len(self.levels[level - 1][0])
-            for at in range(0, len(a), 4096):
-                i, j = a[at : at + 4096, None, None] * width, b[at : at + 4096, None, None] * width
-                i, j = np.broadcast_arrays(i + np.arange(width)[:, None], j + np.arange(width))
-                i, j = i.ravel(), j.ravel()
-                fits = (i < below) & (j < below) & ((i < j) if level == 1 else (i <= j))
-                stack.append((level - 1, i[fits], j[fits]))
+            i, j = np.broadcast_arrays(a[:, None, None] * width + np.arange(width)[:, None], b[:, None, None] * width + np.arange(width))
+            i, j = i.ravel(), j.ravel()
+            fits = (i < below) & (j < below) & ((i < j) if level == 1 else (i <= j))
+            stack.append((level - 1, i[fits], j[fits]))
 
 
 def in_blocks(rows: DataFrame, key: str, limit: int) -> DataFrame:
@@ -265,35 +280,54 @@ def only_members(docs: DataFrame, members: DataFrame) -> DataFrame:
     return arrow_map(docs.select("node", "text", place.alias("place")), keep, ("node", LONG), ("text", StringType()))
 
 
-def _true_links(k: int, similarity: int):
-    """Links between the texts of one family, checked on the sets; a tree of links for each component."""
+def set_components(hashes: np.ndarray, bounds: np.ndarray, similarity: int) -> np.ndarray:
+    """For each set the first of its component; links are checked on the sets themselves.
 
-    def join(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        sizes, counts = np.diff(bounds), count_vectors(hashes, bounds)
-        n = len(sizes)
-        partners: list[list[np.ndarray]] = [[] for _ in range(n)]
-        for a, b in CountTree(counts, sizes, similarity).pairs():
+    Only the components are kept, never the pairs. Each of a few representatives is compared
+    with all sets first, which joins most near copies of one text; after that, only pairs
+    in different components are looked at.
+    """
+    sizes, n = np.diff(bounds), len(bounds) - 1
+    _, term = np.unique(hashes, return_inverse=True)
+    marked, label = np.zeros(len(hashes), dtype=bool), np.arange(n)
+
+    def link(one: int, others: np.ndarray) -> None:
+        own = term[bounds[one] : bounds[one + 1]]
+        marked[own] = True
+        for at in range(0, len(others), 1024):
+            part = others[at : at + 1024]
+            part = part[label[part] != label[one]]
+            ends = np.concatenate(([0], np.cumsum(sizes[part])))
+            shared = by_range(marked[term[ragged(bounds[part], sizes[part])]], ends)
+            found = label[part[may_link(shared, sizes[one], sizes[part], similarity)]]
+            if len(found):
+                joined = np.zeros(n, dtype=bool)
+                joined[found] = joined[label[one]] = True
+                label[joined[label]] = min(label[one], found.min())
+        marked[own] = False
+
+    if n > LEAF:
+        reached = np.zeros(n, dtype=bool)
+        for _ in range(REPRESENTATIVES):
+            if reached.all():
+                break
+            one = int(np.argmin(reached))
+            link(one, np.arange(n))
+            reached |= label == label[one]
+    if label.any():
+        for a, b in CountTree(count_vectors(hashes, bounds), sizes, similarity).pairs(label.copy()):
+            apart = label[a] != label[b]
+            a, b = a[apart], b[apart]
             order = np.argsort(a, kind="stable")
             a, b = a[order], b[order]
             cut = np.flatnonzero(np.diff(a, prepend=-1))
-            for i, found in zip(a[cut], np.split(b, cut[1:])):
-                partners[i].append(found)
-        _, term = np.unique(hashes, return_inverse=True)
-        text = np.repeat(np.arange(n), sizes)
-        order = np.argsort(term, kind="stable")
-        posting, start = text[order], np.concatenate(([0], np.cumsum(np.bincount(term))))
-        ones, others = [], []
-        for i in range(n):
-            if partners[i]:
-                among = np.concatenate(partners[i])
-                terms = term[bounds[i] : bounds[i + 1]]
-                shared = np.bincount(posting[ragged(start[terms], start[terms + 1] - start[terms])], minlength=n)
-                found = among[may_link(shared[among], sizes[i], sizes[among], similarity)]
-                ones.append(np.full(len(found), i))
-                others.append(found)
-        if not ones:
-            return np.arange(n)
-        return local_components(n, np.concatenate(ones), np.concatenate(others))
+            for one, others in zip(a[cut], np.split(b, cut[1:])):
+                link(one, others)
+    return label
+
+
+def _true_links(k: int, similarity: int):
+    """Links between the texts of one family, checked on the sets; a tree of links for each component."""
 
     def find(batches):
         table = whole_partition(batches)
@@ -311,7 +345,7 @@ def _true_links(k: int, similarity: int):
                 hashes.append(part)
                 ends.append(inner[1:] + held)
                 held += len(part)
-            yield from _links(nodes[low:high], join(np.concatenate(hashes), np.concatenate(ends)))
+            yield from _links(nodes[low:high], set_components(np.concatenate(hashes), np.concatenate(ends), similarity))
 
     return find
 

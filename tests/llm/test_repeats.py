@@ -73,6 +73,20 @@ def test_near_duplicate_groups(make_docs, copied_rows, monkeypatch):
     assert set(map(tuple, shingle_join.near_duplicate_groups(make_docs(rows)).collect())) == want
 
 
+def test_many_near_copies_need_few_comparisons(monkeypatch):
+    """Copies of one text are joined through it; texts that only a chain links are found as well."""
+    rng = np.random.default_rng(6)
+    shared = rng.integers(0, 2**63, 200).astype(np.uint64)
+    sets = [np.sort(np.append(shared[rng.permutation(200)[:196]], rng.integers(0, 2**63, 4).astype(np.uint64))) for _ in range(3000)]
+    line = rng.integers(0, 2**63, 400).astype(np.uint64)
+    sets += [np.sort(line[at : at + 100]) for at in range(0, 300, 10)]
+    compared = []
+    monkeypatch.setattr(shingle_join, "may_link", lambda o, a, b, s, check=shingle_join.may_link: compared.append(np.size(o)) or check(o, a, b, s))
+    label = shingle_join.set_components(np.concatenate(sets), np.cumsum([0, *map(len, sets)]), 75)
+    assert label.tolist() == [0] * 3000 + [3000] * 30
+    assert sum(compared) < 500_000
+
+
 def test_tree_drops_no_linked_pair():
     """Every pair over the bound comes out of the tree, and no other."""
     rng = np.random.default_rng(5)
