@@ -31,10 +31,18 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group."""
-    groups = shingle_join.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(COLUMNS)
+    """One row of each near-duplicate group: that with the least id, or any if none has an id.
+
+    Rows are compared each on its own, also those that repeat an id or have none. A text
+    without words is like no other; of such rows one is kept for each id, and all without an id.
+    """
+    rows = staged(docs.select(*COLUMNS, F.monotonically_increasing_id().alias("row")), "numbered-documents")
+    groups = shingle_join.near_duplicate_groups(rows.select(F.col("row").alias("doc_id"), "text"))
+    groups = groups.withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id"), "row")
+    wordless = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    group = F.when(wordless.isNull(), F.col("component_id"))
+    first = groups.groupBy(group.alias("group"), wordless.alias("wordless")).agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("least"))
+    return rows.join(first.select("least.row"), "row", "left_semi").select(COLUMNS)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
