@@ -35,14 +35,16 @@ def normalised_words(text: str) -> list[bytes]:
     return text.encode().translate(_NORMAL).split()
 
 
-def build_automaton(items: tuple[tuple[str, str], ...], window: int) -> ahocorasick.Automaton | None:
-    """Patterns with their number of words and the items that hold them; None without patterns."""
+def build_automaton(items: tuple[tuple[str | None, str], ...], window: int) -> ahocorasick.Automaton | None:
+    """Patterns with their number of words and the named items that hold them; None without patterns."""
     patterns: dict[str, tuple[int, set[str]]] = {}
     for item, text in items:
         words = normalised_words(text)
         for at in range(max(1, len(words) - window + 1) if words else 0):
             found = words[at : at + window]
-            patterns.setdefault(f" {b' '.join(found).decode()} ", (len(found), set()))[1].add(item)
+            _, holders = patterns.setdefault(f" {b' '.join(found).decode()} ", (len(found), set()))
+            if item is not None:
+                holders.add(item)
     if not patterns:
         return None
     automaton = ahocorasick.Automaton()
@@ -71,7 +73,7 @@ def original_spans(text: str, ranges: list[tuple[int, int]]) -> list[dict[str, i
     return [{"start": int(characters[words.first[a]]), "end": int(characters[words.end[b - 1]])} for a, b in ranges]
 
 
-def _search(items: tuple[tuple[str, str], ...], window: int):
+def _search(items: tuple[tuple[str | None, str], ...], window: int):
     def search(batches):
         automaton = build_automaton(items, window)
         for batch in batches:
@@ -115,17 +117,17 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
     ``hits`` are disjoint ranges of word numbers inside occurrences of a window of
     ``window`` words of an item (``item_id, text``); a shorter item is one window. ``items``
     names the items, as sorted strings, and ``passages`` gives the ranges as character
-    offsets. Null texts have no words, items without id or words are not searched, and
-    items that share an id count as one. Other columns are ignored.
+    offsets. Null texts have no words, items without words are not searched, those without an
+    id give hits but no name, and items that share an id count as one. Other columns are ignored.
     """
-    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("item is not null and text is not null")
+    benchmark = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").where("text is not null")
     total = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = -(-total // BLOCK_BYTES) or 1
     none = F.array().cast(ArrayType(SPAN))
     result = docs.select("doc_id", "text", F.lit(0).alias("n_words"), none.alias("hits"), F.array().cast("array<string>").alias("items"))
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block).collect()
-        items = tuple(sorted({(row["item"], row["text"]) for row in rows}))
+        items = tuple(sorted({(row["item"], row["text"]) for row in rows}, key=lambda i: (i[0] or "", i[1])))
         if block:
             result = staged(result, "benchmark-hits")
         result = arrow_map(

@@ -122,15 +122,15 @@ def test_benchmark_passages(spark, make_docs, copied_rows, monkeypatch, block_by
     windows = {}
     for item, text in items:
         words = WORD.findall(lowered(text))
-        for i in range(max(1, len(words) - 9) if words and item else 0):
-            windows.setdefault(tuple(words[i : i + 10]), set()).add(str(item))
+        for i in range(max(1, len(words) - 9) if words else 0):
+            windows.setdefault(tuple(words[i : i + 10]), set()).update([str(item)] if item else [])
     found = benchmark_overlap.find_benchmark(make_docs(copied_rows), spark.createDataFrame(items, "item_id int, text string")).collect()
     assert len(found) == len(copied_rows)
     for row in found:
         words, hit, names = WORD.findall(lowered(row.text)), set(), set()
         for size in set(map(len, windows)):
             for i in range(len(words) - size + 1):
-                if own := windows.get(tuple(words[i : i + size])):
+                if (own := windows.get(tuple(words[i : i + size]))) is not None:
                     hit.update(range(i, i + size))
                     names |= own
         assert {i for r in row.hits for i in range(r.start, r.end)} == hit
