@@ -7,8 +7,8 @@ whole pairs of boxes by that bound, and what is left is checked on the sets them
 
 In so many dimensions one tree over everything would compare nearly all of its leaves, so
 the trees are sharded. Texts that agree in ``BAND_ROWS`` min-hashes share a shard, in
-each of ``BANDS`` bands; a linked pair is in no common shard with a chance below 1e-11,
-which is like that of a hash collision. In the shards only the bound is tested. It leaves
+each of several bands; there are so many bands that a linked pair is in no common shard
+with a chance of about 1e-11, which is like that of a hash collision. In the shards only the bound is tested. It leaves
 few links; their components are the families, and each text and its set then
 travel to one family, where the exact join runs. Families and shards over ``BLOCK_ROWS``
 rows are split into blocks that meet pair by pair, so no task holds more than two blocks.
@@ -16,6 +16,8 @@ rows are split into blocks that meet pair by pair, so no task holds more than tw
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +32,7 @@ SHINGLE_WORDS = 5
 #: Least share, in hundredths, of the common shingles among all of two texts.
 SIMILARITY = 75
 GROUPS, FULL = 64, 65_535
-BANDS, BAND_ROWS = 46, 3
+BAND_ROWS, MISS_CHANCE = 3, 1.2e-11
 BLOCK_ROWS = 20_000
 LEAF, FAN_OUT = 16, 8
 #: Texts of a family that are compared with all others before any other pair.
@@ -38,8 +40,14 @@ REPRESENTATIVES = 8
 FILTER_BITS = 1 << 26
 
 _WORD_BYTES = word_mask(SPACES)
-_SEEDS = mixed(np.arange(1, 2 * BANDS * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).astype(np.uint32)
-_FACTORS, _SHIFTS = _SEEDS[::2] | np.uint32(1), _SEEDS[1::2]
+
+
+def band_count(similarity: int) -> int:
+    """Bands after which a pair of this similarity shares none with a chance of ``MISS_CHANCE`` at most."""
+    if not 1 <= similarity <= 100:
+        raise ValueError(f"similarity must be from 1 to 100, not {similarity}")
+    agree = (similarity / 100) ** BAND_ROWS
+    return 1 if agree == 1 else math.ceil(math.log(MISS_CHANCE) / math.log1p(-agree))
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,19 +82,21 @@ def most_overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
-def band_keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def band_keys(hashes: np.ndarray, starts: np.ndarray, bands: int) -> np.ndarray:
     """The keys of each non-empty set, one for each band."""
+    seeds = mixed(np.arange(1, 2 * bands * BAND_ROWS + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).astype(np.uint32)
+    factors, shifts = seeds[::2] | np.uint32(1), seeds[1::2]
     high = (hashes >> np.uint64(32)).astype(np.uint32)
-    keys = np.empty((len(starts), BANDS), dtype=np.uint64)
-    for band in range(BANDS):
+    keys = np.empty((len(starts), bands), dtype=np.uint64)
+    for band in range(bands):
         key = np.full(len(starts), band + 1, dtype=np.uint64)
         for i in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
-            key = mixed(key + np.minimum.reduceat((high ^ _SHIFTS[i]) * _FACTORS[i], starts))
+            key = mixed(key + np.minimum.reduceat((high ^ shifts[i]) * factors[i], starts))
         keys[:, band] = key
     return keys
 
 
-def _summaries(k: int):
+def _summaries(k: int, bands: int):
     """For each text: set size, a 128-bit digest of the set, its group counts and band keys."""
 
     def summarise(batches):
@@ -100,8 +110,8 @@ def _summaries(k: int):
                     starts = bounds[full]
                     for i, factor in enumerate((1, 0x9E3779B97F4A7C15)):
                         digests[i, full] = np.add.reduceat(mixed(hashes * np.uint64(factor)), starts)
-                    keys = band_keys(hashes, starts).ravel()
-                banded = np.concatenate(([0], np.cumsum(BANDS * (sizes > 0)))).astype(np.int32)
+                    keys = band_keys(hashes, starts, bands).ravel()
+                banded = np.concatenate(([0], np.cumsum(bands * (sizes > 0)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(low, high - low),
@@ -357,12 +367,12 @@ def near_duplicate_groups(docs: DataFrame, k: int = SHINGLE_WORDS, similarity: i
     of A-Z is ignored. A text of fewer than ``k`` words is one shingle; a null text or one
     without words has none and is linked with nothing. ``doc_id`` is an integer; rows that
     repeat it fall together, and rows without it keep a null component. Other columns are
-    ignored.
+    ignored. The lower the ``similarity``, the more bands are needed: 46 for 75, 189 for 50.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
     summary = staged(
         arrow_map(
-            docs, _summaries(k), ("node", LONG), ("n_shingles", LONG), ("digest_a", LONG), ("digest_b", LONG),
+            docs, _summaries(k, band_count(similarity)), ("node", LONG), ("n_shingles", LONG), ("digest_a", LONG), ("digest_b", LONG),
             ("counts", BinaryType()), ("keys", ArrayType(LongType())),
         ),
         "shingle-summaries",

@@ -73,6 +73,16 @@ def test_near_duplicate_groups(make_docs, copied_rows, monkeypatch):
     assert set(map(tuple, shingle_join.near_duplicate_groups(make_docs(rows)).collect())) == want
 
 
+def test_less_similar_pairs_share_a_band():
+    """Enough bands for pairs far below the usual similarity: 3,000 pairs with a third in common."""
+    rng = np.random.default_rng(4)
+    pairs = rng.integers(0, 2**63, (3000, 90)).astype(np.uint64)
+    sets = np.stack((pairs[:, :60], pairs[:, 30:]), axis=1).reshape(-1)
+    keys = shingle_join.band_keys(sets, np.arange(0, len(sets), 60), shingle_join.band_count(33)).reshape(3000, 2, -1)
+    assert (keys[:, 0] == keys[:, 1]).any(axis=1).all()
+    assert shingle_join.band_count(75) == 46
+
+
 def test_many_near_copies_need_few_comparisons(monkeypatch):
     """Copies of one text are joined through it; texts that only a chain links are found as well."""
     rng = np.random.default_rng(6)
