@@ -118,11 +118,8 @@ def _byte_hashes(data: np.ndarray, first: np.ndarray, end: np.ndarray, values: n
     return hashes
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, mask: np.ndarray, fold_case: bool = False) -> Words:
-    """Words of the texts ``data[offsets[i]:offsets[i+1]]``; ``mask`` tells word bytes.
-
-    ``fold_case`` gives A-Z the hashes of a-z.
-    """
+def word_ranges(data: np.ndarray, offsets: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of the texts ``data[offsets[i]:offsets[i+1]]`` start and end; ``mask`` tells word bytes."""
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = mask[data]
     starts = inside[:-1].copy()
@@ -132,11 +129,27 @@ def split_words(data: np.ndarray, offsets: np.ndarray, mask: np.ndarray, fold_ca
     stops = inside[:-1] & ~inside[1:]
     ends = offsets[1:][offsets[:-1] < offsets[1:]] - 1
     stops[ends] = inside[ends]
-    first, end = np.flatnonzero(starts), np.flatnonzero(stops) + 1
+    return np.flatnonzero(starts), np.flatnonzero(stops) + 1
+
+
+def split_words(data: np.ndarray, offsets: np.ndarray, mask: np.ndarray, fold_case: bool = False) -> Words:
+    """Words of the texts ``data[offsets[i]:offsets[i+1]]``; ``mask`` tells word bytes.
+
+    ``fold_case`` gives A-Z the hashes of a-z.
+    """
+    first, end = word_ranges(data, offsets, mask)
     hashes = _byte_hashes(data, first, end, _FOLDED_VALUES if fold_case else _BYTE_VALUES)
     return Words(first, end, np.searchsorted(first, offsets), hashes, data)
 
 
+def numbered_words(data: np.ndarray, first: np.ndarray, end: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+    """For each word its index among the distinct ones, and these; words are compared in full."""
+    bounds = np.concatenate(([0], np.cumsum(end - first)))
+    buffers = [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data[mask[data]])]
+    found = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), buffers).dictionary_encode()
+    return found.indices.to_numpy(zero_copy_only=False).astype(np.int64), found.dictionary
+
+
 def text_blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(from, to, bytes, offsets)`` of consecutive rows with about ``limit`` bytes of text.
 
