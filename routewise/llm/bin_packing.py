@@ -11,10 +11,13 @@ Spark then numbers the pieces of each length and looks up each one's place in th
 
 from __future__ import annotations
 
+import os
+import re
+from array import array
 from bisect import bisect_left, insort
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -31,44 +34,74 @@ from routewise.llm.words import SPACES, numbered_words, text_blocks, word_mask,
 WINDOW = 2048
 SEPARATOR = 0
 #: Words whose ids a task keeps; with more it starts anew.
-KEPT_WORDS = 200_000
+KEPT_WORDS = 400_000
+#: Letters of Latin alphabets, and marks that can follow them.
+PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([,.;:!?]*)")
+#: Byte-level vocabularies spell the bytes 127 to 160 as the characters from 289 on, and 173 as 323.
+SPELLED_BYTES = {byte: 289 + byte - 127 for byte in range(127, 161)} | {173: 323}
 
 _WORD_BYTES = word_mask(SPACES)
 
 
 class WordEncoder:
-    """Token ids of texts by a vocabulary that drops white space, one distinct word after another.
+    """Token ids of texts by a byte-level vocabulary that ignores case and white space, word by word.
 
     No token of such a vocabulary reaches over white space, so the ids of a text are those
-    of its words in a row.
+    of its words in a row. Each distinct word is encoded once. Most consist of letters with a
+    few marks after them, which the vocabulary keeps apart; these go straight to its model.
     """
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, list[int]] = {}
-
-    def _ids(self, words: list[bytes]) -> list[list[int]]:
+        self.model = self.tokenizer.model
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[bytes, int] = {}
+        self.letters: dict[str, tuple[int, ...]] = {}
+        # The ids of all known words in a row, and where each word's end; word 0 is the separator.
+        self.ids, self.ends = array("I", [SEPARATOR]), array("q", [0, 1])
+
+    def _word_ids(self, word: str) -> Iterable[int]:
+        parts = PLAIN_WORD.fullmatch(word.lower())
+        if not parts:
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        letters, marks = parts.groups()
+        return self._letter_ids(letters) + self._letter_ids(marks) if marks else self._letter_ids(letters)
+
+    def _letter_ids(self, part: str) -> tuple[int, ...]:
+        found = self.letters.get(part)
+        if found is None:
+            # The model reads bytes; those beyond ASCII that occur here are spelled as these characters.
+            spelled = part.encode().decode("latin-1").translate(SPELLED_BYTES)
+            found = self.letters[part] = tuple([token.id for token in self.model.tokenize(spelled)])
+        return found
+
+    def _numbers(self, words: list[bytes]) -> np.ndarray:
+        """The numbers of ``words`` among the known ones."""
         if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        new = [w for w in words if w not in self.known]
-        found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-        self.known.update(zip(new, (x.ids for x in found)))
-        return [self.known[w] for w in words]
+            self._forget()
+        for word in words:
+            if word not in self.known:
+                self.ids.extend(self._word_ids(word.decode()))
+                self.ends.append(len(self.ids))
+                self.known[word] = len(self.ends) - 2
+        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts ``data[offsets[i]:offsets[i+1]]``, each with a separator after it, and their bounds."""
         texts = len(offsets) - 1
         first, end = word_ranges(data, offsets, _WORD_BYTES)
         numbers, distinct = numbered_words(data, first, end, _WORD_BYTES)
-        lists = [*self._ids(distinct.to_pylist()), [SEPARATOR]]
-        lengths = np.fromiter(map(len, lists), dtype=np.int64, count=len(lists))
-        flat = np.fromiter(chain.from_iterable(lists), dtype=np.uint32, count=int(lengths.sum()))
+        numbers = self._numbers(distinct.to_pylist())[numbers]
         bounds = np.searchsorted(first, offsets)
-        units = np.full(len(numbers) + texts, len(lists) - 1, dtype=np.int64)
+        units = np.zeros(len(numbers) + texts, dtype=np.int64)
         units[np.arange(len(numbers)) + np.repeat(np.arange(texts), np.diff(bounds))] = numbers
-        ids = flat[ragged((np.cumsum(lengths) - lengths)[units], lengths[units])]
-        sizes = by_range(lengths[units], bounds + np.arange(texts + 1))
-        return ids, np.concatenate(([0], np.cumsum(sizes)))
+        starts = np.array(self.ends)
+        lengths = np.diff(starts)[units]
+        ids = np.array(self.ids, dtype=np.uint32)[ragged(starts[units], lengths)]
+        return ids, np.concatenate(([0], np.cumsum(by_range(lengths, bounds + np.arange(texts + 1)))))
 
 
 @lru_cache(maxsize=1)
