@@ -13,32 +13,34 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from bisect import bisect_left, insort
-from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 from tokenizers import Tokenizer
 
-from routewise.llm.common import LONG, arrow_map, by_range, documents, id_field, ragged, staged, tokenizer_path
+from routewise.llm.common import LONG, arrow_map, by_range, documents, id_field, ragged, spelled_bytes, staged, tokenizer_path
 from routewise.llm.words import SPACES, numbered_words, text_blocks, word_mask, word_ranges
 
 WINDOW = 2048
 SEPARATOR = 0
-#: Words whose ids a task keeps; with more it starts anew.
-KEPT_WORDS = 400_000
-#: Letters of Latin alphabets, and marks that can follow them.
-PLAIN_WORD = re.compile("([a-zß-öø-ÿ]+)([,.;:!?]*)")
-#: Byte-level vocabularies spell the bytes 127 to 160 as the characters from 289 on, and 173 as 323.
-SPELLED_BYTES = {byte: 289 + byte - 127 for byte in range(127, 161)} | {173: 323}
+#: Words of Latin letters, digits and ASCII marks. An apostrophe can start a part of its own, and
+#: a bar occurs in special tokens.
+PLAIN_WORD = r"^[0-9A-Za-zÀ-ÖØ-öø-ÿ!-&(-/:-@\[-`{}~]+$"
+#: The parts of such a word, in lower case, that the vocabulary encodes each on its own.
+PLAIN_PART = r"([a-zß-öø-ÿ]+|[0-9]|[^0-9a-zß-öø-ÿ]+)"
+#: How such vocabularies mark the end of a word.
+WORD_END = "</w>"
 
 _WORD_BYTES = word_mask(SPACES)
 
@@ -47,61 +49,49 @@ class WordEncoder:
     """Token ids of texts by a byte-level vocabulary that ignores case and white space, word by word.
 
     No token of such a vocabulary reaches over white space, so the ids of a text are those
-    of its words in a row. Each distinct word is encoded once. Most consist of letters with a
-    few marks after them, which the vocabulary keeps apart; these go straight to its model.
+    of its words in a row, and each distinct word of a block is encoded once. Plain words need
+    no normalising; all of them are encoded at once, with a space for the end of a part.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one task a core
         self.tokenizer = Tokenizer.from_file(path)
-        self.model = self.tokenizer.model
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[bytes, int] = {}
-        self.letters: dict[str, tuple[int, ...]] = {}
-        # The ids of all known words in a row, and where each word's end; word 0 is the separator.
-        self.ids, self.ends = array("I", [SEPARATOR]), array("q", [0, 1])
-
-    def _word_ids(self, word: str) -> Iterable[int]:
-        parts = PLAIN_WORD.fullmatch(word.lower())
-        if not parts:
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        letters, marks = parts.groups()
-        return self._letter_ids(letters) + self._letter_ids(marks) if marks else self._letter_ids(letters)
-
-    def _letter_ids(self, part: str) -> tuple[int, ...]:
-        found = self.letters.get(part)
-        if found is None:
-            # The model reads bytes; those beyond ASCII that occur here are spelled as these characters.
-            spelled = part.encode().decode("latin-1").translate(SPELLED_BYTES)
-            found = self.letters[part] = tuple([token.id for token in self.model.tokenize(spelled)])
-        return found
-
-    def _numbers(self, words: list[bytes]) -> np.ndarray:
-        """The numbers of ``words`` among the known ones."""
-        if len(self.known) > KEPT_WORDS:
-            self._forget()
-        for word in words:
-            if word not in self.known:
-                self.ids.extend(self._word_ids(word.decode()))
-                self.ends.append(len(self.ids))
-                self.known[word] = len(self.ends) - 2
-        return np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+        special = {token.content for token in self.tokenizer.get_added_tokens_decoder().values()}
+        vocabulary = {piece: i for piece, i in self.tokenizer.get_vocab().items() if piece not in special}
+        byte_of = spelled_bytes() | {" ": ord(" ")}
+        ranks = {bytes(byte_of[c] for c in piece.replace(WORD_END, " ")): i for piece, i in vocabulary.items()}
+        self.parts = tiktoken.Encoding(path, pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[i for piece, i in vocabulary.items() if piece.endswith(WORD_END)]] = True
+
+    def _plain_ids(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of plain words in a row, and how many each has."""
+        parts = pc.replace_substring_regex(pc.utf8_lower(words), PLAIN_PART, r"\1 ")
+        ids = self.parts.encode_to_numpy("".join(parts.to_pylist()), disallowed_special=())
+        ends = np.concatenate(([0], np.flatnonzero(self.last[ids]) + 1))
+        return ids, np.diff(ends[np.concatenate(([0], np.cumsum(pc.count_substring(parts, " ").to_numpy())))])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts ``data[offsets[i]:offsets[i+1]]``, each with a separator after it, and their bounds."""
         texts = len(offsets) - 1
         first, end = word_ranges(data, offsets, _WORD_BYTES)
         numbers, distinct = numbered_words(data, first, end, _WORD_BYTES)
-        numbers = self._numbers(distinct.to_pylist())[numbers]
+        distinct = distinct.cast(pa.large_string())
+        plain = pc.match_substring_regex(distinct, PLAIN_WORD)
+        ids, sizes = self._plain_ids(distinct.filter(plain))
+        others = self.tokenizer.encode_batch(distinct.filter(pc.invert(plain)).to_pylist(), add_special_tokens=False)
+        others = [x.ids for x in others] + [[SEPARATOR]]
+        ids = np.concatenate((ids, np.fromiter(chain.from_iterable(others), dtype=np.uint32)))
+        sizes = np.concatenate((sizes, [len(x) for x in others]))
+        # Plain words come first, then the others, then the separator; each text ends with it.
+        plain = plain.to_numpy(zero_copy_only=False)
+        place = np.where(plain, np.cumsum(plain) - 1, plain.sum() + np.cumsum(~plain) - 1)
         bounds = np.searchsorted(first, offsets)
-        units = np.zeros(len(numbers) + texts, dtype=np.int64)
-        units[np.arange(len(numbers)) + np.repeat(np.arange(texts), np.diff(bounds))] = numbers
-        starts = np.array(self.ends)
-        lengths = np.diff(starts)[units]
-        ids = np.array(self.ids, dtype=np.uint32)[ragged(starts[units], lengths)]
-        return ids, np.concatenate(([0], np.cumsum(by_range(lengths, bounds + np.arange(texts + 1)))))
+        units = np.full(len(numbers) + texts, len(sizes) - 1, dtype=np.int64)
+        units[np.arange(len(numbers)) + np.repeat(np.arange(texts), np.diff(bounds))] = place[numbers]
+        lengths = sizes[units]
+        totals = by_range(lengths, bounds + np.arange(texts + 1))
+        return ids[ragged((np.cumsum(sizes) - sizes)[units], lengths)], np.concatenate(([0], np.cumsum(totals)))
 
 
 @lru_cache(maxsize=1)

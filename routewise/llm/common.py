@@ -21,6 +21,16 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def spelled_bytes() -> dict[str, int]:
+    """The byte that each character stands for in byte-level vocabulary files.
+
+    Printable ones are spelled as themselves, the others as the characters from 256 on.
+    """
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 def documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, sf_dir, DOCUMENTS).select(*(columns or ("doc_id", "text")))
 

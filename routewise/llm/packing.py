@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from routewise.llm.common import LONG, arrow_map, documents, id_field, ragged, staged, text_slices, tokenizer_path, unpacked
+from routewise.llm.common import LONG, arrow_map, documents, id_field, ragged, spelled_bytes, staged, text_slices, tokenizer_path, unpacked
 from routewise.llm.words import mixed
 
 WINDOW = 1024
@@ -38,16 +38,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 @lru_cache(maxsize=1)
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of a ``tokenizer.json`` whose ids follow the order of its merges.
-
-    Vocabulary files spell bytes as characters: printable ones as themselves, the others as
-    the characters from 256 on.
-    """
+    """The byte-level BPE vocabulary of a ``tokenizer.json`` whose ids follow the order of its merges."""
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    byte_of = spelled_bytes()
     special = {token["content"]: token["id"] for token in content["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in piece): rank for piece, rank in content["model"]["vocab"].items() if piece not in special}
     return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
