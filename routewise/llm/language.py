@@ -147,16 +147,19 @@ def train(samples: DataFrame, per_language: int = TRAINING_TEXTS) -> LanguageMod
     return build_model(langs, lang, table["gram"].to_numpy(), table["n"].to_numpy())
 
 
-def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id, lang_pred, score, bits_per_byte`` for each row of ``docs`` (``doc_id, text``).
+def identify(docs: DataFrame, model: LanguageModel | None, with_text: bool = False) -> DataFrame:
+    """``doc_id, lang_pred, score, bits_per_byte`` for each row of ``docs`` (``doc_id, text``), ``with_text`` also ``text``.
 
     ``score`` is the predicted language's share of the likelihoods. A null text, one
     without letters, and every text without a model is ``und`` with score 0. Other columns
     are ignored.
     """
-    fields = id_field(docs), ("lang_pred", StringType()), ("score", DoubleType()), ("bits_per_byte", DoubleType())
+    text = [("text", StringType())] if with_text else []
+    fields = id_field(docs), ("lang_pred", StringType()), ("score", DoubleType()), ("bits_per_byte", DoubleType()), *text
     if model is None:
-        return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte"))
+        return docs.select(
+            "doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits_per_byte"), *(n for n, _ in text)
+        )
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches):
@@ -175,6 +178,7 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                         pa.array(names[np.where(known, best, len(own.langs))], pa.string()),
                         pa.array(np.where(known, score, 0.0)),
                         pa.array(least / np.maximum(np.diff(offsets), 1)),
+                        *([batch.column(1).slice(low, high - low)] if with_text else []),
                     ],
                     [name for name, _ in fields],
                 )

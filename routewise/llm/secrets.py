@@ -12,7 +12,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import re
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -85,12 +87,16 @@ def _labelled(batches):
             yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(labels)], ["text", "secret"])
 
 
-def labelled_strings(docs: DataFrame, documents_used: int = TRAINING_DOCUMENTS) -> DataFrame:
-    """``text, secret``: strings to train on, from a share of ``docs`` chosen by a hash of the text."""
+def _training_texts(docs: DataFrame, documents_used: int) -> DataFrame:
+    """A share of the distinct texts of ``docs``, chosen by a hash of the text."""
     texts = docs.select("text").where("text <> ''")
     share = min(1.0, documents_used / max(1, texts.count()))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
-    return arrow_map(chosen, _labelled, ("text", StringType()), ("secret", BooleanType()))
+    return texts.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < int(share * (1 << 30))).distinct()
+
+
+def labelled_strings(docs: DataFrame, documents_used: int = TRAINING_DOCUMENTS) -> DataFrame:
+    """``text, secret``: strings to train on, from about ``documents_used`` of ``docs``."""
+    return arrow_map(_training_texts(docs, documents_used), _labelled, ("text", StringType()), ("secret", BooleanType()))
 
 
 @dataclass
@@ -108,27 +114,23 @@ class RandomnessModel:
         return sums[end] - sums[first]
 
 
-def train(samples: DataFrame) -> RandomnessModel:
-    """A model from ``samples`` (``text, secret``); a text can hold several words.
-
-    Without samples of both kinds the ratio is 0 everywhere and finds nothing.
-    """
-
-    def count(batches):
-        for batch in batches:
-            labels = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
-            counts = np.zeros((2, SYMBOLS * SYMBOLS), dtype=np.int64)
-            for at, texts in text_slices(batch.column(0)):
-                for label in (0, 1):
-                    own = [t.encode() for t, x in zip(texts, labels[at:]) if x == label]
-                    counts[label] += _transitions(own)
-            label, pairs = np.nonzero(counts)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(label.astype(bool)), pa.array(pairs), pa.array(counts[label, pairs])], ["secret", "pair", "n"]
-            )
-
-    samples = samples.select("text", "secret").where("text is not null and secret is not null")
-    pairs = arrow_map(samples, count, ("secret", BooleanType()), ("pair", LONG), ("n", LONG))
+def _pair_counts(batches):
+    """How often each pair of characters occurs in secrets and in other strings."""
+    for batch in batches:
+        labels = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
+        counts = np.zeros((2, SYMBOLS * SYMBOLS), dtype=np.int64)
+        for at, texts in text_slices(batch.column(0)):
+            for label in (0, 1):
+                own = [t.encode() for t, x in zip(texts, labels[at:]) if x == label]
+                counts[label] += _transitions(own)
+        label, pairs = np.nonzero(counts)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(label.astype(bool)), pa.array(pairs), pa.array(counts[label, pairs])], ["secret", "pair", "n"]
+        )
+
+
+def _model(strings: DataFrame, count_pairs) -> RandomnessModel:
+    pairs = arrow_map(strings, count_pairs, ("secret", BooleanType()), ("pair", LONG), ("n", LONG))
     counts = np.zeros((2, SYMBOLS * SYMBOLS))
     for row in pairs.groupBy("secret", "pair").agg(F.sum("n").alias("n")).collect():  # at most two rows a pair
         counts[int(row["secret"]), row["pair"]] = row["n"]
@@ -142,6 +144,19 @@ def train(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel((logs[1] - logs[0]).ravel())
 
 
+def train(samples: DataFrame) -> RandomnessModel:
+    """A model from ``samples`` (``text, secret``); a text can hold several words.
+
+    Without samples of both kinds the ratio is 0 everywhere and finds nothing.
+    """
+    return _model(samples.select("text", "secret").where("text is not null and secret is not null"), _pair_counts)
+
+
+def train_on_documents(docs: DataFrame, documents_used: int = TRAINING_DOCUMENTS) -> RandomnessModel:
+    """A model from the labelled strings in ``docs``, which are counted in the task that labels them."""
+    return _model(_training_texts(docs, documents_used), lambda batches: _pair_counts(_labelled(batches)))
+
+
 def _random_spans(model: RandomnessModel, texts: list[str]) -> list[list[tuple[int, int, int]]]:
     """Runs of identifier characters that the model takes for random, in each text."""
     parts = [t.encode() for t in texts]
@@ -150,11 +165,32 @@ def _random_spans(model: RandomnessModel, texts: list[str]) -> list[list[tuple[i
     runs = split_words(data, offsets, _RUN_BYTES)
     long = np.flatnonzero(runs.end - runs.first >= MIN_RANDOM)
     long = long[model.scores(data, runs.first[long], runs.end[long]) >= MIN_RATIO]
+    first, end = runs.first[long], runs.end[long]
+    own = np.searchsorted(offsets, first, side="right") - 1
+    characters = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
+    start = characters[first] - characters[offsets[own]]
     found: list[list[tuple[int, int, int]]] = [[] for _ in texts]
-    for run in long:
-        text = int(np.searchsorted(offsets, runs.first[run], side="right")) - 1
-        start = len(parts[text][: runs.first[run] - offsets[text]].decode())
-        found[text].append((start, start + int(runs.end[run] - runs.first[run]), 3))
+    for text, a, length in zip(own.tolist(), start.tolist(), (end - first).tolist()):
+        found[text].append((a, a + length, 3))
+    return found
+
+
+def _apart(spans: list[tuple[int, int, int]], known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The ``spans`` that touch none of the ``known`` ones."""
+    if not spans or not known:
+        return spans
+    known = sorted(known)
+    starts, reach = [k[0] for k in known], list(accumulate((k[1] for k in known), max))
+    before = [bisect_left(starts, end) for _, end, _ in spans]
+    return [s for s, n in zip(spans, before) if not n or reach[n - 1] <= s[0]]
+
+
+def secret_spans(model: RandomnessModel, texts: list[str]) -> list[list[tuple[int, int, int]]]:
+    """``(start, end, kind number)`` of all secrets in each text, by start and then kind."""
+    found = []
+    for text, random in zip(texts, _random_spans(model, texts)):
+        known = rule_spans(text)
+        found.append(sorted(known + _apart(random, known), key=lambda s: (s[0], s[2])))
     return found
 
 
@@ -163,19 +199,14 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 
     ``secrets`` are ``start, end, kind`` in characters, by start and then kind. A run that
     only looks random is left out where it touches a secret found by rule. A null text has
-    none; other columns are ignored.
+    none; repeated rows give repeated results; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def find(batches):
-        own = shared.value
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
-                secrets = []
-                for text, more in zip(texts, _random_spans(own, texts)):
-                    known = rule_spans(text)
-                    more = [s for s in more if all(s[1] <= k[0] or k[1] <= s[0] for k in known)]
-                    secrets.append([{"start": a, "end": b, "kind": KINDS[k]} for a, b, k in sorted(known + more, key=lambda s: (s[0], s[2]))])
+                secrets = [[{"start": a, "end": b, "kind": KINDS[k]} for a, b, k in own] for own in secret_spans(shared.value, texts)]
                 part = batch.slice(at, len(texts))
                 kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())]))
                 yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(secrets, kind)], ["doc_id", "text", "secrets"])
@@ -183,28 +214,35 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     return arrow_map(docs.select("doc_id", "text"), find, id_field(docs), ("text", StringType()), ("secrets", ArrayType(SPAN)))
 
 
-def masked(text, secrets, mask: str = "[secret]"):
-    """``text`` with each span of ``secrets`` replaced; overlapping spans go as one."""
-    start = F.aggregate(
-        secrets,
-        F.struct(F.lit("").alias("done"), F.lit(0).alias("at")),
-        lambda s, x: F.when(x["end"] <= s["at"], s).otherwise(
-            F.struct(
-                F.concat(
-                    s["done"],
-                    F.when(x["start"] >= s["at"], F.concat(F.substring(text, s["at"] + 1, x["start"] - s["at"]), F.lit(mask))).otherwise(""),
-                ).alias("done"),
-                x["end"].alias("at"),
-            )
-        ),
-    )
-    return F.when(F.size(secrets) > 0, F.concat(start["done"], F.substring(text, start["at"] + 1, F.length(text)))).otherwise(text)
+def masked(text: str, spans: list[tuple[int, int, int]], mask: str) -> str:
+    """``text`` with ``mask`` for each of ``spans``, which are sorted; overlapping ones go as one."""
+    parts, at = [], 0
+    for start, end, _ in spans:
+        if start >= at:
+            parts += [text[at:start], mask]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
+
+
+def mask_secrets(docs: DataFrame, model: RandomnessModel, mask: str = "[secret]") -> DataFrame:
+    """``doc_id, text`` for each row of ``docs``, with ``mask`` in place of each secret; a null text stays null."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def clean(batches):
+        for batch in batches:
+            for at, texts in text_slices(batch.column(1)):
+                part = batch.slice(at, len(texts))
+                known = part.column(1).is_valid().to_pylist()
+                clean = [masked(t, own, mask) if k else None for t, own, k in zip(texts, secret_spans(shared.value, texts), known)]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(clean, pa.string())], ["doc_id", "text"])
+
+    return arrow_map(docs.select("doc_id", "text"), clean, id_field(docs), ("text", StringType()))
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number of secrets of each kind in every document, and where they are."""
     docs = documents(spark, sf_dir)
-    found = find_secrets(docs, train(labelled_strings(docs)))
+    found = find_secrets(docs, train_on_documents(docs))
 
     def of(kind: str):
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
