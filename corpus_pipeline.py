@@ -24,10 +24,13 @@ def _rows(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones are in, with ``lang`` as identified."""
-    found = language.identify(_rows(docs, *COLUMNS), language.train_on_documents(docs))
+    """Documents in a language that the labelled ones are in, with ``lang`` as identified.
+
+    A null text and one without letters are in no language and go.
+    """
+    found = language.identify(_rows(docs, "doc_id", "source", "n_chars"), language.train_on_documents(docs), with_text=True)
     known = found.where((F.col("lang_pred") != language.UNDETERMINED) & (F.col("bits_per_byte") <= MAX_BITS_PER_BYTE))
-    return known.select("doc_id.*", "lang_pred").withColumn("lang", F.col("lang_pred")).select(COLUMNS)
+    return known.select("doc_id.*", "text", F.col("lang_pred").alias("lang")).select(COLUMNS)
 
 
 def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,22 +49,20 @@ def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without a passage of the benchmark."""
+    """Documents without a passage of the benchmark; a null text has none."""
     rows = _rows(docs, "doc_id", "lang", "source", "n_chars")
     found = benchmark_overlap.find_benchmark(rows, read_table(spark, sf_dir, BENCHMARK))
     return found.where(F.size("hits") == 0).select("doc_id.*", "text").select(COLUMNS)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with a mask in place of each secret."""
-    rows = _rows(docs, "doc_id", "lang", "source")
-    found = secrets.find_secrets(rows, secrets.train(secrets.labelled_strings(docs)))
-    clean = found.select("doc_id.*", secrets.masked(F.col("text"), F.col("secrets")).alias("text"))
+    """All documents, with a mask in place of each secret; a null text stays null."""
+    clean = secrets.mask_secrets(_rows(docs, "doc_id", "lang", "source"), secrets.train_on_documents(docs)).select("doc_id.*", "text")
     return clean.withColumn("n_chars", F.length("text").cast("long")).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as pieces of training sequences, each next to what it resembles."""
+    """The documents as pieces of training sequences, each next to what it resembles; a null text counts as empty."""
     return packing.pack(docs, tokenizer_path("byte_bpe_50k.json"))
 
 
