@@ -19,10 +19,16 @@ from routewise.schemas import CLEAN_FIELDS, CUSTOMER_FIELDS
 
 _CORRUPT = "_corrupt_record"
 
-# How the parser spells a decimal number that may have lost digits.
-_ROUNDED = r"^-?\d+\.\d{10,}$|^-?\d+\.\d+E-?\d+$|^-?\d{10,}\.\d+$"
-_HOLDS_ROUNDED = r"\d\.\d{10}|\d\.\d+E-?\d|\d{10}\.\d"
-_LONG_NUMBER = r"[\d.]{16}"
+# The parser reads a number with a fraction or an exponent as a double and so may round it. Such
+# numbers are handed to it as strings between two marks: a character that Unicode reserves for a
+# program's own use. Strings are stepped over, so nothing inside them counts as a number.
+_MARK = "\ufdd0"
+_MAY_ROUND = r"[:,\[][ \t\r\n]*(?:-0|-?[0-9]+[.eE])"
+_UP_TO_NUMBER = (
+    r"""\G((?:[^"'0-9-]++|"[^"\\]*+(?:\\[\s\S][^"\\]*+)*+"|'[^'\\]*+(?:\\[\s\S][^'\\]*+)*+')*+)"""
+)
+_NUMBER = r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[ \t\r\n]*+[,}\]])"
+_MARKED = f'"?{_MARK}([^{_MARK}]*){_MARK}"?'
 
 # Parser options: standard JSON plus single quotes; NaN/Infinity are rejected.
 _PARSE_OPTIONS = {
@@ -42,54 +48,49 @@ def _parse_schema(fields: Iterable[str]) -> T.StructType:
     )
 
 
+def _marked_numbers(text: Column) -> Column:
+    """JSON text whose numbers are strings between marks, if it holds a number that the parser may round."""
+    exact = F.regexp_replace(text, _UP_TO_NUMBER + _NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.when(text.rlike(_MAY_ROUND) & ~text.contains(_MARK), exact).otherwise(text)
+
+
+def _unmarked(value: Column) -> Column:
+    """A parsed value with its numbers as they were written."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, _MARKED, "$1")).otherwise(value)
+
+
 def parse_customer(text: Column, fields: Iterable[str] = CUSTOMER_FIELDS) -> Column:
     """Parse JSON text into a struct of string fields plus a corrupt-record marker.
 
     The result is null for null or blank text; otherwise ``_corrupt_record``
-    is non-null exactly when the text is not one JSON object.
+    is non-null exactly when the text is not one JSON object. Take the fields from
+    :func:`parsed_or_null`, which gives numbers as they were written.
     """
-    return F.from_json(text, _parse_schema(fields), _PARSE_OPTIONS)
-
+    return F.from_json(_marked_numbers(text), _parse_schema(fields), _PARSE_OPTIONS)
 
-def parsed_or_null(parsed: Column, fields: Iterable[str] = CUSTOMER_FIELDS, text: Column | None = None) -> Column:
-    """The parsed record as a struct, or null when parsing failed.
 
-    The parser rounds a number with many digits. Given the ``text``, such a number is read
-    again with all its digits.
-    """
+def parsed_or_null(parsed: Column, fields: Iterable[str] = CUSTOMER_FIELDS) -> Column:
+    """The parsed record as a struct, or null when parsing failed."""
     ok = parsed.isNotNull() & parsed.getField(_CORRUPT).isNull()
-
-    def value(field: str) -> Column:
-        read = parsed.getField(field)
-        if text is None:
-            return read
-        exact = F.try_variant_get(F.try_parse_json(text), f"$.{field}", "string")
-        return F.when(read.rlike(_ROUNDED), F.coalesce(exact, read)).otherwise(read)
-
-    return F.when(ok, F.struct(*[value(f).alias(f) for f in fields]))
+    return F.when(ok, F.struct(*[_unmarked(parsed.getField(f)).alias(f) for f in fields]))
 
 
 def split_json_array(text: Column) -> Column:
     """Items of a top-level JSON array as their JSON text; null when not an array.
 
     A string item comes as an empty JSON string: what it holds is no record, even if it
-    looks like one. An item with a number that the parser rounds is written anew with all digits.
+    looks like one. Numbers stay as they were written.
     """
     options = {"allowNonNumericNumbers": "false"}
-    items = F.from_json(text, T.ArrayType(T.StringType()), options)
-    variants = F.from_json(text, T.ArrayType(T.VariantType()), options)
-    kinds = F.transform(variants, F.schema_of_variant)
+    items = F.from_json(_marked_numbers(text), T.ArrayType(T.StringType()), options)
+    kinds = F.transform(F.from_json(text, T.ArrayType(T.VariantType()), options), F.schema_of_variant)
 
     def record(item: Column, i: Column) -> Column:
-        exact = F.coalesce(F.to_json(F.get(variants, i)), item)
-        return F.when(F.get(kinds, i) == "STRING", F.lit('""')).when(item.rlike(_HOLDS_ROUNDED), exact).otherwise(item)
-
-    records = F.when(
-        # Only items that hold braces within a string can pass for records.
-        text.rlike(r"""["'][ \t\r\n]*\{""") | text.rlike(_LONG_NUMBER),
-        F.transform(items, record),
-    ).otherwise(items)
-    return F.when(text.rlike(r"^[ \t\r\n]*\["), records)
+        return F.when(F.get(kinds, i) == "STRING", F.lit('""')).otherwise(item)
+
+    # Only items that hold braces within a string can pass for records.
+    records = F.when(text.rlike(r"""["'][ \t\r\n]*\{"""), F.transform(items, record)).otherwise(items)
+    return F.when(text.rlike(r"^[ \t\r\n]*\["), F.transform(records, _unmarked))
 
 
 def key_names(text: Column) -> Column:

@@ -289,6 +289,29 @@ def test_items_blanks_and_long_numbers(spark):
     assert (envelope[3].id, envelope[3].location) == ("12345678901234567.123", '{"b":1,"a":2}')
 
 
+def test_numbers_are_read_as_written(spark):
+    """Made-up payloads: numbers that a double can't hold, beside strings and broken text that look like them."""
+    from routewise.operators.parse import parse_envelope, parse_records
+
+    long = "0." + "1234567890" * 4 + "1234"
+    numbers = ["1.00000000000000000001", "0.1000000000000000055", long, "1e400", "-0", "-0.0", "1.50", "12", "-3E-7", "123456789012345678901234567890"]
+    read = {f'{{"age": 7, "id" : {n} ,"email":"a:1.5,"}}': (n, "7", "a:1.5,") for n in numbers}
+    read |= {
+        """{'id':'it\\'s [1.5]',"age":[1.50, {"b":2.5e3,"c":"x\\"2.5"}],"email":-0}""": ("it's [1.5]", '[1.50,{"b":2.5e3,"c":"x\\"2.5"}]', "-0"),
+        '{"id":1.5,"age":"' + r'long \" 1.5 ' * 9_000 + '"}': ("1.5", 'long " 1.5 ' * 9_000, None),
+        '{"id":"\ufdd0","age":1.5}': ("\ufdd0", "1.5", None),
+    }
+    broken = ['{"id":01.5}', '{"id":1.}', '{"id":1.5,2.5:3}', '{"id":1.5 2}', '{"id":--1.5}', '{1.5:1.5}', '{"id":x1.5}', "1.5"]
+    payloads = [*read, *broken]
+    rows = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "offset int, value binary")
+    items = spark.createDataFrame([(i, f"[{p}, 1.5]".encode()) for i, p in enumerate(read)], "offset int, value binary")
+    want = [*read.values(), *[(None, None, None)] * len(broken)]
+    for found in (parse_envelope(rows, keep=("offset",)), parse_records(rows, keep=("offset",))):
+        assert [(r.id, r.age, r.email) for r in found.orderBy("offset").collect()] == want
+    found = parse_records(items, keep=("offset",)).where("element = 0").orderBy("offset").collect()
+    assert [(r.id, r.age, r.email) for r in found] == list(read.values())
+
+
 def test_open_quotes_in_dictionary_lines(spark):
     from routewise.sources.dictionary import scan_lines
 
