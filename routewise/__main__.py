@@ -70,7 +70,7 @@ def run_total(spark, args) -> None:
     if args.jdbc_url:
         writer = JdbcRouteWriter(JdbcTarget(args.jdbc_url))
     else:
-        writer = RestRouteWriter(RestTarget.from_conf(spark, on_error=args.on_error))
+        writer = RestRouteWriter(RestTarget.from_conf(spark, on_error=args.on_error), outbox=f"{args.run_dir}/outbox")
     q = start_total_job(
         spark, _source(args), _lookup(spark, args), writer, f"{args.run_dir}/checkpoints/total", _trigger(args, FIXED_INTERVAL)
     )

@@ -9,6 +9,8 @@ output topics are folders in the run directory.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ from routewise.sinks.jdbc import embedded_derby
 from routewise.sinks.rest import (
     API_KEY_CONF,
     BASE_URL_CONF,
+    CutOffTransport,
     DryRunTransport,
     RestTarget,
+    read_outbox,
     read_request_log,
     start_request_log,
 )
@@ -34,6 +38,8 @@ from routewise.streaming.customers_job import read_current_customers, start_curr
 from routewise.streaming.runner import AVAILABLE_NOW, await_all
 from routewise.streaming.total_job import FIXED_INTERVAL, JdbcRouteWriter, RestRouteWriter, start_total_job
 
+log = logging.getLogger("routewise.plans")
+
 _CLEAN_SCHEMA = ", ".join(f"{c} string" for c in CLEAN_FIELDS)
 
 
@@ -211,15 +217,20 @@ def _run_total(
     return f"{run}/requests"
 
 
+def _records_of(requests: DataFrame) -> DataFrame:
+    return requests.select("table_name", "batch_id", F.explode(F.from_json("body", "array<string>")).alias("record"))
+
+
 def _received_records(spark: SparkSession, requests: str) -> DataFrame:
-    reqs = read_request_log(spark, requests)
-    return reqs.select(
-        "table_name", "batch_id", F.explode(F.from_json("body", "array<string>")).alias("record")
-    )
+    return _records_of(read_request_log(spark, requests))
 
 
 def _received_rows(spark: SparkSession, requests: str) -> DataFrame:
-    recs = _received_records(spark, requests).select("table_name", F.from_json("record", _CLEAN_SCHEMA).alias("r"))
+    return _rows_of(read_request_log(spark, requests))
+
+
+def _rows_of(requests: DataFrame) -> DataFrame:
+    recs = _records_of(requests).select("table_name", F.from_json("record", _CLEAN_SCHEMA).alias("r"))
     return recs.select("table_name", *[F.col("r").getField(c).alias(c) for c in CLEAN_FIELDS])
 
 
@@ -228,6 +239,43 @@ def total_routing_job(spark: SparkSession, folder: str) -> DataFrame:
     return _received_rows(spark, _run_total(spark, folder))
 
 
+#: Batches in which the restarted job reads a topic, and records in each of its requests.
+RESUME_BATCHES, RESUME_CHUNK = 4, 50
+
+
+def _source_in_batches(t: Tables, run: str, batches: int) -> TopicSource:
+    """The landed topic, read in ``batches`` micro-batches; a table of fewer files is written anew."""
+    files = len(t.topic_records().inputFiles())
+    if files >= batches:
+        return _source(t, max_files_per_trigger=-(-files // batches))
+    t.topic_records().repartitionByRange(batches, "partition", "offset").write.parquet(f"{run}/topic")
+    return TopicSource(path=f"{run}/topic", max_files_per_trigger=1)
+
+
+def total_routing_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Records in the two REST tables after the total job died in mid-batch and was started again.
+
+    In the second batch the connection breaks when all valid records and one request of
+    alerts have been accepted. The restarted job repeats that batch from its checkpoint and
+    sends only the requests that its outbox does not list as accepted.
+    """
+    t = Tables(spark, folder)
+    run = new_run_dir(spark, "total-resume")
+    source, lookup = _source_in_batches(t, run, RESUME_BATCHES), t.lookup()
+
+    def start(transport) -> None:
+        target = RestTarget("https://rest.example.invalid", "dry-run", transport, chunk_size=RESUME_CHUNK, retries=0)
+        writer = RestRouteWriter(target, outbox=f"{run}/outbox")
+        await_all([start_total_job(spark, source, lookup, writer, f"{run}/checkpoint", trigger=AVAILABLE_NOW)])
+
+    try:
+        start(CutOffTransport(ALERT_TABLE))
+    except RuntimeError as broken:
+        log.info("the job broke off: %s", str(broken)[:200])
+    start(DryRunTransport())
+    return _rows_of(read_outbox(spark, f"{run}/outbox"))
+
+
 def rest_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every record sent, as (table_name, record JSON text)."""
     return _received_records(spark, _run_total(spark, folder)).select("table_name", "record")

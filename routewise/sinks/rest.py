@@ -12,6 +12,8 @@ exponential backoff; after that, by default, it fails the task and so the
 micro-batch, which is retried from the checkpoint on restart; with
 ``on_error="continue"`` it is logged and its rows are dropped, while the other
 route is still sent.
+
+:func:`post_once` keeps a ledger, so that a repeated batch sends only what was not accepted.
 """
 
 from __future__ import annotations
@@ -20,9 +22,11 @@ import logging
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
+from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from routewise.config import ship_package
@@ -33,6 +37,7 @@ BASE_URL_CONF = "routewise.rest.baseUrl"
 API_KEY_CONF = "routewise.rest.apiKey"
 
 REQUEST_SCHEMA = "url string, table_name string, headers map<string,string>, body string, batch_id long"
+LEDGER_SCHEMA = f"{REQUEST_SCHEMA}, chunk long"
 
 
 class RestError(RuntimeError):
@@ -68,6 +73,18 @@ class DryRunTransport:
             raise RestError(f"HTTP 503 from {url}")
 
 
+@dataclass(frozen=True)
+class CutOffTransport:
+    """Accepts every request until, in batch ``batch_id``, only some of those to ``table`` get through."""
+
+    table: str
+    batch_id: int = 1
+
+    def post(self, url: str, headers: dict[str, str], body: bytes, timeout: float, context: dict) -> None:
+        if context["batch_id"] == self.batch_id and url.endswith(f"/{self.table}") and (context["chunk"] or context["chunks"] == 1):
+            raise RestError(f"connection to {url} lost")
+
+
 @dataclass(frozen=True)
 class RestTarget:
     """Endpoint, credentials and delivery policy of a REST sink.
@@ -115,36 +132,40 @@ class RestTarget:
         }
 
 
-def _partition_poster(target: RestTarget, table: str, context: dict):
+def _body(chunk: list[str]) -> str:
+    return "[" + ",".join(chunk) + "]"
+
+
+def _chunk_poster(target: RestTarget, table: str):
     url, headers = target.url(table), target.headers()
 
-    def post_chunk(chunk: list[str]) -> Iterator[str]:
+    def post_chunk(text: str, context: dict) -> Iterator[str]:
         """The request's body, if it was accepted."""
         import time
 
-        body = ("[" + ",".join(chunk) + "]").encode("utf-8")
+        body = text.encode("utf-8")
         for attempt in range(target.retries + 1):
             try:
                 target.transport.post(url, headers, body, target.timeout, context)
-                yield body.decode("utf-8")
+                yield text
                 return
             except Exception as e:
                 if attempt < target.retries:
                     time.sleep(target.backoff_seconds * (2**attempt))
                     continue
-                log.error("request of %d records to %s failed: %s", len(chunk), table, e)
+                log.error("request of %d bytes to %s failed: %s", len(body), table, e)
                 if target.on_error == "fail":
                     raise
 
+    return post_chunk
+
+
+def _partition_poster(target: RestTarget, table: str, context: dict):
+    post_chunk = _chunk_poster(target, table)
+
     def run(records: Iterable[str]) -> Iterator[str]:
-        chunk: list[str] = []
-        for record in records:
-            chunk.append(record)
-            if len(chunk) >= target.chunk_size:
-                yield from post_chunk(chunk)
-                chunk = []
-        if chunk:
-            yield from post_chunk(chunk)
+        for chunk in batched(records, target.chunk_size):
+            yield from post_chunk(_body(chunk), context)
 
     return run
 
@@ -167,17 +188,66 @@ def post_json_records(json_records: DataFrame, target: RestTarget, table: str, c
             yield pa.RecordBatch.from_pydict({"body": [body]})
 
     batch = context.get("batch_id")
-    headers = F.create_map(*[F.lit(x) for pair in target.headers().items() for x in pair])
-    requests = json_records.mapInArrow(send, "body string").select(
-        F.lit(target.url(table)).alias("url"),
-        F.lit(table).alias("table_name"),
-        headers.alias("headers"),
-        "body",
-        F.lit(batch).cast("long").alias("batch_id"),
-    )
+    requests = _as_requests(json_records.mapInArrow(send, "body string"), target, table, batch)
     requests.write.mode("overwrite").json(f"{target.request_log}/{table}-{batch}")
 
 
+def _as_requests(bodies: DataFrame, target: RestTarget, table: str, batch_id: int | None) -> DataFrame:
+    headers = F.create_map(*[F.lit(x) for pair in target.headers().items() for x in pair])
+    known = {"url": F.lit(target.url(table)), "table_name": F.lit(table), "headers": headers, "batch_id": F.lit(batch_id).cast("long")}
+    return bodies.withColumns(known)
+
+
+def _cut_into_chunks(json_records: DataFrame, chunk_size: int) -> DataFrame:
+    """``part, nth, body``: the requests for each partition's records."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        for nth, chunk in enumerate(batched((r for b in batches for r in b.column(0).to_pylist()), chunk_size)):
+            yield pa.RecordBatch.from_pydict({"part": [part], "nth": [nth], "body": [_body(chunk)]})
+
+    return json_records.mapInArrow(cut, "part long, nth long, body string")
+
+
+def post_once(json_records: DataFrame, target: RestTarget, table: str, batch_id: int, outbox: str) -> None:
+    """Post a batch's JSON object texts to ``table``, leaving out what an earlier try got accepted.
+
+    The first try cuts the records into numbered chunks and keeps them in the ``outbox``. Each
+    chunk is then posted by a Spark task of its own. When the task commits, its request is in the
+    ledger, whatever becomes of the other tasks; a repeated batch sends only the chunks that are
+    not. A request can be sent twice only if its task is lost between the answer and the
+    commit. Speculative execution must be off, since it runs tasks twice.
+    """
+    spark = json_records.sparkSession
+    ship_package(spark)
+    chunks_path, ledger = f"{outbox}/{table}-{batch_id}/chunks", f"{outbox}/{table}-{batch_id}/accepted"
+    spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").json(ledger)
+    accepted = spark.read.schema(LEDGER_SCHEMA).json(ledger)
+    if accepted.isEmpty():  # so nothing depends yet on how the records were cut
+        _cut_into_chunks(json_records, target.chunk_size).write.mode("overwrite").parquet(chunks_path)
+    chunks = spark.read.schema("part long, nth long, body string").parquet(chunks_path)
+    # Numbered across partitions: one row for each of them goes through the window.
+    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = chunks.groupBy("part").agg(F.count("*").alias("n"))
+    sizes = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
+    total = chunks.count()
+    if not total:
+        return
+    numbered = chunks.join(F.broadcast(sizes), "part").select((F.col("nth") + F.col("before")).alias("chunk"), "body")
+    left = numbered.join(accepted.select("chunk"), "chunk", "left_anti").repartitionById(total, F.col("chunk").cast("int"))
+    post_chunk = _chunk_poster(target, table)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, body in zip(*(column.to_pylist() for column in batch.columns)):
+                for sent in post_chunk(body, {"batch_id": batch_id, "chunk": chunk, "chunks": total}):
+                    yield pa.RecordBatch.from_pydict({"chunk": [chunk], "body": [sent]})
+
+    requests = _as_requests(left.mapInArrow(send, "chunk long, body string"), target, table, batch_id)
+    # With this version of the committer a task's output stays when the job fails.
+    requests.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").json(ledger)
+
+
 def start_request_log(spark: SparkSession, folder: str) -> str:
     """An empty request log in a new ``folder``, readable before the first request."""
     spark.createDataFrame([], REQUEST_SCHEMA).write.json(f"{folder}/start")
@@ -187,3 +257,8 @@ def start_request_log(spark: SparkSession, folder: str) -> str:
 def read_request_log(spark: SparkSession, folder: str) -> DataFrame:
     """The accepted requests of a log."""
     return spark.read.schema(REQUEST_SCHEMA).json(f"{folder}/*")
+
+
+def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
+    """The accepted requests in the ledgers of all batches."""
+    return spark.read.schema(LEDGER_SCHEMA).json(f"{outbox}/*/accepted")
