@@ -30,6 +30,7 @@ def _source(args):
         bootstrap_servers=args.bootstrap_servers,
         topic=args.topic,
         max_offsets_per_trigger=args.max_offsets_per_trigger,
+        seen_ranges=not getattr(args, "once", True),
     )
 
 

@@ -159,7 +159,7 @@ def stream_fanout(spark: SparkSession, folder: str) -> DataFrame:
 def _run_read_values(spark: SparkSession, folder: str) -> str:
     t = Tables(spark, folder)
     run = new_run_dir(spark, "read")
-    q = agg.start_read_values(spark, _source(t), f"{run}/values", f"{run}/checkpoints/values", AVAILABLE_NOW)
+    q = agg.start_read_values(spark, _source(t, seen_ranges=True), f"{run}/values", f"{run}/checkpoints/values", AVAILABLE_NOW)
     await_all([q])
     return f"{run}/values"
 

@@ -29,7 +29,10 @@ class TopicSource:
     Kafka topic instead. ``max_offsets_per_trigger``
     bounds a micro-batch on Kafka; ``max_files_per_trigger`` does so on a
     landed folder. So the first batch of a new query is not the whole retained
-    topic; None lifts the bound.
+    topic; None lifts the bound. With ``seen_ranges`` a stream over landed
+    records remembers the offsets it has seen as ranges, so that its state does
+    not grow with the topic; else it remembers each one, which is faster for a
+    run that ends soon.
     """
 
     path: str | None = None
@@ -41,6 +44,7 @@ class TopicSource:
     max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER
     max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER
     min_partitions: int | None = None
+    seen_ranges: bool = False
     kafka_options: dict[str, str] = field(default_factory=dict)
 
     @property
@@ -86,6 +90,16 @@ def read_topic_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
     return reader.parquet(source.path)
 
 
+def read_distinct_stream(spark: SparkSession, source: TopicSource) -> DataFrame:
+    """Streaming read of each message once; only landed records can hold copies."""
+    records = read_topic_stream(spark, source)
+    if source.seen_ranges and not source.is_kafka:
+        from routewise.streaming.seen_offsets import first_copies
+
+        return first_copies(records)
+    return distinct_messages(records, deduplicate=not source.is_kafka)
+
+
 def distinct_messages(records: DataFrame, deduplicate: bool = True) -> DataFrame:
     """One row per message: landed copies of a ``(topic, partition, offset)`` count once.
 

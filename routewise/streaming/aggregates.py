@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 from routewise.operators import routing as rt
 from routewise.operators.lookup import CityLookup
 from routewise.schemas import MESSAGE_KEY
-from routewise.sources.topic import TopicSource, distinct_messages, read_topic_stream
+from routewise.sources.topic import TopicSource, distinct_messages, read_distinct_stream, read_topic_stream
 from routewise.streaming.runner import with_trigger
+from routewise.streaming.seen_offsets import rocksdb_state
 
 
 def routes_by_hour_stream(spark: SparkSession, source: TopicSource, lookup: CityLookup) -> DataFrame:
@@ -91,7 +92,7 @@ def start_unmatched_heavy_hitters(
     The streaming state is one frequent-items sketch plus a count; after
     every batch the current heavy keys are written as a snapshot.
     """
-    messages = distinct_messages(read_topic_stream(spark, source), deduplicate=not source.is_kafka)
+    messages = read_distinct_stream(spark, source)
     summary = rt.heavy_key_sketch(rt.unmatched_keys(messages, lookup.snapshot()), max_items_tracked)
     w = summary.writeStream.outputMode("complete").foreachBatch(
         snapshot_writer(folder, lambda b: rt.heavy_keys_from_sketch(b, min_share))
@@ -110,11 +111,12 @@ def start_read_values(
     spark: SparkSession, source: TopicSource, folder: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Land each distinct message's partition, offset, timestamp and raw value."""
-    msgs = distinct_messages(read_topic_stream(spark, source), deduplicate=not source.is_kafka)
+    msgs = read_distinct_stream(spark, source)
     w = (
         msgs.select("partition", "offset", "timestamp", "value")
         .writeStream.format("parquet")
         .option("path", folder)
         .option("checkpointLocation", checkpoint)
     )
-    return with_trigger(w, trigger).start()
+    with rocksdb_state(spark, source.seen_ranges):
+        return with_trigger(w, trigger).start()
