@@ -6,29 +6,51 @@ one keyless JSON message (all header names as keys, missing fields as null).
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.config import new_run_dir
+from routewise.functions.jsoncodec import to_json_keep_nulls
 from routewise.plans.tables import Tables
 from routewise.sinks.topics import TopicSink
 from routewise.sources import csvfile
 from routewise.sources import landing as ld
 
+log = logging.getLogger("routewise.publish")
 
-def publish_exports(candidates: DataFrame, files: DataFrame, sink: TopicSink) -> tuple[DataFrame, DataFrame]:
+
+def _publish(exports: DataFrame, sink: TopicSink, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Send the records of ``exports`` (dataset, path, content); the messages, and counts per dataset and path.
+
+    Each export is parsed once. What is sent, returned and counted is read from the parsed
+    messages in ``run_dir``.
+    """
+    parsed = f"{run_dir}/messages"
+    rows = csvfile.read_files(exports, carry=["dataset"]).withColumn("value", to_json_keep_nulls(F.col("fields"))).drop("fields")
+    rows.write.parquet(parsed)
+    rows = exports.sparkSession.read.schema(rows.schema).parquet(parsed)
+    messages = rows.where("line_no is not null").select("dataset", "path", "line_no", "value")
+    log.info("published %d messages to %s", sink.write_batch(messages.select("value")), sink.topic)
+    counts = rows.groupBy("dataset", "path").agg(F.count("line_no").alias("published"), F.max("rejected_lines").alias("rejected_lines"))
+    return messages, counts
+
+
+def publish_exports(
+    candidates: DataFrame, files: DataFrame, sink: TopicSink, run_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Append one keyless message per record to ``sink``.
 
     Returns ``(messages, report)``: the published messages with their
     dataset, path and first line number, and per dataset the chosen uri (null
     when no source exists), messages published and lines rejected as invalid
-    UTF-8.
+    UTF-8. Both are kept in ``run_dir``, by default a new one.
     """
-    messages = ld.export_messages(ld.chosen_files(candidates, files))
-    sink.write_batch(messages.select("value"))
-    return messages, ld.publish_counts(candidates, files)
+    messages, counts = _publish(ld.chosen_files(candidates, files), sink, run_dir or new_run_dir(candidates.sparkSession, "publish"))
+    report = ld.choose_sources(candidates, files).join(counts.drop("path"), "dataset", "left")
+    return messages, report.select("dataset", "uri", "published", "rejected_lines").fillna(0, ["published", "rejected_lines"])
 
 
 def publish_locations(
@@ -45,17 +67,14 @@ def publish_locations(
     copies = f"{run_dir}/sources"
     ld.fetch_exports(candidates, read).write.parquet(copies)
     exports = spark.read.parquet(copies)
-    messages = ld.export_messages(exports)
-    sink.write_batch(messages.select("value"))
-    report = csvfile.count_lines(exports, carry=["dataset", "failures"]).select(
-        "dataset", F.col("path").alias("uri"), F.col("records").alias("published"), "rejected_lines", "failures"
-    )
-    return messages, report
+    messages, counts = _publish(exports, sink, run_dir)
+    report = counts.join(exports.select("dataset", "failures"), "dataset")
+    return messages, report.select("dataset", F.col("path").alias("uri"), "published", "rejected_lines", "failures")
 
 
 def publish_customer_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the exports to a topic folder in a new run directory; the messages sent."""
     t = Tables(spark, folder)
-    sink = TopicSink(topic="customers-raw", path=f"{new_run_dir(spark, 'publish')}/topic")
-    messages, _ = publish_exports(t.source_candidates(), t.landing_files(), sink)
+    run_dir = new_run_dir(spark, "publish")
+    messages, _ = publish_exports(t.source_candidates(), t.landing_files(), TopicSink("customers-raw", path=f"{run_dir}/topic"), run_dir)
     return messages

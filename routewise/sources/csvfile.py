@@ -55,14 +55,18 @@ def _is_utf8(text: Column) -> Column:
     return F.is_valid_utf8(_to_bytes(text).cast("string"))
 
 
-def _marked_records(content: Column) -> Column:
-    """The records of ``content``, header first, each with the marks of its lines."""
-    numbered = F.transform(
+def _numbered_lines(content: Column) -> Column:
+    """The lines of ``content``, each after a mark with its number; null for rejected ones."""
+    return F.transform(
         _lines(content),
         lambda line, i: F.when(
             _is_utf8(line), F.concat(F.lit("\u00ff"), (i + 1).cast("string"), F.lit("\u00ff"), line, F.lit("\n"))
         ),
     )
+
+
+def _records(numbered: Column) -> Column:
+    """The records that numbered lines form, header first, each with the marks of its lines."""
     # array_join leaves out nulls, here the rejected lines.
     text = F.regexp_replace(F.array_join(numbered, ""), f"\\A({_MARK}){_BOM}", "$1")
     records = F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0))
@@ -70,6 +74,10 @@ def _marked_records(content: Column) -> Column:
     return F.filter(records, lambda r: ~r.rlike(f"\\A{_MARK}\\n\\z") | r.startswith("\u00ff1\u00ff"))
 
 
+def _marked_records(content: Column) -> Column:
+    return _records(_numbered_lines(content))
+
+
 def _first_line(record: Column) -> Column:
     return F.regexp_extract(record, "\\A\u00ff([0-9]++)", 1).cast("long")
 
@@ -97,22 +105,53 @@ def _names(header: Column) -> Column:
     return F.when(header.isNull() | header.rlike(f"\\A{_MARK}\\n\\z"), empty).otherwise(_values(header))
 
 
-def read_records(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
-    """One row per record: ``carry`` columns, path, line_no of its first line, fields by header name."""
-    opened = files.select(*carry, "path", _marked_records(F.col("content")).alias("records"))
+def _record_rows(opened: DataFrame, carry: Sequence[str]) -> DataFrame:
+    """One row for each of the ``records`` of a file, its header at 0; a file without any has one, at null."""
     headed = opened.select(*carry, "path", "records", _names(F.get("records", F.lit(0))).alias("names"))
     columns = F.array_distinct("names")
     places = F.transform(columns, lambda n: F.size("names") - F.array_position(F.reverse("names"), n).cast("int"))
     # The outer form keeps Spark from parsing the file once more in a filter for empty arrays.
-    rows = headed.select(
+    return headed.select(
         *carry, "path", columns.alias("columns"), places.alias("places"), F.posexplode_outer("records").alias("at", "record")
-    ).where("at > 0")
+    )
+
+
+def _fields() -> Column:
+    """The fields of a record by header name."""
     # Bound to a lambda's argument, the values are split once, not once for each field.
-    fields = F.transform(
+    return F.transform(
         F.array(_values(F.col("record"))),
         lambda values: F.map_from_arrays("columns", F.transform("places", lambda p: F.get(values, p))),
+    )[0]
+
+
+def read_records(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per record: ``carry`` columns, path, line_no of its first line, fields by header name."""
+    rows = _record_rows(files.select(*carry, "path", _marked_records(F.col("content")).alias("records")), carry)
+    return rows.where("at > 0").select(*carry, "path", _first_line(F.col("record")).alias("line_no"), _fields().alias("fields"))
+
+
+def read_files(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The rows of :func:`read_records`, and before those of each file one with its ``rejected_lines``.
+
+    Each file is parsed once for both. ``line_no`` and ``fields`` are null in a file's own row,
+    ``rejected_lines`` in the others.
+    """
+    # Bound to a lambda's argument, the lines are decoded once.
+    parsed = F.transform(
+        F.array(_numbered_lines(F.col("content"))),
+        lambda lines: F.struct(_records(lines).alias("records"), F.size(F.filter(lines, lambda x: x.isNull())).alias("rejects")),
+    )
+    opened = files.select(*carry, "path", F.explode(parsed).alias("parsed"))
+    opened = opened.select(*carry, "path", F.col("parsed.records").alias("records"), F.greatest("parsed.rejects", F.lit(0)).cast("long").alias("rejects"))
+    is_record = F.coalesce(F.col("at") > 0, F.lit(False))
+    return _record_rows(opened, [*carry, "rejects"]).select(
+        *carry,
+        "path",
+        F.when(is_record, _first_line(F.col("record"))).alias("line_no"),
+        F.when(is_record, _fields()).alias("fields"),
+        F.when(~is_record, F.col("rejects")).alias("rejected_lines"),
     )
-    return rows.select(*carry, "path", _first_line(F.col("record")).alias("line_no"), fields[0].alias("fields"))
 
 
 def read_rejects(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
