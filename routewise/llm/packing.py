@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
+from tokenizers import Tokenizer
 
 from routewise.llm.common import LONG, arrow_map, documents, id_field, ragged, spelled_bytes, staged, text_slices, tokenizer_path, unpacked
 from routewise.llm.words import mixed
@@ -47,6 +48,19 @@ def load_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(path, pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(maxsize=1)
+def _library(path: str) -> Tokenizer:
+    return Tokenizer.from_file(path)
+
+
+def encode(text: str, vocabulary: str) -> list[int]:
+    """The ids of ``text``; where the faster encoder gives up, as on a million spaces in a row, the library itself makes them."""
+    try:
+        return load_encoding(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return _library(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def _checksum(ids: np.ndarray) -> int:
     return crc32(ids.astype("<u4").tobytes())
 
@@ -58,14 +72,13 @@ def tokenise(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFram
     the likelier equal the more two remainders share.
     """
 
-    def encode(batches):
-        encoding = load_encoding(vocabulary)
-        kind = np.uint16 if encoding.n_vocab <= 1 << 16 else np.uint32
+    def encode_rows(batches):
+        kind = np.uint16 if load_encoding(vocabulary).n_vocab <= 1 << 16 else np.uint32
         for batch in batches:
             for at, texts in text_slices(batch.column(1)):
                 rows = []
                 for text in texts:
-                    ids = encoding.encode(text, allowed_special="all")
+                    ids = encode(text, vocabulary)
                     ids.append(SEPARATOR)
                     ids = np.array(ids, dtype=kind)
                     whole = len(ids) // window * window
@@ -83,7 +96,7 @@ def tokenise(docs: DataFrame, vocabulary: str, window: int = WINDOW) -> DataFram
                 )
 
     return arrow_map(
-        docs.select("doc_id", "text"), encode, id_field(docs), ("doc_tokens", LONG), ("whole", BinaryType()), ("rest", BinaryType()), ("signature", LONG)
+        docs.select("doc_id", "text"), encode_rows, id_field(docs), ("doc_tokens", LONG), ("whole", BinaryType()), ("rest", BinaryType()), ("signature", LONG)
     )
 
 

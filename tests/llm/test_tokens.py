@@ -70,6 +70,12 @@ def test_every_id_is_packed_once_without_padding(make_docs, odd_rows, byte_bpe):
         assert at <= 64 and at & (at - 1) == 0
 
 
+def test_a_long_run_of_spaces_is_packed(make_docs, byte_bpe):
+    pieces = packing.pack(make_docs([(1, "a" + " " * 2_000_000 + "b"), (2, "c")]), byte_bpe).collect()
+    assert sum(p.length for p in pieces if p.doc_id == 1) == 2_000_002
+    assert {p.doc_tokens for p in pieces if p.doc_id == 1} == {2_000_002}
+
+
 def test_neighbours_share_words():
     """Two topics: a window is filled from the topic of its seed."""
     rng = np.random.default_rng(1)
