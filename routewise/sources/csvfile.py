@@ -55,23 +55,30 @@ def _is_utf8(text: Column) -> Column:
     return F.is_valid_utf8(_to_bytes(text).cast("string"))
 
 
+def marked_line(number: Column, line: Column) -> Column:
+    """A line, as byte text, after a mark with its number."""
+    return F.concat(F.lit("\u00ff"), number.cast("string"), F.lit("\u00ff"), line, F.lit("\n"))
+
+
 def _numbered_lines(content: Column) -> Column:
-    """The lines of ``content``, each after a mark with its number; null for rejected ones."""
-    return F.transform(
-        _lines(content),
-        lambda line, i: F.when(
-            _is_utf8(line), F.concat(F.lit("\u00ff"), (i + 1).cast("string"), F.lit("\u00ff"), line, F.lit("\n"))
-        ),
-    )
+    """The marked lines of ``content``; null for rejected ones."""
+    return F.transform(_lines(content), lambda line, i: F.when(_is_utf8(line), marked_line(i + 1, line)))
+
+
+def _without_bom(text: Column) -> Column:
+    return F.regexp_replace(text, f"\\A({_MARK}){_BOM}", "$1")
+
+
+def _is_blank(record: Column) -> Column:
+    """Whether a marked record is an empty line; only a file's first one counts, as a header without names."""
+    return record.rlike(f"\\A{_MARK}\\n\\z") & ~record.startswith("\u00ff1\u00ff")
 
 
 def _records(numbered: Column) -> Column:
     """The records that numbered lines form, header first, each with the marks of its lines."""
     # array_join leaves out nulls, here the rejected lines.
-    text = F.regexp_replace(F.array_join(numbered, ""), f"\\A({_MARK}){_BOM}", "$1")
-    records = F.regexp_extract_all(text, F.lit(_RECORD), F.lit(0))
-    # Only an empty first line is a record: a header without names.
-    return F.filter(records, lambda r: ~r.rlike(f"\\A{_MARK}\\n\\z") | r.startswith("\u00ff1\u00ff"))
+    records = F.regexp_extract_all(_without_bom(F.array_join(numbered, "")), F.lit(_RECORD), F.lit(0))
+    return F.filter(records, lambda r: ~_is_blank(r))
 
 
 def _marked_records(content: Column) -> Column:
@@ -105,15 +112,18 @@ def _names(header: Column) -> Column:
     return F.when(header.isNull() | header.rlike(f"\\A{_MARK}\\n\\z"), empty).otherwise(_values(header))
 
 
+def _with_columns(headed: DataFrame, carry: Sequence[str], *more: Column) -> DataFrame:
+    """``names`` as distinct columns and the place of each; of repeated names the last one counts."""
+    columns = F.array_distinct("names")
+    places = F.transform(columns, lambda n: F.size("names") - F.array_position(F.reverse("names"), n).cast("int"))
+    return headed.select(*carry, "path", columns.alias("columns"), places.alias("places"), *more)
+
+
 def _record_rows(opened: DataFrame, carry: Sequence[str]) -> DataFrame:
     """One row for each of the ``records`` of a file, its header at 0; a file without any has one, at null."""
     headed = opened.select(*carry, "path", "records", _names(F.get("records", F.lit(0))).alias("names"))
-    columns = F.array_distinct("names")
-    places = F.transform(columns, lambda n: F.size("names") - F.array_position(F.reverse("names"), n).cast("int"))
     # The outer form keeps Spark from parsing the file once more in a filter for empty arrays.
-    return headed.select(
-        *carry, "path", columns.alias("columns"), places.alias("places"), F.posexplode_outer("records").alias("at", "record")
-    )
+    return _with_columns(headed, carry, F.posexplode_outer("records").alias("at", "record"))
 
 
 def _fields() -> Column:
@@ -131,6 +141,19 @@ def read_records(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return rows.where("at > 0").select(*carry, "path", _first_line(F.col("record")).alias("line_no"), _fields().alias("fields"))
 
 
+def records_with_headers(records: DataFrame) -> DataFrame:
+    """The rows of :func:`read_records` from stored records: path, ``record`` number and marked text, in any order."""
+    # Broadcast: one row for each file.
+    first = F.broadcast(records.groupBy("path").agg(F.min("record").alias("first")))
+    text = F.when(F.col("record") == F.col("first"), _without_bom(F.col("text"))).otherwise(F.col("text"))
+    records = records.join(first, "path").select("path", "record", text.alias("text")).where(~_is_blank(F.col("text")))
+    headers = records.groupBy("path").agg(F.min("record").alias("header"), F.min_by("text", "record").alias("text"))
+    headers = _with_columns(headers.select("path", "header", _names(F.col("text")).alias("names")), ["header"])
+    rows = records.join(F.broadcast(headers.drop("text")), "path").where(F.col("record") > F.col("header"))
+    rows = rows.select("path", "columns", "places", F.col("text").alias("record"))
+    return rows.select("path", _first_line(F.col("record")).alias("line_no"), _fields().alias("fields"))
+
+
 def read_files(files: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """The rows of :func:`read_records`, and before those of each file one with its ``rejected_lines``.
 
