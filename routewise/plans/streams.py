@@ -255,8 +255,8 @@ def _source_in_batches(t: Tables, run: str, batches: int) -> TopicSource:
 def total_routing_resume(spark: SparkSession, folder: str) -> DataFrame:
     """Records in the two REST tables after the total job died in mid-batch and was started again.
 
-    In the second batch the connection breaks when all valid records and one request of
-    alerts have been accepted. The restarted job repeats that batch from its checkpoint and
+    In the second batch the connection breaks at the last request of alerts, when others have
+    been accepted. The restarted job repeats that batch from its checkpoint and
     sends only the requests that its outbox does not list as accepted.
     """
     t = Tables(spark, folder)

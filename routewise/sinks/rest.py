@@ -75,13 +75,13 @@ class DryRunTransport:
 
 @dataclass(frozen=True)
 class CutOffTransport:
-    """Accepts every request until, in batch ``batch_id``, only some of those to ``table`` get through."""
+    """Accepts every request but, in batch ``batch_id``, the last one to ``table``."""
 
     table: str
     batch_id: int = 1
 
     def post(self, url: str, headers: dict[str, str], body: bytes, timeout: float, context: dict) -> None:
-        if context["batch_id"] == self.batch_id and url.endswith(f"/{self.table}") and (context["chunk"] or context["chunks"] == 1):
+        if context["batch_id"] == self.batch_id and url.endswith(f"/{self.table}") and context["chunk"] == context["chunks"] - 1:
             raise RestError(f"connection to {url} lost")
 
 
