@@ -240,7 +240,7 @@ def total_routing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 #: Batches in which the restarted job reads a topic, and records in each of its requests.
-RESUME_BATCHES, RESUME_CHUNK = 4, 50
+RESUME_BATCHES, RESUME_CHUNK = 4, 500
 
 
 def _source_in_batches(t: Tables, run: str, batches: int) -> TopicSource:

@@ -7,17 +7,18 @@ arrive out of order, and it closes when the gap is filled.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from routewise.config import ship_package
 from routewise.schemas import MESSAGE_KEY
 
 #: Offsets of a partition whose ranges are kept, and whose messages are handled, together.
@@ -66,7 +67,8 @@ def first_copies(records: DataFrame) -> DataFrame:
 
     The query must keep its state in RocksDB (see :func:`rocksdb_state`).
     """
-    ship_package(records.sparkSession)
+    # Spark also loads the processor in a process of its own that has no --py-files, so its code goes along.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     fields = [f for f in records.schema.fields if f.name not in MESSAGE_KEY]
 
     def packed(field: T.StructField):
