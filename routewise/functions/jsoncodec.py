@@ -98,6 +98,12 @@ def key_names(text: Column) -> Column:
     return F.map_keys(F.from_json(text, T.MapType(T.StringType(), T.StringType()), _PARSE_OPTIONS))
 
 
+def object_entries(text: Column) -> Column:
+    """Top-level ``(key, value)`` pairs of a JSON object in their order, repeated keys included; null when it is none."""
+    entries = F.map_entries(F.from_json(_marked_numbers(text), T.MapType(T.StringType(), T.StringType()), _PARSE_OPTIONS))
+    return F.transform(entries, lambda e: F.struct(e.key.alias("key"), _unmarked(e.value).alias("value")))
+
+
 def id_type(text: Column, value: Column, keys: Column) -> Column:
     """JSON type of the ``id`` of an object, given its ``value`` as text and the object's ``keys``."""
     kind = F.schema_of_variant(F.from_json(text, "struct<id variant>", _PARSE_OPTIONS).getField("id"))

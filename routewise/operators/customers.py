@@ -95,6 +95,59 @@ def duplicate_customers(records: DataFrame) -> DataFrame:
     return ids.join(sizes, "customer").select("id", "customer", "ids")
 
 
+def merge_customers(records: DataFrame) -> DataFrame:
+    """One best record for each customer, over all the ids that belong to it.
+
+    Each field is the latest value that is not blank, so it may come from another record
+    than its neighbour. A customer's records are first reduced to one row for each id,
+    within the tasks that hold them, and only these rows are joined with the groups of ids.
+    """
+    rows = collapse_copies(records.where(has_id()).select("topic", *RECORD_ORDER, "id", *_DETAILS))
+
+    def latest(field: str) -> Column:
+        return F.max(F.when(strip_unicode(field) != "", F.struct(*RECORD_ORDER, F.col(field).alias("value")))).alias(field)
+
+    by_id = rows.groupBy("id").agg(F.count("*").alias("records"), *[latest(f) for f in _DETAILS])
+    groups = duplicate_customers(records).select("id", "customer")
+    named = by_id.join(groups, "id", "left").withColumn("customer", F.coalesce("customer", "id"))
+    merged = named.groupBy("customer").agg(
+        F.count("*").alias("ids"), F.sum("records").alias("records"), *[F.max(f).alias(f) for f in _DETAILS]
+    )
+    fields = [F.col(f).getField("value").alias("country" if f == "location" else f) for f in _DETAILS]
+    return merged.select("customer", "ids", "records", *fields)
+
+
+def anonymous_counts(customers: DataFrame, lookup: CityLookup, smallest: int = 10) -> DataFrame:
+    """Customers (``country``, ``age``) by city and ten years of age, in groups of at least ``smallest``.
+
+    Customers in smaller groups are counted by city alone, those still in smaller ones by
+    age alone, then all together; a last group that is too small is left out.
+    """
+    keyed = lookup.with_keys(customers, "country")
+    age = strip_unicode("age")
+    decade = F.floor(F.when(age.rlike("^[0-9]{1,3}$"), age).cast("int") / 10) * 10
+    band = F.coalesce(F.concat(decade, F.lit("-"), decade + 9), F.lit("unknown"))
+    cells = keyed.select(F.when(F.col("_exact"), F.col("_k1")).otherwise(F.col("_k2")).alias("city"), band.alias("age_band"))
+    cells = materialize(cells.groupBy("city", "age_band").agg(F.count("*").alias("customers")))
+
+    def published(groups: DataFrame, *by: str) -> DataFrame:
+        columns = [F.col(c) if c in by else F.lit(None).cast("string").alias(c) for c in ("city", "age_band")]
+        return groups.where(F.col("customers") >= smallest).select(*columns, "customers")
+
+    # A city has one cell for each age band at most, so no window is large.
+    small = cells.where(F.col("customers") < smallest)
+    small = small.withColumn("in_city", F.sum("customers").over(Window.partitionBy("city")))
+    cities = small.groupBy("city").agg(F.sum("customers").alias("customers"))
+    bands = small.where(F.col("in_city") < smallest).groupBy("age_band").agg(F.sum("customers").alias("customers"))
+    rest = bands.where(F.col("customers") < smallest).agg(F.sum("customers").alias("customers"))
+    return (
+        published(cells, "city", "age_band")
+        .unionByName(published(cities, "city"))
+        .unionByName(published(bands, "age_band"))
+        .unionByName(published(rest))
+    )
+
+
 def customer_states(valid: DataFrame, lookup: CityLookup, dictionary: DataFrame) -> DataFrame:
     """``valid`` messages (location in ``country``) with the ``state`` of their city, and ``state_source``, what it rests on.
 
@@ -181,6 +234,9 @@ def suggest_cities(records: DataFrame, lookup: CityLookup) -> DataFrame:
     is then checked.
     """
     tagged = lookup.with_keys(lookup.tag(parse_envelope(records)).where(~F.col("matched")), "location")
+    # Forms grow with the square of a text's length; one much longer than every key is close to none.
+    longest = lookup.keys.agg(F.max(F.length("city"))).first()[0] or 0
+    tagged = tagged.where(F.length("_k2") <= longest + 1)
     unknown = collapse_copies(tagged.where("_k2 <> ''").select("topic", "partition", "offset", F.col("_k2").alias("city_part")))
     parts = unknown.groupBy("city_part").agg(F.count("*").alias("messages"))
     keys = lookup.keys.select(F.col("city").alias("suggestion"))

@@ -135,6 +135,11 @@ def duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     return cu.duplicate_customers(ps.parse_records(Tables(spark, folder).records()))
 
 
+def merge_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One best record per customer, over all ids that belong together."""
+    return cu.merge_customers(ps.parse_records(Tables(spark, folder).records()))
+
+
 def field_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Missing, empty, blank, padded and clean values of each customer field."""
     return cu.field_quality(Tables(spark, folder).records())

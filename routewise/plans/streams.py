@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from routewise.config import materialize, new_run_dir
 from routewise.functions.text import decode_utf8
 from routewise.operators import offsets as off
+from routewise.operators.customers import anonymous_counts
 from routewise.operators.parse import parse_envelope
 from routewise.plans.tables import TOPIC_RECORDS, Tables
 from routewise.schemas import ALERT_TABLE, CLEAN_FIELDS, VALID_TABLE
@@ -331,3 +332,9 @@ def current_customers(spark: SparkSession, folder: str) -> DataFrame:
     run = new_run_dir(spark, "current-customers")
     await_all([start_current_customers(spark, _source(t), run, f"{run}/checkpoint", AVAILABLE_NOW)])
     return read_current_customers(spark, run, t.lookup())
+
+
+def anonymous_customer_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customers in known cities, counted by city and age in groups of ten or more."""
+    known = current_customers(spark, folder).where(F.col("table_name") == VALID_TABLE)
+    return anonymous_counts(known, Tables(spark, folder).lookup())

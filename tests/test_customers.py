@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import Counter, defaultdict
 
 import duckdb
@@ -13,12 +14,13 @@ from routewise.operators import customers as cu
 from routewise.operators import offsets
 from routewise.operators.lookup import CityLookup
 from routewise.operators.parse import parse_records
-from routewise.plans import batch, streams
+from routewise.operators.runs import run_differences
+from routewise.plans import batch, outputs, streams
 from routewise.plans.tables import Tables
 from routewise.sources.topic import TopicSource
 from routewise.streaming.customers_job import read_current_customers, start_current_customers
 from routewise.streaming.runner import AVAILABLE_NOW, await_all
-from tests.brute import dictionary_keys, matched
+from tests.brute import dictionary_keys, keys_of, matched
 
 DETAILS = ("first_name", "last_name", "age", "email", "location")
 
@@ -106,6 +108,84 @@ def test_duplicate_customers_over_a_long_chain(spark):
     assert {tuple(r) for r in cu.duplicate_customers(rows).collect()} == want
 
 
+def test_merge_customers(spark, tables, records):
+    pairs = [(r["id"], r["email"].strip().lower()) for r in records if r["email"] and "@" in r["email"]]
+    customer = {key: least for key, least, _ in _groups(pairs)}
+    merged = defaultdict(lambda: {"ids": set(), "records": 0})
+    for r in records:  # the latest comes last
+        best = merged[customer.get(r["id"], r["id"])]
+        best["ids"].add(r["id"])
+        best["records"] += 1
+        best |= {f: r[f] for f in DETAILS if r[f] and r[f].strip()}
+    want = {(c, len(b["ids"]), b["records"], *(b.get(f) for f in DETAILS)) for c, b in merged.items()}
+    got = batch.merge_customers(spark, tables).collect()
+    assert len(got) == len(want) and {tuple(r) for r in got} == want
+
+
+def _anonymous(people, smallest=10):
+    """Group sizes over four rounds, by plain counting."""
+    want = set()
+    for by in ((0, 1), (0,), (1,), ()):
+        sizes = Counter(tuple(p[i] if i in by else None for i in (0, 1)) for p in people)
+        want |= {(*group, n) for group, n in sizes.items() if n >= smallest}
+        people = [p for p in people if sizes[tuple(p[i] if i in by else None for i in (0, 1))] < smallest]
+    return want
+
+
+def _band(age):
+    age = (age or "").strip()
+    return f"{int(age) // 10 * 10}-{int(age) // 10 * 10 + 9}" if re.fullmatch("[0-9]{1,3}", age) else "unknown"
+
+
+def test_anonymous_customer_counts(spark, tables):
+    keys = dictionary_keys(tables)
+    people = []
+    for r in streams.current_customers(spark, tables).where("table_name = 'customers_usa'").collect():
+        exact, prefix = keys_of(r.country)
+        people.append((exact if exact in keys else prefix, _band(r.age)))
+    got = [tuple(r) for r in streams.anonymous_customer_counts(spark, tables).collect()]
+    assert len(got) == len(set(got)) and set(got) == _anonymous(people)
+
+
+@pytest.mark.parametrize("left_out", [3, 10])
+def test_anonymous_counts_in_every_round(spark, left_out):
+    # made-up customers: a cell of ten, a city of ten, an age of ten, and a rest
+    people = [("A", "31")] * 10 + [("A", str(i)) for i in range(40, 90, 10) for _ in range(2)]
+    people += [(f"C{i}", " 7 ") for i in range(10)] + [(f"D{i}", f"{10 * i + 5}") for i in range(1, left_out + 1)]
+    lookup = CityLookup(spark.createDataFrame(sorted({(c,) for c, _ in people}), "city string"))
+    got = cu.anonymous_counts(spark.createDataFrame(people, "country string, age string"), lookup).collect()
+    assert {tuple(r) for r in got} == _anonymous([(c, _band(a)) for c, a in people])
+    assert len(got) == 3 + (left_out == 10)
+
+
+def test_typed_customers(spark, tables, tmp_path):
+    times = {(r.partition, r.offset): r.timestamp for r in Tables(spark, tables).messages().collect()}
+    want, unfit = [], []
+    for r in batch.strict_valid(spark, tables).collect():
+        names = [(v or "").strip() or None for v in (r.id, r.first_name, r.last_name, r.country)]
+        age, email = (r.age or "").strip(), (r.email or "").strip()
+        number = int(age) if re.fullmatch("[0-9]{1,3}", age) else None
+        address = email.lower() if re.fullmatch(r"[^@\s]+@[^@\s]+", email) else None
+        bad = [(f, r[f]) for f, text, kept in (("age", age, number), ("email", email, address)) if text and kept is None]
+        key = (r.partition, r.offset)
+        want.append((*key, *names[:3], number, address, names[3], times[key], [f for f, _ in bad]))
+        unfit += [(*key, *b) for b in bad]
+    got = outputs.typed_customers(spark, tables, str(tmp_path / "run")).collect()
+    assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
+    assert sorted(map(tuple, spark.read.parquet(str(tmp_path / "run" / "quarantine")).collect())) == sorted(unfit)
+
+
+def test_run_differences(spark):
+    # made-up rows: null and empty text differ, equal counts cancel out
+    one = [("1", None), ("1", None), ("1", ""), ("2", "x")]
+    other = [("1", None), ("2", "x"), ("3", None)]
+    a, b = (spark.createDataFrame(rows, "id string, country string") for rows in (one, other))
+    want = {("1", None, 2, 1), ("1", "", 1, 0), ("3", None, 0, 1)}
+    assert {tuple(r) for r in run_differences(a, b).collect()} == want
+    assert {tuple(r) for r in run_differences(b, a).collect()} == {(i, c, y, x) for i, c, x, y in want}
+    assert run_differences(a, a).isEmpty() and run_differences(a.limit(0), a.limit(0)).isEmpty()
+
+
 def test_field_quality(spark, tables):
     want = defaultdict(Counter)
     for r in batch.parse_envelope(spark, tables).where("p is not null").collect():
@@ -152,6 +232,13 @@ def test_suggest_cities_by_each_kind_of_error(spark):
     assert got == {(p, "ABC") for p in ("AB", "ACB", "ABCD", "AXC", "ÀBC", "AB\U0001f600")} | {("A", "Z")}
 
 
+def test_suggest_cities_passes_over_very_long_locations(spark):
+    rows = [("t", 0, i, f'{{"location":"{p}"}}'.encode()) for i, p in enumerate(("x" * 60_000, "Chicgo"))]
+    messages = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary")
+    keys = CityLookup(spark.createDataFrame([("CHICAGO",)], "city string"))
+    assert [tuple(r) for r in cu.suggest_cities(messages, keys).collect()] == [("CHICGO", "CHICAGO", 1)]
+
+
 def test_offset_gaps(spark, tables):
     topic_records = pq.read_table(f"{tables}/topic_records.parquet", columns=["partition", "offset"])
     want = set(duckdb.sql(offsets.OFFSET_GAPS_SQL).fetchall())
