@@ -9,11 +9,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.config import new_run_dir
 from routewise.functions.jsoncodec import to_json_keep_nulls
+from routewise.operators.sent import count_copies, message_id, unsent_records
 from routewise.plans.tables import Tables
 from routewise.sinks.topics import TopicSink
 from routewise.sources import csvfile
@@ -72,6 +74,43 @@ def publish_locations(
     return messages, report.select("dataset", F.col("path").alias("uri"), "published", "rejected_lines", "failures")
 
 
+def read_sent(spark: SparkSession, ledger: str) -> DataFrame:
+    """What earlier runs noted in the folder ``ledger``: copies sent of each message. A missing folder reads as empty."""
+    schema = "dataset string, message string, copies long"
+    try:
+        return spark.read.schema(schema).parquet(ledger)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def publish_new_records(
+    candidates: DataFrame, files: DataFrame, sink: TopicSink, ledger: str, run_dir: str | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Append to ``sink`` what earlier runs have not sent of each export, and note it in ``ledger``.
+
+    Returns the messages sent, and a report of sent and already known records for each
+    dataset. The note is written after the messages: a run that breaks off between the two
+    sends them again the next time, but none is ever missed.
+    """
+    spark = candidates.sparkSession
+    run_dir = run_dir or new_run_dir(spark, "publish-new")
+    fields = F.col("fields")
+    records = csvfile.read_records(ld.chosen_files(candidates, files), carry=["dataset"]).select(
+        "dataset", "path", "line_no", to_json_keep_nulls(fields).alias("value"), message_id(fields).alias("message")
+    )
+    records.write.parquet(f"{run_dir}/records")
+    records = spark.read.schema(records.schema).parquet(f"{run_dir}/records")
+    new = unsent_records(records, read_sent(spark, ledger))
+    new.write.parquet(f"{run_dir}/new")
+    new = spark.read.schema(new.schema).parquet(f"{run_dir}/new")
+
+    log.info("published %d new messages to %s", sink.write_batch(new.select("value")), sink.topic)
+    count_copies(new).write.mode("append").parquet(ledger)
+    sent = new.groupBy("dataset").agg(F.count("*").alias("sent"))
+    report = records.groupBy("dataset").agg(F.count("*").alias("records")).join(sent, "dataset", "left").fillna(0, ["sent"])
+    return new.select("dataset", "path", "line_no", "value"), report.select("dataset", "sent", (F.col("records") - F.col("sent")).alias("known"))
+
+
 def publish_customer_exports(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the exports to a topic folder in a new run directory; the messages sent."""
     t = Tables(spark, folder)
