@@ -10,12 +10,14 @@ output topics are folders in the run directory.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routewise.config import materialize, new_run_dir
 from routewise.functions.text import decode_utf8
+from routewise.operators import erasure
 from routewise.operators import offsets as off
 from routewise.operators.customers import anonymous_counts
 from routewise.operators.parse import parse_envelope
@@ -121,6 +123,34 @@ def strict_routing_resume(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def _remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling plan has made itself."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
+def erase_customers(spark: SparkSession, folder: str, requested: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store the strict job's valid and alert files, then erase customers from them; the lines that stay.
+
+    ``requested`` picks the ids to erase from the stored records (``id``). What stays is
+    written in full before the files with erased records are removed, so a run that breaks
+    off loses nothing.
+    """
+    sinks = ("valid_files", "alert_files")
+    outputs = _run_strict(spark, folder, sinks=sinks)
+    stored = {s: sj.read_lines(spark, outputs.path(s)).select(F.lit(s).alias("sink"), F.col("value").alias("payload")) for s in sinks}
+    lines = stored["valid_files"].unionByName(stored["alert_files"])
+    keys = [erasure.stored_keys(stored[s], alerts=s == "alert_files") for s in sinks]
+    keys = materialize(keys[0].unionByName(keys[1]))
+    kept, report = erasure.erase(lines, keys, requested(keys.select("id")))
+    cleaned = f"{outputs.run_dir}/cleaned"
+    kept.write.partitionBy("sink").text(cleaned)
+    log.info("erased records: %s", {r.sink: r.erased for r in report.collect()})
+    for sink in sinks:
+        _remove_own(spark, outputs.path(sink))
+    return spark.read.schema("value string, sink string").text(cleaned).select("sink", F.col("value").alias("payload"))
+
+
 def stream_valid_files(spark: SparkSession, folder: str) -> DataFrame:
     outputs = _run_strict(spark, folder, sinks=("valid_files",))
     return sj.read_valid_files(spark, outputs.path("valid_files"))
