@@ -91,3 +91,19 @@ def test_replies_follow_what_they_quote(thread):
         [(2, 0, 0, None, "", 0, 0), *[(2, 1, 1, None, "Elsewhere", 1, 0)] * 2, (2, None, None, None, "no turn", 0, 0), (None, 5, 5, None, "", 0, 0)], key=str
     )
     assert "Python" not in found._jdf.queryExecution().toString()
+
+
+def test_quotes_are_found_however_their_lines_break(spark):
+    """Every way to wrap a quote links it like the unwrapped one."""
+    rng = random.Random(3)
+    words = "the old mill by the river will open again. who has the key? nobody knows yet! ask at the inn".split()
+    rows, want = [], {}
+    for conv in range(40):  # made-up mails
+        said = " ".join(words[conv % 5 :])
+        wrapped = "".join(w + rng.choice([" ", " ", "\n"]) for w in said.split()).strip()
+        quote = "".join(w + rng.choice([" ", " ", "\n> "]) for w in said.split()).strip().removesuffix("\n>")
+        rows += [(conv, 0, "user", wrapped), (conv, 1, "user", "Unrelated."), (conv, 2, "user", f"On Monday Ann wrote:\n> {quote}\nOn it: she wrote:")]
+        want[conv] = (0, "On it: she wrote:")
+    found = quotations.reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).where("turn = 2")
+    assert {r.conv_id: (r.reply_to, r.text) for r in found.collect()} == want
+    assert all(r.n_linked == r.n_quoted for r in found.collect())
