@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import base64
 import glob
 import json
@@ -292,3 +293,27 @@ def test_a_failed_sink_stops_the_others(spark, small, tmp_path):
     with pytest.raises(RuntimeError, match="made-up failure"):
         await_all([endless, broken])
     assert not endless.isActive and not broken.isActive
+
+
+def test_total_job_starts_a_batch_every_five_seconds(spark, sf001, tmp_path):
+    from routewise.streaming.total_job import RouteWriter
+
+    starts = []
+
+    class Clock(RouteWriter):
+        def __call__(self, batch, batch_id):
+            starts.append(time.time())
+            batch.count()  # state is kept only for partitions that are read
+
+    rows = Tables(spark, sf001).topic_records().limit(20)
+    for part in "abc":
+        rows.coalesce(1).write.parquet(str(tmp_path / "topic" / part))
+    source = TopicSource(path=str(tmp_path / "topic" / "*"), max_files_per_trigger=1)
+    query = start_total_job(spark, source, Tables(spark, sf001).lookup(), Clock(), str(tmp_path / "checkpoint"))
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert len(starts) == 3
+    # Batches start at multiples of the interval; the code before the writer takes some time of its own.
+    assert 3 < starts[2] - starts[1] < 9
