@@ -37,7 +37,10 @@ BASE_URL_CONF = "routewise.rest.baseUrl"
 API_KEY_CONF = "routewise.rest.apiKey"
 
 REQUEST_SCHEMA = "url string, table_name string, headers map<string,string>, body string, batch_id long"
-LEDGER_SCHEMA = f"{REQUEST_SCHEMA}, chunk long"
+LEDGER_SCHEMA = f"{REQUEST_SCHEMA}, chunk long, error string"
+
+#: Most requests that one task sends before its part of the ledger is written.
+REQUESTS_PER_TASK = 50
 
 
 class RestError(RuntimeError):
@@ -213,17 +216,17 @@ def post_once(json_records: DataFrame, target: RestTarget, table: str, batch_id:
     """Post a batch's JSON object texts to ``table``, leaving out what an earlier try got accepted.
 
     The first try cuts the records into numbered chunks and keeps them in the ``outbox``. Each
-    chunk is then posted by a Spark task of its own. When the task commits, its request is in the
-    ledger, whatever becomes of the other tasks; a repeated batch sends only the chunks that are
-    not. A request can be sent twice only if its task is lost between the answer and the
-    commit. Speculative execution must be off, since it runs tasks twice.
+    task then posts up to ``REQUESTS_PER_TASK`` of them. A task whose request fails sends no more,
+    but still commits what was accepted before to the ledger; the batch fails when all tasks have
+    ended. A repeated batch sends only the chunks that the ledger doesn't list as accepted. Requests
+    can be sent twice only if their task's process is lost before the commit. Speculative
+    execution must be off, since it runs tasks twice.
     """
     spark = json_records.sparkSession
     ship_package(spark)
     chunks_path, ledger = f"{outbox}/{table}-{batch_id}/chunks", f"{outbox}/{table}-{batch_id}/accepted"
     spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").json(ledger)
-    accepted = spark.read.schema(LEDGER_SCHEMA).json(ledger)
-    if accepted.isEmpty():  # so nothing depends yet on how the records were cut
+    if _accepted(spark, ledger).isEmpty():  # so nothing depends yet on how the records were cut
         _cut_into_chunks(json_records, target.chunk_size).write.mode("overwrite").parquet(chunks_path)
     chunks = spark.read.schema("part long, nth long, body string").parquet(chunks_path)
     # Numbered across partitions: one row for each of them goes through the window.
@@ -234,18 +237,32 @@ def post_once(json_records: DataFrame, target: RestTarget, table: str, batch_id:
     if not total:
         return
     numbered = chunks.join(F.broadcast(sizes), "part").select((F.col("nth") + F.col("before")).alias("chunk"), "body")
-    left = numbered.join(accepted.select("chunk"), "chunk", "left_anti").repartitionById(total, F.col("chunk").cast("int"))
+    tasks = max(-(-total // REQUESTS_PER_TASK), min(total, spark.sparkContext.defaultParallelism))
+    left = numbered.join(_accepted(spark, ledger).select("chunk"), "chunk", "left_anti")
+    left = left.repartitionById(tasks, (F.col("chunk") % tasks).cast("int"))
     post_chunk = _chunk_poster(target, table)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, body in zip(*(column.to_pylist() for column in batch.columns)):
+        schema = pa.schema({"chunk": pa.int64(), "body": pa.string(), "error": pa.string()})
+        for chunk, body in (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))):
+            try:
                 for sent in post_chunk(body, {"batch_id": batch_id, "chunk": chunk, "chunks": total}):
-                    yield pa.RecordBatch.from_pydict({"chunk": [chunk], "body": [sent]})
+                    yield pa.RecordBatch.from_pydict({"chunk": [chunk], "body": [sent], "error": [None]}, schema)
+            except Exception as e:
+                yield pa.RecordBatch.from_pydict({"chunk": [chunk], "body": [None], "error": [str(e) or repr(e)]}, schema)
+                return
 
-    requests = _as_requests(left.mapInArrow(send, "chunk long, body string"), target, table, batch_id)
+    requests = _as_requests(left.mapInArrow(send, "chunk long, body string, error string"), target, table, batch_id)
     # With this version of the committer a task's output stays when the job fails.
     requests.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "2").json(ledger)
+    errors = spark.read.schema(LEDGER_SCHEMA).json(ledger).where("error is not null")
+    failed = errors.join(_accepted(spark, ledger).select("chunk"), "chunk", "left_anti").select("error").first()
+    if failed and target.on_error == "fail":
+        raise RestError(failed.error)
+
+
+def _accepted(spark: SparkSession, ledger: str) -> DataFrame:
+    return spark.read.schema(LEDGER_SCHEMA).json(ledger).where("error is null").drop("error")
 
 
 def start_request_log(spark: SparkSession, folder: str) -> str:
@@ -261,4 +278,4 @@ def read_request_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_outbox(spark: SparkSession, outbox: str) -> DataFrame:
     """The accepted requests in the ledgers of all batches."""
-    return spark.read.schema(LEDGER_SCHEMA).json(f"{outbox}/*/accepted")
+    return _accepted(spark, f"{outbox}/*/accepted")

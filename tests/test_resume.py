@@ -42,3 +42,18 @@ def test_no_record_is_lost_or_sent_twice_by_a_restart(spark, tables, caplog):
     for table, rows in ((VALID_TABLE, batch.total_valid), (ALERT_TABLE, batch.total_alerts)):
         want += Counter((table, *r) for r in rows(spark, tables).select(*CLEAN_FIELDS).collect())
     assert got == want
+
+
+def test_a_task_sends_many_requests(spark, tmp_path):
+    """Made-up records, one in each request; what a failing task sent before stays in the ledger."""
+    records, outbox = spark.range(400).select(F.to_json(F.struct("id")).alias("json")), str(tmp_path)
+    for transport in (CutOffTransport("t"), DryRunTransport()):
+        target = RestTarget("https://rest.example.invalid", "key", transport, chunk_size=1, retries=0)
+        if isinstance(transport, CutOffTransport):
+            with pytest.raises(Exception, match="lost"):
+                post_once(records, target, "t", 1, outbox)
+            assert 350 <= _sent(spark, outbox).total() < 400
+        else:
+            post_once(records, target, "t", 1, outbox)
+    assert _sent(spark, outbox) == Counter(r.json for r in records.collect())
+    assert len(read_outbox(spark, outbox).inputFiles()) < 100
