@@ -99,6 +99,17 @@ def materialize(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    For large tables that several steps read: each takes only the columns it needs, and a
+    lost executor costs a re-read, not a recomputation.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType
 
-from routewise.config import new_run_dir, read_table, ship_package
+from routewise.config import read_table, ship_package
+from routewise.config import staged as staged
 
 DOCUMENTS, BENCHMARK = "documents", "benchmark"
 
@@ -35,16 +36,6 @@ def documents(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     return read_table(spark, sf_dir, DOCUMENTS).select(*(columns or ("doc_id", "text")))
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once to the shared checkpoint folder and read back.
-
-    Later steps read the files, so a lost executor costs a re-read, not a recomputation.
-    """
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def arrow_map(df: DataFrame, function, *fields: tuple[str, DataType]) -> DataFrame:
     """``df.mapInArrow`` with the result's columns given as ``(name, type)``."""
     ship_package(df.sparkSession)

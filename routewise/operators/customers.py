@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from routewise.config import materialize
+from routewise.config import materialize, staged
 from routewise.functions.text import dictionary_key, strip_unicode
 from routewise.operators.components import connected_components
 from routewise.operators.lookup import CityLookup
@@ -81,18 +81,18 @@ def customer_history(records: DataFrame, span_seconds: int = 3600) -> DataFrame:
 def duplicate_customers(records: DataFrame) -> DataFrame:
     """Ids that share an email address, directly or through other ids, with their group's least id.
 
-    Ids and addresses are the nodes of one graph, so an address that many ids
-    share gives one link for each, not one for each pair.
+    Each id belongs to its least address. Only ids with several addresses link addresses to
+    each other, so the search for chains goes over those links alone.
     """
     address = F.lower(strip_unicode("email"))
-    # "i" sorts before "m", so the least node of a group is an id.
-    links = records.where(has_id() & address.contains("@")).select(
-        F.concat(F.lit("i"), "id").alias("a"), F.concat(F.lit("m"), address).alias("b")
-    )
-    groups = connected_components(links).where(F.col("node").startswith("i"))
-    ids = groups.select(F.expr("substr(node, 2)").alias("id"), F.expr("substr(component, 2)").alias("customer"))
-    sizes = ids.groupBy("customer").agg(F.count("*").alias("ids")).where("ids > 1")
-    return ids.join(sizes, "customer").select("id", "customer", "ids")
+    links = records.where(has_id() & address.contains("@")).select("id", address.alias("address")).distinct()
+    links = staged(links, "customer-addresses")
+    homes = links.groupBy("id").agg(F.min("address").alias("home"))
+    chains = links.join(homes, "id").where("address <> home").select(F.col("home").alias("a"), F.col("address").alias("b"))
+    linked = connected_components(chains).select(F.col("node").alias("home"), "component")
+    ids = homes.join(linked, "home", "left").select("id", F.coalesce("component", "home").alias("group"))
+    groups = ids.groupBy("group").agg(F.min("id").alias("customer"), F.count("*").alias("ids")).where("ids > 1")
+    return ids.join(groups, "group").select("id", "customer", "ids")
 
 
 def merge_customers(records: DataFrame) -> DataFrame:

@@ -108,6 +108,16 @@ def test_duplicate_customers_over_a_long_chain(spark):
     assert {tuple(r) for r in cu.duplicate_customers(rows).collect()} == want
 
 
+def test_only_ids_with_several_addresses_link_addresses(spark, monkeypatch):
+    # made-up addresses
+    pairs = [("a", "1@x"), ("b", "1@x"), ("c", "2@x"), ("c", "3@x"), ("d", "3@x"), ("e", "4@x")]
+    search, links = cu.connected_components, []
+    monkeypatch.setattr(cu, "connected_components", lambda found: links.extend(map(tuple, found.collect())) or search(found))
+    got = cu.duplicate_customers(spark.createDataFrame(pairs, "id string, email string"))
+    assert {tuple(r) for r in got.collect()} == {("a", "a", 2), ("b", "a", 2), ("c", "c", 2), ("d", "c", 2)}
+    assert links == [("2@x", "3@x")]
+
+
 def test_merge_customers(spark, tables, records):
     pairs = [(r["id"], r["email"].strip().lower()) for r in records if r["email"] and "@" in r["email"]]
     customer = {key: least for key, least, _ in _groups(pairs)}
