@@ -7,6 +7,9 @@ exact text.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from routewise.functions.text import dictionary_key, strip_unicode
 from routewise.operators.components import connected_components
 from routewise.operators.lookup import CityLookup
 from routewise.operators.parse import parse_envelope
-from routewise.schemas import CUSTOMER_FIELDS
+from routewise.schemas import CUSTOMER_FIELDS, MESSAGE_KEY
 from routewise.sources.topic import collapse_copies
 
 #: What decides which of a customer's records is later.
@@ -102,19 +105,30 @@ def merge_customers(records: DataFrame) -> DataFrame:
     than its neighbour. A customer's records are first reduced to one row for each id,
     within the tasks that hold them, and only these rows are joined with the groups of ids.
     """
-    rows = collapse_copies(records.where(has_id()).select("topic", *RECORD_ORDER, "id", *_DETAILS))
+    rows = staged(records.where(has_id()).select("topic", *RECORD_ORDER, "id", *_DETAILS), "customer-records")
+    filled = {f: F.coalesce(strip_unicode(f) != "", F.lit(False)) for f in _DETAILS}
+    complete = reduce(and_, filled.values())
+    # Records without a blank are kept whole, so that their place in the order is carried once, not for each field.
+    latest = [F.max(F.when(complete, F.struct(*RECORD_ORDER, *_DETAILS))).alias("whole")]
+    for f in _DETAILS:
+        value = F.struct(*RECORD_ORDER, F.col(f).alias("value"))
+        latest.append(F.max(F.when(filled[f] & ~complete, value)).alias(f))
+
+    # Copies of a message change no latest value, only the count.
+    counts = collapse_copies(rows.select(*MESSAGE_KEY, "element", "id")).groupBy("id").agg(F.count("*").alias("records"))
+    groups = duplicate_customers(rows).select("id", "customer")
+    named = rows.groupBy("id").agg(*latest).join(counts, "id").join(groups, "id", "left")
+    merged = named.groupBy(F.coalesce("customer", "id").alias("customer")).agg(
+        F.count("*").alias("ids"), F.sum("records").alias("records"), *[F.max(c).alias(c) for c in ("whole", *_DETAILS)]
+    )
 
-    def latest(field: str) -> Column:
-        return F.max(F.when(strip_unicode(field) != "", F.struct(*RECORD_ORDER, F.col(field).alias("value")))).alias(field)
+    def best(field: str) -> Column:
+        parts = [F.col("whole").getField(c).alias(c) for c in RECORD_ORDER]
+        whole = F.struct(*parts, F.col("whole").getField(field).alias("value"))
+        value = F.greatest(F.when(F.col("whole").isNotNull(), whole), F.col(field)).getField("value")
+        return value.alias("country" if field == "location" else field)
 
-    by_id = rows.groupBy("id").agg(F.count("*").alias("records"), *[latest(f) for f in _DETAILS])
-    groups = duplicate_customers(records).select("id", "customer")
-    named = by_id.join(groups, "id", "left").withColumn("customer", F.coalesce("customer", "id"))
-    merged = named.groupBy("customer").agg(
-        F.count("*").alias("ids"), F.sum("records").alias("records"), *[F.max(f).alias(f) for f in _DETAILS]
-    )
-    fields = [F.col(f).getField("value").alias("country" if f == "location" else f) for f in _DETAILS]
-    return merged.select("customer", "ids", "records", *fields)
+    return merged.select("customer", "ids", "records", *map(best, _DETAILS))
 
 
 def anonymous_counts(customers: DataFrame, lookup: CityLookup, smallest: int = 10) -> DataFrame:

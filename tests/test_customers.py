@@ -132,6 +132,10 @@ def test_merge_customers(spark, tables, records):
     assert len(got) == len(want) and {tuple(r) for r in got} == want
 
 
+def test_merge_customers_parses_payloads_once(spark, tables):
+    assert "from_json" not in batch.merge_customers(spark, tables)._jdf.queryExecution().toString()
+
+
 def _anonymous(people, smallest=10):
     """Group sizes over four rounds, by plain counting."""
     want = set()
