@@ -62,7 +62,9 @@ def dictionary_missing_policy(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_envelope(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct message with its raw bytes, parsed struct and flat fields."""
-    return _one_per_message(ps.parse_envelope(Tables(spark, folder).records()), rt.ENVELOPE_COLUMNS)
+    # Copies go before the parse, which repeats each payload's content in several columns.
+    messages = Tables(spark, folder).messages(("topic", "partition", "offset", "value"))
+    return ps.parse_envelope(messages).select(*rt.ENVELOPE_COLUMNS)
 
 
 def parse_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,7 +249,8 @@ def strict_valid(spark: SparkSession, folder: str) -> DataFrame:
 def strict_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Messages the strict policy sends to alerts, as the full envelope."""
     alerts = ps.parse_envelope(Tables(spark, folder).records()).where(rt.strict_alert_condition())
-    return _one_per_message(alerts, rt.ENVELOPE_COLUMNS)
+    # As above; the few alerts are parsed once more.
+    return ps.parse_envelope(collapse_copies(alerts.select(*KEY, "value"))).select(*rt.ENVELOPE_COLUMNS)
 
 
 def strict_unrouted(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from collections import Counter
 
 import pytest
@@ -234,3 +235,9 @@ def test_missing_dictionary_fails_by_default(spark, tables):
 def test_redelivered(spark, tables, model):
     got = {(r[0], r[1]): r[2] for r in _rows(batch.redelivered_records(spark, tables))}
     assert got == {k: n for k, n in model.copies.items() if n >= 2}
+
+
+def test_copies_are_dropped_before_payloads_are_parsed(spark, tables):
+    for query in (batch.parse_envelope, batch.strict_alerts):
+        plan = query(spark, tables)._jdf.queryExecution().executedPlan().toString()
+        assert "hashpartitioning(" in plan and not re.search(r"hashpartitioning\([^)]*location", plan)
