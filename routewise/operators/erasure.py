@@ -35,6 +35,11 @@ def addresses(text: Column) -> Column:
     return F.coalesce(F.array_distinct(found), F.array().cast("array<string>"))
 
 
+def digest(text: Column) -> Column:
+    """128 bits that stand for ``text`` where it is compared over a shuffle."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def stored_keys(lines: DataFrame, alerts: bool) -> DataFrame:
     """``record`` (a digest of the line), ``id`` and ``addresses`` of stored ``lines`` (payload).
 
@@ -42,7 +47,7 @@ def stored_keys(lines: DataFrame, alerts: bool) -> DataFrame:
     """
     fields = ["value"] if alerts else list(CLEAN_FIELDS)
     schema = ", ".join(f"{f} string" for f in dict.fromkeys(["id", *fields]))
-    read = lines.select(F.sha2("payload", 256).alias("record"), F.from_json("payload", schema).alias("r"))
+    read = lines.select(digest(F.col("payload")).alias("record"), F.from_json("payload", schema).alias("r"))
     if alerts:
         text = unescaped(decode_utf8(F.unbase64("r.value")))
     else:  # a line break is in no address, so fields stay apart
@@ -66,7 +71,7 @@ def erase(lines: DataFrame, keys: DataFrame, ids: DataFrame) -> tuple[DataFrame,
     ``keys`` are the :func:`stored_keys` of all lines.
     """
     erased = materialize(records_to_erase(keys, ids))
-    record = F.sha2("payload", 256)
+    record = digest(F.col("payload"))
     digests = lines.select("sink", record.alias("record"))
     report = digests.join(erased, "record", "left_semi").groupBy("sink").agg(F.count("*").alias("erased"))
     return lines.withColumn("record", record).join(erased, "record", "left_anti").drop("record"), report

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routewise.config import materialize, new_run_dir
+from routewise.config import materialize, new_run_dir, staged
 from routewise.functions.text import decode_utf8
 from routewise.operators import erasure
 from routewise.operators import offsets as off
@@ -141,10 +141,10 @@ def erase_customers(spark: SparkSession, folder: str, requested: Callable[[DataF
     stored = {s: sj.read_lines(spark, outputs.path(s)).select(F.lit(s).alias("sink"), F.col("value").alias("payload")) for s in sinks}
     lines = stored["valid_files"].unionByName(stored["alert_files"])
     keys = [erasure.stored_keys(stored[s], alerts=s == "alert_files") for s in sinks]
-    keys = materialize(keys[0].unionByName(keys[1]))
+    keys = staged(keys[0].unionByName(keys[1]), "stored-keys")
     kept, report = erasure.erase(lines, keys, requested(keys.select("id")))
     cleaned = f"{outputs.run_dir}/cleaned"
-    kept.write.partitionBy("sink").text(cleaned)
+    kept.write.partitionBy("sink").option("compression", "gzip").text(cleaned)
     log.info("erased records: %s", {r.sink: r.erased for r in report.collect()})
     for sink in sinks:
         _remove_own(spark, outputs.path(sink))

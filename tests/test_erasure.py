@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from routewise.operators.erasure import addresses, unescaped
+from routewise.operators.erasure import addresses, stored_keys, unescaped
 from routewise.plans import streams
 
 ESCAPE = re.compile(r'\\(?:u([0-9a-fA-F]{4})|(["\\/bfnrt]))')
@@ -48,3 +48,9 @@ def test_addresses_behind_escapes(spark):
     got = {r.t: set(r.a) for r in rows.collect()}
     found = [{"ann@x.org"}, {"b@c"}, {"d@é.org"}, {"e@f"}, {"g@h"}, set(), set()]
     assert got == dict(zip(texts, found))
+
+
+def test_keys_of_stored_lines_are_short(spark):
+    line = '{"id":"7","email":"made-up@x.org"}'
+    key = stored_keys(spark.createDataFrame([(line,)], "payload string"), alerts=False).first()
+    assert (len(key.record), key.id, key.addresses) == (16, "7", ["made-up@x.org"])
