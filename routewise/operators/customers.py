@@ -39,27 +39,49 @@ def latest_records(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame
     return latest.select("id", "latest.*")
 
 
-def customer_history(records: DataFrame, span_seconds: int = 3600) -> DataFrame:
+def customer_history(records: DataFrame, span_seconds: int = 3600, most_records: int = 100_000) -> DataFrame:
     """Every version of each customer's details with the time it held.
 
-    A version starts where the details differ from the record just before. A
-    customer may send a large share of all records, so no task sees all of
-    them: records are compared within spans of ``span_seconds``, and one row
-    per span carries the last details, the number of versions and the next
+    A version starts where the details differ from the record just before, so a
+    repeated record starts none. One task sees all records of a customer, unless
+    they are more than ``most_records``: those of such customers are compared
+    within spans of ``span_seconds``.
+    """
+    rows = records.where(has_id()).select("topic", "id", *RECORD_ORDER, F.struct(*_DETAILS).alias("_details"))
+    rows = staged(rows, "customer-history")
+    # At most one customer for each ``most_records`` records.
+    busy = F.broadcast(materialize(rows.groupBy("id").count().where(F.col("count") > most_records).select("id")))
+    whole = Window.partitionBy("id").orderBy(*RECORD_ORDER, "topic")
+    compared = rows.join(busy, "id", "left_anti").withColumn("_previous", F.lag("_details").over(whole))
+    versions = compared.where(~F.col("_details").eqNullSafe(F.col("_previous"))).select(
+        "id",
+        F.row_number().over(whole).alias("version"),
+        "_details",
+        F.col("timestamp").alias("valid_from"),
+        F.lead("timestamp").over(whole).alias("valid_to"),
+    )
+    if not busy.isEmpty():
+        versions = versions.unionByName(_versions_by_span(rows.join(busy, "id", "left_semi"), span_seconds))
+    details = [F.col("_details").getField(f).alias("country" if f == "location" else f) for f in _DETAILS]
+    return versions.select("id", "version", *details, "valid_from", "valid_to")
+
+
+def _versions_by_span(rows: DataFrame, span_seconds: int) -> DataFrame:
+    """Versions of customers with so many records that no task can see all of one.
+
+    One row per span carries the last details, the number of versions and the next
     version's start across spans.
     """
     span = ["id", "_span"]
-    rows = collapse_copies(records.where(has_id()).select("topic", "id", *RECORD_ORDER, *_DETAILS))
-    rows = rows.withColumn("_span", F.floor(F.unix_seconds("timestamp") / F.lit(span_seconds)))
-    rows = rows.withColumn("_details", F.struct(*_DETAILS))
-    in_span = Window.partitionBy(*span).orderBy(*RECORD_ORDER)
+    rows = collapse_copies(rows).withColumn("_span", F.floor(F.unix_seconds("timestamp") / F.lit(span_seconds)))
+    in_span = Window.partitionBy(*span).orderBy(*RECORD_ORDER, "topic")
     over_spans = Window.partitionBy("id").orderBy("_span")
 
-    last = rows.groupBy(*span).agg(F.max_by("_details", F.struct(*RECORD_ORDER)).alias("_last"))
+    last = rows.groupBy(*span).agg(F.max_by("_details", F.struct(*RECORD_ORDER, "topic")).alias("_last"))
     before = last.select(*span, F.lag("_last").over(over_spans).alias("_before"))
     compared = rows.withColumn("_previous", F.lag("_details").over(in_span)).join(before, span)
     changed = compared.where(~F.col("_details").eqNullSafe(F.coalesce("_previous", "_before")))
-    starts = materialize(changed.select(*span, *RECORD_ORDER, *_DETAILS))
+    starts = staged(changed.select(*span, "topic", *RECORD_ORDER, "_details"), "customer-versions")
 
     counts = starts.groupBy(*span).agg(F.count("*").alias("_n"), F.min("timestamp").alias("_first"))
     earlier = over_spans.rowsBetween(Window.unboundedPreceding, -1)
@@ -71,11 +93,7 @@ def customer_history(records: DataFrame, span_seconds: int = 3600) -> DataFrame:
     return starts.join(carried, span).select(
         "id",
         (F.col("_versions") + F.row_number().over(in_span)).cast("int").alias("version"),
-        "first_name",
-        "last_name",
-        "age",
-        "email",
-        F.col("location").alias("country"),
+        "_details",
         F.col("timestamp").alias("valid_from"),
         F.coalesce(F.lead("timestamp").over(in_span), F.col("_next")).alias("valid_to"),
     )

@@ -51,6 +51,12 @@ def test_customer_history(spark, tables, records):
     assert {tuple(r) for r in cu.customer_history(parsed, span_seconds=10**9).collect()} == want
 
 
+def test_customer_history_of_busy_customers(spark, tables):
+    parsed = parse_records(Tables(spark, tables).records())
+    whole = Counter(map(tuple, cu.customer_history(parsed).collect()))
+    assert Counter(map(tuple, cu.customer_history(parsed, most_records=1).collect())) == whole
+
+
 def test_current_customers(spark, tables, records):
     keys = dictionary_keys(tables)
     want = {}
