@@ -272,6 +272,23 @@ def test_json_parsed_once_per_message(messages, lookup):
         assert plan.count("from_json(") == 1
 
 
+def test_payload_decoded_once_per_message(messages, lookup):
+    for df in (rt.strict_valid_routed(messages, lookup), rt.strict_alert_rows(messages)):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("makeValid()") == 1
+
+
+def test_numbers_found_anywhere_in_a_payload(spark):
+    """Made-up payloads: the one number that a double can't hold stands after many others and after white space."""
+    from routewise.operators.parse import parse_envelope
+
+    filler = '"a": [1, -2, "x, 3.5 [", {"b": 4}], ' * 5_000
+    payloads = [f'{{{filler}"id":{space}{n}}}' for space in ("", " \t\r\n") for n in ("-0", "1.50", "2E3")]
+    rows = spark.createDataFrame([(i, p.encode()) for i, p in enumerate(payloads)], "offset int, value binary")
+    found = parse_envelope(rows, keep=("offset",)).orderBy("offset").collect()
+    assert [r.id for r in found] == ["-0", "1.50", "2E3"] * 2
+
+
 def test_items_blanks_and_long_numbers(spark):
     """Made-up payloads: strings that hold objects are no records, numbers keep their digits."""
     from routewise.operators.parse import parse_envelope, parse_records
